@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchday.config import CONFIGURED_LEAGUES, CONFIGURED_SEASON, FORM_GRID_K, MATCHES_TOPIC
+from matchday.config import FORM_GRID_K, MATCHES_TOPIC, STANDINGS_TOPIC
 from matchday.operators import messages as msg
 from matchday.operators import quality, reports, responses, results, snapshots, topic_stats
 from matchday.operators.matches import dedup_matches, merge_matches, staged_batch
@@ -21,9 +21,13 @@ from matchday.operators.names import team_name_variants as name_variants
 from matchday.operators.standings import dedup_standings as dedup_standing_rows
 from matchday.operators.standings import stamp_snapshot as stamp
 from matchday.operators.standings import with_team_metrics
+from matchday.plans import daily, direct, history, ingest, loads, report
 from matchday.plans.runs import CATALOG_RUN_TS
-from matchday.sources.storage import read_table
+from matchday.schemas import MATCHES_TABLE_DDL
+from matchday.sources.storage import VersionedTable, new_run_dir, read_table, replace_partitions, table_path
+from matchday.sources.topics import ParquetTopicLog
 from matchday.sources.topics import scan_topic as scan_log
+from matchday.streaming import loads as streams
 
 
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -338,5 +342,133 @@ def approx_goal_quantiles(spark, tables_dir):
     return results.approx_goal_quantiles(_t(spark, tables_dir, "matches"))
 
 
-__all__ = [name for name in dir() if not name.startswith("_")]
-_ = (CONFIGURED_LEAGUES, CONFIGURED_SEASON, MATCHES_TOPIC)
+# -- jobs that write tables ------------------------------------------------
+
+def _matches_table(spark, tables_dir, work):
+    return VersionedTable(spark, f"{work}/matches", MATCHES_TABLE_DDL).adopt(table_path(tables_dir, "matches"))
+
+
+def load_matches(spark, tables_dir, run_ts=CATALOG_RUN_TS):
+    """The matches table after loading the whole matches topic."""
+    work = new_run_dir(spark, "load-matches")
+    table = _matches_table(spark, tables_dir, work)
+    result = loads.load_matches(_t(spark, tables_dir, "match_messages"), table, run_ts, f"{work}/quarantine")
+    return result.rows
+
+
+def load_standings(spark, tables_dir, run_ts=CATALOG_RUN_TS):
+    """The dated standings and team_metrics snapshot loaded from the standings topic."""
+    work = new_run_dir(spark, "load-standings")
+    result = loads.load_standings(
+        _t(spark, tables_dir, "standing_messages"), f"{work}/standings", f"{work}/team_metrics",
+        run_ts, f"{work}/quarantine",
+    )
+    return result.rows
+
+
+def skip_empty_batch(spark, tables_dir, run_ts=CATALOG_RUN_TS):
+    """The standings load on a batch with nothing newer than the log: no writes."""
+    log = _t(spark, tables_dir, "standing_messages")
+    batch = log.where(F.col("timestamp") > log.select(F.max("timestamp")).scalar())
+    work = new_run_dir(spark, "skip-empty")
+    result = loads.load_standings(batch, f"{work}/standings", f"{work}/team_metrics", run_ts)
+    return result.rows.select("team", "league", "country", "season", "rank", "points", "computed_date")
+
+
+def overwrite_table(spark, tables_dir, run_ts=CATALOG_RUN_TS):
+    """The matches staging table replaced by the current valid batch."""
+    work = new_run_dir(spark, "staging")
+    return loads.overwrite_staging(_t(spark, tables_dir, "match_messages"), f"{work}/matches_staging", run_ts)
+
+
+def upsert_table(spark, tables_dir, run_ts=CATALOG_RUN_TS):
+    """The staged batch applied to matches as one new table version."""
+    work = new_run_dir(spark, "upsert")
+    staging = loads.overwrite_staging(_t(spark, tables_dir, "match_messages"), f"{work}/matches_staging", run_ts)
+    return loads.upsert_staged(staging, _matches_table(spark, tables_dir, work), run_ts)
+
+
+def append_table(spark, tables_dir, run_ts=CATALOG_RUN_TS):
+    """Standings with the newest snapshot carried forward to the run date."""
+    work = new_run_dir(spark, "append")
+    path = f"{work}/standings"
+    replace_partitions(_t(spark, tables_dir, "standings"), path)
+    return loads.append_carried_snapshot(spark, path, run_ts)
+
+
+def publish_topic(spark, tables_dir, run_ts=CATALOG_RUN_TS):
+    """Every stored match published to a matches topic log, read back."""
+    work = new_run_dir(spark, "publish")
+    log = ParquetTopicLog(spark, f"{work}/{MATCHES_TOPIC}", MATCHES_TOPIC)
+    return log.publish(msg.encode_match_messages(_t(spark, tables_dir, "matches")), run_ts)
+
+
+def ingest_responses(spark, tables_dir, run_ts=CATALOG_RUN_TS):
+    """Landed responses turned into messages on both topics."""
+    work = new_run_dir(spark, "ingest")
+    matches_log = ParquetTopicLog(spark, f"{work}/{MATCHES_TOPIC}", MATCHES_TOPIC)
+    standings_log = ParquetTopicLog(spark, f"{work}/{STANDINGS_TOPIC}", STANDINGS_TOPIC, partitions=3)
+    return ingest.ingest_responses(
+        _t(spark, tables_dir, "api_responses"), matches_log, standings_log, run_ts, f"{work}/quarantine"
+    )
+
+
+def responses_to_matches(spark, tables_dir, run_ts=CATALOG_RUN_TS):
+    """Fixture responses loaded straight into matches, without a topic."""
+    work = new_run_dir(spark, "responses-to-matches")
+    table = _matches_table(spark, tables_dir, work)
+    return direct.responses_to_matches(
+        _t(spark, tables_dir, "api_responses"), table, run_ts, f"{work}/quarantine"
+    )
+
+
+def build_report(spark, tables_dir):
+    """The report's three datasets written to a folder."""
+    work = new_run_dir(spark, "report")
+    return report.build_report(spark, _t(spark, tables_dir, "standings"), _t(spark, tables_dir, "team_metrics"), work)
+
+
+def daily_refresh(spark, tables_dir, run_ts=CATALOG_RUN_TS):
+    """Ingest, load both topics and build the report with one run timestamp."""
+    return daily.daily_refresh(spark, tables_dir, new_run_dir(spark, "daily"), run_ts)
+
+
+def rebuild_snapshot_history(spark, tables_dir, run_ts=CATALOG_RUN_TS):
+    """A standings snapshot for every past message day, from the standings topic."""
+    work = new_run_dir(spark, "history")
+    return history.rebuild_snapshot_history(valid_standing_messages(spark, tables_dir), f"{work}/standings", run_ts)
+
+
+# -- streaming ----------------------------------------------------------------
+
+def incremental_load(spark, tables_dir):
+    """The matches table kept current by reading the matches topic as a stream."""
+    work = new_run_dir(spark, "incremental")
+    table = _matches_table(spark, tables_dir, work)
+    return streams.incremental_load(
+        spark, table_path(tables_dir, "match_messages"), table, f"{work}/checkpoint", f"{work}/quarantine"
+    )
+
+
+def streaming_standings_snapshot(spark, tables_dir):
+    work = new_run_dir(spark, "standings-stream")
+    return streams.streaming_standings_snapshot(
+        spark, table_path(tables_dir, "standing_messages"), work, f"{work}/checkpoint"
+    )
+
+
+def streaming_violation_counts(spark, tables_dir):
+    work = new_run_dir(spark, "violation-stream")
+    return streams.streaming_violation_counts(
+        spark, table_path(tables_dir, "match_messages"), f"{work}/counts", f"{work}/checkpoint"
+    )
+
+
+def streaming_message_counts(spark, tables_dir):
+    work = new_run_dir(spark, "message-count-stream")
+    return streams.streaming_message_counts(
+        spark,
+        [table_path(tables_dir, "match_messages"), table_path(tables_dir, "standing_messages")],
+        f"{work}/counts",
+        f"{work}/checkpoint",
+    )

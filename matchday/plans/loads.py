@@ -90,6 +90,7 @@ def load_matches(
     run_ts,
     quarantine_path: str | None = None,
     on_invalid: str = "quarantine",
+    batch_id: int | None = None,
 ) -> LoadResult:
     """Load a matches-topic batch into the versioned matches table."""
     spark = log.sparkSession
@@ -101,7 +102,7 @@ def load_matches(
     valid, quarantined = _validated(checked, on_invalid, quarantine_path, run_ts, "matches batch")
     batch = dedup_matches(valid)
     merged = merge_matches(matches.read(), staged_batch(batch, run_ts), run_ts)
-    matches.commit(merged)
+    matches.commit(merged, batch_id=batch_id)
     result = matches.read()
     return LoadResult(result, result.count(), quarantined)
 

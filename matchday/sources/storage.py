@@ -90,10 +90,27 @@ class VersionedTable:
         self.ddl = ddl
         self.commits = f"{self.root}/_commits"
 
+    COMMIT_DDL = "version bigint, path string, rows bigint, batch_id bigint"
+
     def _commit_log(self) -> DataFrame | None:
         if not path_exists(self.spark, self.commits):
             return None
-        return self.spark.read.schema("version bigint, path string, rows bigint").parquet(self.commits)
+        return self.spark.read.schema(self.COMMIT_DDL).parquet(self.commits)
+
+    def _append_commit(self, version: int, path: str, rows, batch_id) -> None:
+        entry = self.spark.createDataFrame([(version, path, rows, batch_id)], self.COMMIT_DDL)
+        entry.coalesce(1).write.mode("append").parquet(self.commits)
+
+    def adopt(self, path: str) -> "VersionedTable":
+        """Start the history from an existing table folder (no copy) if empty."""
+        if self.current_version() is None:
+            self._append_commit(0, path, None, None)
+        return self
+
+    def has_batch(self, batch_id: int) -> bool:
+        """True when a version was already committed for this stream batch."""
+        log = self._commit_log()
+        return log is not None and not log.where(F.col("batch_id") == batch_id).isEmpty()
 
     def current_version(self) -> tuple[int, str] | None:
         log = self._commit_log()
@@ -108,14 +125,15 @@ class VersionedTable:
             return self.spark.createDataFrame([], self.ddl)
         return self.spark.read.schema(self.ddl).parquet(current[1])
 
-    def commit(self, df: DataFrame, rows: int | None = None) -> int:
-        """Write ``df`` as the next version, then publish it in the commit log."""
+    def commit(self, df: DataFrame, rows: int | None = None, batch_id: int | None = None) -> int:
+        """Write ``df`` as the next version, then publish it in the commit log.
+
+        A run that fails before the commit row is written leaves a folder no
+        reader looks at; the next run writes a fresh folder name.
+        """
         current = self.current_version()
         version = 1 if current is None else current[0] + 1
-        path = f"{self.root}/version={version:08d}"
+        path = f"{self.root}/version={version:08d}-{uuid.uuid4().hex[:8]}"
         df.write.mode("errorifexists").parquet(path)
-        entry = self.spark.createDataFrame(
-            [(version, path, rows)], "version bigint, path string, rows bigint"
-        )
-        entry.coalesce(1).write.mode("append").parquet(self.commits)
+        self._append_commit(version, path, rows, batch_id)
         return version

@@ -71,16 +71,22 @@ class ParquetTopicLog:
     allowed, as in Kafka.
     """
 
-    def __init__(self, spark: SparkSession, path: str, topic: str, partitions: int = 6):
+    def __init__(self, spark: SparkSession, path: str, topic: str, partitions: int = 6,
+                 earlier: DataFrame | None = None):
         self.spark = spark
         self.path = path
         self.topic = topic
         self.partitions = partitions
+        # Records already in the topic that live elsewhere (read-only).
+        self.earlier = earlier
 
     def read(self) -> DataFrame:
-        if not path_exists(self.spark, self.path):
-            return self.spark.createDataFrame([], TOPIC_LOG_DDL)
-        return read_topic_log(self.spark, self.path)
+        own = (
+            read_topic_log(self.spark, self.path)
+            if path_exists(self.spark, self.path)
+            else self.spark.createDataFrame([], TOPIC_LOG_DDL)
+        )
+        return own if self.earlier is None else self.earlier.select(*own.columns).unionByName(own)
 
     def next_offset(self) -> int:
         row = self.read().agg(F.max("offset").alias("m")).first()
