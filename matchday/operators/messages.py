@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchday.functions.json_fields import decode_record
+from matchday.operators.sql_common import DECODED_MATCHES, DECODED_STANDINGS
 from matchday.schemas import MATCH_FIELDS, STANDING_FIELDS, names
 from matchday.sources.topics import distinct_records
 
@@ -89,3 +90,22 @@ def encode_standing_records(standings: DataFrame) -> DataFrame:
         F.col("team").alias("key"),
         _json_object(STANDING_FIELDS).alias("value"),
     )
+
+
+# Reference SQL (DuckDB over the stored tables) of the decoding queries.
+
+DECODE_MATCHES_SQL = f"""WITH {DECODED_MATCHES}
+SELECT "partition", "offset", match_id, home_team, away_team, home_score, away_score,
+       league, country, match_date, status, corrupt
+FROM dec"""
+
+DECODE_STANDINGS_SQL = f"""WITH {DECODED_STANDINGS}
+SELECT "partition", "offset", team, league, country, rank, points, wins, draws, losses,
+       goals_for, goals_against, goal_diff, season, form, corrupt
+FROM dec"""
+
+SCAN_TOPIC_SQL = """SELECT DISTINCT topic, "partition", "offset",
+       CASE WHEN "key" IS NOT NULL THEN decode("key") END AS "key",
+       CASE WHEN "value" IS NOT NULL THEN decode("value") END AS "value",
+       "timestamp"
+FROM match_messages"""

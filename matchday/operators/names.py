@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matchday.operators.sql_common import DECODED_STANDINGS
+
 
 def normalize_name(name: str | None) -> str | None:
     """NFC form, trimmed, inner white space collapsed to one space, lower case."""
@@ -44,3 +46,17 @@ def team_name_variants(names: DataFrame) -> DataFrame:
         F.array_sort(F.collect_list("name")).alias("variants")
     )
     return grouped.withColumn("n_variants", F.size("variants").cast("int")).where(F.col("n_variants") >= 2)
+
+
+# Reference SQL (DuckDB over the stored tables).
+TEAM_NAME_VARIANTS_SQL = f"""WITH {DECODED_STANDINGS},
+names AS (
+  SELECT home_team AS name FROM matches UNION SELECT away_team FROM matches
+  UNION SELECT team FROM dec WHERE team IS NOT NULL
+),
+keyed AS (
+  SELECT DISTINCT name, lower(regexp_replace(regexp_replace(nfc_normalize(name), '^\\s+|\\s+$', '', 'g'), '\\s+', ' ', 'g')) AS normalized
+  FROM names WHERE name IS NOT NULL
+)
+SELECT normalized, list_sort(list(name)) AS variants, CAST(count(*) AS INTEGER) AS n_variants
+FROM keyed GROUP BY normalized HAVING count(*) >= 2"""

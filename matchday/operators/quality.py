@@ -14,6 +14,16 @@ from pyspark.sql import functions as F
 
 from matchday.config import FORM_MAX_LENGTH, NAME_MAX_LENGTH, STATUS_MAX_LENGTH
 from matchday.functions.calendar import strict_date
+from matchday.operators.sql_common import (
+    DECODED_MATCHES,
+    DECODED_STANDINGS,
+    MATCH_RULES_SQL,
+    MATCH_TABLE_RULES_SQL,
+    SNAPSHOT_TABLE_RULES_SQL,
+    STANDING_RULES_SQL,
+    VALID_MATCHES,
+    rule_list,
+)
 from matchday.schemas import MATCH_FIELDS, MATCH_NULLABLE, STANDING_FIELDS, STANDING_NULLABLE
 
 
@@ -115,3 +125,24 @@ def quarantine_rows(checked: DataFrame) -> DataFrame:
         F.col("value").cast("string").alias("value"),
         "violations",
     )
+
+
+# Reference SQL (DuckDB over the stored tables) of the rule checks.
+VALIDATE_MATCHES_SQL = f"""WITH {DECODED_MATCHES}
+SELECT "partition", "offset", {rule_list(MATCH_RULES_SQL)} AS violations FROM dec"""
+
+VALIDATE_STANDINGS_SQL = f"""WITH {DECODED_STANDINGS}
+SELECT "partition", "offset", {rule_list(STANDING_RULES_SQL)} AS violations FROM dec"""
+
+CONFORM_MATCHES_SQL = f"""WITH {DECODED_MATCHES}
+SELECT "partition", "offset", {rule_list(MATCH_TABLE_RULES_SQL)} AS violations FROM dec"""
+
+CONFORM_SNAPSHOT_SQL = f"""WITH {DECODED_STANDINGS}
+SELECT "partition", "offset", {rule_list(SNAPSHOT_TABLE_RULES_SQL)} AS violations FROM dec"""
+
+QUARANTINE_BAD_MESSAGES_SQL = f"""WITH {VALID_MATCHES.split(",\nvalid AS")[0]}
+SELECT "partition", "offset",
+       CASE WHEN "key" IS NOT NULL THEN decode("key") END AS "key",
+       CASE WHEN "value" IS NOT NULL THEN decode("value") END AS "value",
+       violations
+FROM chk WHERE len(violations) > 0"""

@@ -81,3 +81,49 @@ def form_grid(metrics: DataFrame, k: int = FORM_GRID_K) -> DataFrame:
         F.col("_cell.label").alias("label"),
         F.col("_cell.points").cast("int").alias("points"),
     )
+
+
+# Reference SQL (DuckDB over the stored tables).
+_LATEST_METRICS_CTE = """latest AS (
+  SELECT team, league, form_last5, avg_goals_scored, avg_goals_conceded FROM team_metrics
+  WHERE computed_date = (SELECT max(computed_date) FROM team_metrics)
+)"""
+
+LEAGUE_TABLE_SQL = """SELECT CAST(row_number() OVER (ORDER BY points DESC, league, rank, team) AS INTEGER) AS position,
+       team, league, country, points, rank
+FROM standings WHERE computed_date = (SELECT max(computed_date) FROM standings)"""
+
+TEAM_POINT_TOTALS_SQL = """WITH t AS (
+  SELECT team, CAST(sum(points) AS BIGINT) AS total_points FROM standings
+  WHERE computed_date = (SELECT max(computed_date) FROM standings) GROUP BY team
+)
+SELECT team, total_points, CAST(row_number() OVER (ORDER BY total_points DESC, team) AS INTEGER) AS place FROM t"""
+
+TOP_SCORING_TEAMS_SQL = f"""WITH {_LATEST_METRICS_CTE}
+SELECT CAST(row_number() OVER (ORDER BY avg_goals_scored DESC NULLS LAST, league, team) AS INTEGER) AS place,
+       team, league, form_last5, avg_goals_scored, avg_goals_conceded
+FROM latest QUALIFY place <= 10"""
+
+TOP_FORM_TEAMS_SQL = f"""WITH {_LATEST_METRICS_CTE}
+SELECT CAST(row_number() OVER (ORDER BY avg_goals_scored DESC NULLS LAST, league, team) AS INTEGER) AS place,
+       team, league, form_last5
+FROM latest QUALIFY place <= 15"""
+
+_SLOTS = "(SELECT unnest(range(1, 6)) AS slot)"
+
+FORM_POINTS_SQL = f"""WITH forms AS (SELECT DISTINCT form_last5 FROM team_metrics)
+SELECT form_last5, list(CAST(CASE substr(COALESCE(form_last5, ''), slot, 1) WHEN 'W' THEN 3 WHEN 'D' THEN 1 ELSE 0 END AS INTEGER)
+                        ORDER BY slot) AS points
+FROM forms, {_SLOTS} s GROUP BY form_last5"""
+
+FORM_LABELS_SQL = f"""WITH forms AS (SELECT DISTINCT form_last5 FROM team_metrics)
+SELECT form_last5, list(CASE WHEN slot <= length(COALESCE(form_last5, '')) THEN substr(form_last5, slot, 1) ELSE '-' END
+                        ORDER BY slot) AS labels
+FROM forms, {_SLOTS} s GROUP BY form_last5"""
+
+FORM_GRID_SQL = f"""WITH top AS ({TOP_FORM_TEAMS_SQL})
+SELECT place, CAST(slot AS INTEGER) AS slot, team, league,
+       ['Match -4', 'Match -3', 'Match -2', 'Match -1', 'Latest'][slot] AS slot_name,
+       CASE WHEN slot <= length(COALESCE(form_last5, '')) THEN substr(form_last5, slot, 1) ELSE '-' END AS label,
+       CAST(CASE substr(COALESCE(form_last5, ''), slot, 1) WHEN 'W' THEN 3 WHEN 'D' THEN 1 ELSE 0 END AS INTEGER) AS points
+FROM top, {_SLOTS} s"""

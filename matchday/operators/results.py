@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from matchday.config import LAST_FINISHED_K
 from matchday.functions.calendar import season_of
 from matchday.functions.form import result_letter
+from matchday.operators.sql_common import CLEAN_SNAPSHOT, FINISHED, TEAM_SIDES
 from matchday.schemas import STANDING_KEY
 
 LEAGUE = ["country", "league"]
@@ -208,3 +209,101 @@ def approx_goal_quantiles(matches: DataFrame, accuracy: int = 10_000) -> DataFra
         F.percentile_approx("_g", [0.5, 0.9], accuracy).alias("_q")
     )
     return q.select(*LEAGUE_SEASON, F.col("_q")[0].cast("int").alias("p50"), F.col("_q")[1].cast("int").alias("p90"))
+
+
+# Reference SQL (DuckDB over the stored tables).
+LAST_FINISHED_MATCHES_SQL = """WITH ft AS (
+  SELECT *, CAST(CASE WHEN month(match_date) >= 7 THEN year(match_date) ELSE year(match_date) - 1 END AS INTEGER) AS season
+  FROM matches WHERE status = 'FT'
+)
+SELECT country, league, season,
+       CAST(row_number() OVER (PARTITION BY country, league, season ORDER BY match_date DESC, match_id DESC) AS INTEGER) AS slot,
+       match_id, home_team, away_team, home_score, away_score, match_date
+FROM ft
+QUALIFY slot <= 10"""
+
+BIGGEST_WINS_SQL = f"""WITH {FINISHED}
+SELECT CAST(row_number() OVER (ORDER BY abs(home_score - away_score) DESC, home_score + away_score DESC, match_id) AS INTEGER) AS place,
+       match_id, home_team, away_team, home_score, away_score, league, country, match_date,
+       CAST(abs(home_score - away_score) AS INTEGER) AS margin
+FROM finished
+QUALIFY place <= 10"""
+
+GOAL_DISTRIBUTION_SQL = f"""WITH {FINISHED}
+SELECT country, league, season, CAST(home_score + away_score AS INTEGER) AS total_goals, count(*) AS matches
+FROM finished GROUP BY ALL"""
+
+HEAD_TO_HEAD_SQL = f"""WITH {FINISHED},
+pairs AS (
+  SELECT country, league, least(home_team, away_team) AS team_a, greatest(home_team, away_team) AS team_b,
+         CASE WHEN home_team <= away_team THEN home_score ELSE away_score END AS ag,
+         CASE WHEN home_team <= away_team THEN away_score ELSE home_score END AS bg
+  FROM finished
+)
+SELECT country, league, team_a, team_b, count(*) AS played,
+       count(*) FILTER (WHERE ag > bg) AS team_a_wins, count(*) FILTER (WHERE ag < bg) AS team_b_wins,
+       count(*) FILTER (WHERE ag = bg) AS draws, CAST(sum(ag) AS BIGINT) AS team_a_goals, CAST(sum(bg) AS BIGINT) AS team_b_goals
+FROM pairs GROUP BY ALL"""
+
+HOME_ADVANTAGE_SQL = f"""WITH {FINISHED}
+SELECT country, league, season, count(*) AS matches,
+       avg(CASE WHEN home_score > away_score THEN 1.0 ELSE 0.0 END) AS home_win_rate,
+       avg(CASE WHEN home_score = away_score THEN 1.0 ELSE 0.0 END) AS draw_rate,
+       avg(CASE WHEN home_score < away_score THEN 1.0 ELSE 0.0 END) AS away_win_rate,
+       avg(CAST(home_score AS DOUBLE)) AS avg_home_goals, avg(CAST(away_score AS DOUBLE)) AS avg_away_goals
+FROM finished GROUP BY ALL"""
+
+RESULTS_PER_MATCHDAY_SQL = f"""WITH {FINISHED}
+SELECT country, league, match_date, count(*) AS matches, CAST(sum(home_score + away_score) AS BIGINT) AS goals,
+       count(*) FILTER (WHERE home_score > away_score) AS home_wins,
+       count(*) FILTER (WHERE home_score = away_score) AS draws,
+       count(*) FILTER (WHERE home_score < away_score) AS away_wins
+FROM finished GROUP BY ALL"""
+
+SEASON_SUMMARY_SQL = f"""WITH {FINISHED},
+teams AS (
+  SELECT country, league, season, count(DISTINCT team) AS teams FROM (
+    SELECT country, league, season, home_team AS team FROM finished
+    UNION ALL SELECT country, league, season, away_team FROM finished) GROUP BY ALL
+)
+SELECT f.country, f.league, f.season, count(*) AS matches, CAST(sum(home_score + away_score) AS BIGINT) AS goals,
+       sum(home_score + away_score) / count(*) AS avg_goals, any_value(t.teams) AS teams,
+       min(match_date) AS first_date, max(match_date) AS last_date
+FROM finished f JOIN teams t USING (country, league, season)
+GROUP BY f.country, f.league, f.season"""
+
+STANDINGS_FROM_MATCHES_SQL = f"""WITH {TEAM_SIDES},
+tab AS (
+  SELECT country, league, season, team, CAST(count(*) AS INTEGER) AS played,
+         CAST(count(*) FILTER (WHERE gf > ga) AS INTEGER) AS wins,
+         CAST(count(*) FILTER (WHERE gf = ga) AS INTEGER) AS draws,
+         CAST(count(*) FILTER (WHERE gf < ga) AS INTEGER) AS losses,
+         CAST(sum(gf) AS INTEGER) AS goals_for, CAST(sum(ga) AS INTEGER) AS goals_against
+  FROM sides GROUP BY ALL
+)
+SELECT country, league, season, team, played, wins, draws, losses, goals_for, goals_against,
+       goals_for - goals_against AS goal_diff, 3 * wins + draws AS points,
+       CAST(row_number() OVER (PARTITION BY country, league, season
+            ORDER BY 3 * wins + draws DESC, goals_for - goals_against DESC, team) AS INTEGER) AS position
+FROM tab"""
+
+FORM_FROM_MATCHES_SQL = f"""WITH {TEAM_SIDES},
+recent AS (
+  SELECT *, CASE WHEN gf > ga THEN 'W' WHEN gf = ga THEN 'D' ELSE 'L' END AS letter
+  FROM sides
+  QUALIFY row_number() OVER (PARTITION BY country, league, season, team ORDER BY match_date DESC, match_id DESC) <= 5
+)
+SELECT country, league, season, team, string_agg(letter, '' ORDER BY match_date, match_id) AS form
+FROM recent GROUP BY ALL"""
+
+RECONCILE_STANDINGS_SQL = f"""WITH {CLEAN_SNAPSHOT},
+s AS (SELECT * FROM clean WHERE computed_date = (SELECT max(computed_date) FROM standings)),
+m AS ({STANDINGS_FROM_MATCHES_SQL.replace("WITH ", "WITH ", 1)})
+SELECT COALESCE(s.country, m.country) AS country, COALESCE(s.league, m.league) AS league,
+       COALESCE(s.season, m.season) AS season, COALESCE(s.team, m.team) AS team,
+       s.points AS snapshot_points, m.points AS matches_points,
+       CASE WHEN s.team IS NULL THEN 'only_matches' WHEN m.team IS NULL THEN 'only_snapshot'
+            WHEN s.wins = m.wins AND s.draws = m.draws AND s.losses = m.losses
+             AND s.goals_for = m.goals_for AND s.goals_against = m.goals_against THEN 'match'
+            ELSE 'mismatch' END AS status
+FROM s FULL OUTER JOIN m ON s.country = m.country AND s.league = m.league AND s.season = m.season AND s.team = m.team"""

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from matchday.operators.sql_common import CLEAN_SNAPSHOT
 from matchday.schemas import STANDING_KEY
 
 SNAPSHOT_KEY = ["computed_date", *STANDING_KEY]
@@ -107,3 +108,48 @@ def metrics_trend(metrics: DataFrame) -> DataFrame:
     kept = metrics.groupBy(*key).agg(F.max(packed).alias("_k")).select(*key, "_k.avg_goals_scored")
     w = Window.partitionBy("league", "team").orderBy("computed_date").rowsBetween(-2, 0)
     return kept.select(*key, "avg_goals_scored", F.avg("avg_goals_scored").over(w).alias("rolling_avg3"))
+
+
+# Reference SQL (DuckDB over the stored tables).
+LATEST_STANDINGS_SQL = """SELECT team, league, country, points, rank FROM standings
+WHERE computed_date = (SELECT max(computed_date) FROM standings)"""
+
+LATEST_METRICS_SQL = """SELECT team, league, form_last5, avg_goals_scored, avg_goals_conceded FROM team_metrics
+WHERE computed_date = (SELECT max(computed_date) FROM team_metrics)"""
+
+LATEST_SNAPSHOT_DATE_SQL = """SELECT (SELECT max(computed_date) FROM standings) AS standings_date,
+       (SELECT max(computed_date) FROM team_metrics) AS metrics_date"""
+
+SCAN_TABLE_SQL = "SELECT team, league, country, points, rank, computed_date FROM standings"
+
+LEAGUE_TABLE_PER_LEAGUE_SQL = f"""WITH {CLEAN_SNAPSHOT}
+SELECT country, league, season, team, points, goal_diff, rank,
+       CAST(row_number() OVER (PARTITION BY country, league, season ORDER BY points DESC, goal_diff DESC, team) AS INTEGER) AS position
+FROM clean WHERE computed_date = (SELECT max(computed_date) FROM standings)"""
+
+SNAPSHOT_RANK_CHANGES_SQL = f"""WITH {CLEAN_SNAPSHOT}
+SELECT computed_date, country, league, season, team, rank, points,
+       lag(computed_date) OVER w AS prev_date,
+       CAST(lag(rank) OVER w - rank AS INTEGER) AS rank_change,
+       CAST(points - lag(points) OVER w AS INTEGER) AS points_change
+FROM clean
+WINDOW w AS (PARTITION BY country, league, season, team ORDER BY computed_date)"""
+
+LEAGUE_LEADERS_HISTORY_SQL = f"""WITH {CLEAN_SNAPSHOT},
+ordered AS (
+  SELECT *, row_number() OVER (PARTITION BY computed_date, country, league, season ORDER BY rank, points DESC, team) AS pos
+  FROM clean
+)
+SELECT computed_date, country, league, season,
+       max(team) FILTER (WHERE pos = 1) AS leader, max(points) FILTER (WHERE pos = 1) AS points,
+       CAST(max(points) FILTER (WHERE pos = 1) - max(points) FILTER (WHERE pos = 2) AS INTEGER) AS lead
+FROM ordered GROUP BY ALL"""
+
+METRICS_TREND_SQL = """WITH kept AS (
+  SELECT computed_date, league, team, avg_goals_scored FROM team_metrics
+  QUALIFY row_number() OVER (PARTITION BY computed_date, league, team
+                             ORDER BY total_matches DESC, avg_goals_scored DESC NULLS LAST) = 1
+)
+SELECT computed_date, league, team, avg_goals_scored,
+       avg(avg_goals_scored) OVER (PARTITION BY league, team ORDER BY computed_date ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS rolling_avg3
+FROM kept"""

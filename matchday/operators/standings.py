@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from matchday.functions.calendar import utc_date
 from matchday.operators.ordering import newest_per_key
+from matchday.operators.sql_common import DEDUP_STANDINGS, RUN_DATE_SQL, RUN_TS_SQL
 from matchday.schemas import STANDING_FIELDS, STANDING_KEY, names
 
 STANDING_VALUES = [n for n in names(STANDING_FIELDS) if n not in STANDING_KEY]
@@ -43,3 +44,20 @@ def stamp_snapshot(df: DataFrame, run_ts) -> DataFrame:
     """Date rows with the run's UTC date and audit time (one value per run)."""
     ts = F.lit(run_ts).cast("timestamp")
     return df.withColumn("computed_date", utc_date(ts)).withColumn("ingested_at", ts)
+
+
+# Reference SQL (DuckDB over the stored tables).
+DEDUP_STANDINGS_SQL = f"""WITH {DEDUP_STANDINGS}
+SELECT * FROM dedup"""
+
+COMPUTE_TEAM_METRICS_SQL = f"""WITH {DEDUP_STANDINGS}
+SELECT country, league, season, team, form AS form_last5,
+       wins / NULLIF(wins + draws + losses, 0) AS win_rate,
+       goals_for / NULLIF(wins + draws + losses, 0) AS avg_goals_scored,
+       goals_against / NULLIF(wins + draws + losses, 0) AS avg_goals_conceded,
+       CAST(wins + draws + losses AS INTEGER) AS total_matches
+FROM dedup"""
+
+STAMP_SNAPSHOT_SQL = f"""WITH {DEDUP_STANDINGS}
+SELECT country, league, season, team, {RUN_DATE_SQL} AS computed_date, {RUN_TS_SQL} AS ingested_at
+FROM dedup"""

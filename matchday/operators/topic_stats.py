@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from matchday.functions.calendar import utc_date
 from matchday.operators.ordering import DEFAULT_OFFSET_CHUNK, chunked_previous, chunked_running_max
+from matchday.operators.sql_common import VALID_MATCHES
 from matchday.sources.topics import distinct_records
 
 
@@ -121,3 +122,52 @@ def match_corrections(valid: DataFrame, chunk: int = DEFAULT_OFFSET_CHUNK) -> Da
         "partition", "offset", "match_id", "timestamp",
         "prev_home_score", "prev_away_score", "prev_status", "home_score", "away_score", "status",
     )
+
+
+# Reference SQL (DuckDB over the stored tables).
+MESSAGE_DELIVERY_STATS_SQL = """WITH logs AS (
+  SELECT * FROM match_messages UNION ALL SELECT * FROM standing_messages
+),
+landed AS (SELECT topic, "partition", count(*) AS landed FROM logs GROUP BY ALL),
+rec AS (SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset", "key", "timestamp" FROM logs),
+prior AS (
+  SELECT *, max("timestamp") OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max
+  FROM rec
+),
+stats AS (
+  SELECT topic, "partition", count(*) AS records, min("offset") AS min_offset, max("offset") AS max_offset,
+         count(DISTINCT "key") AS distinct_keys, count(*) FILTER (WHERE "key" IS NULL) AS null_keys,
+         min("timestamp") AS first_ts, max("timestamp") AS last_ts,
+         count(*) FILTER (WHERE "timestamp" < prior_max) AS behind
+  FROM prior GROUP BY ALL
+)
+SELECT s.topic, s."partition", l.landed, s.records, l.landed - s.records AS redelivered, min_offset, max_offset,
+       distinct_keys, null_keys, first_ts, last_ts, behind
+FROM stats s JOIN landed l USING (topic, "partition")"""
+
+HOT_MESSAGE_KEYS_SQL = """WITH rec AS (SELECT DISTINCT ON ("partition", "offset") "key" FROM match_messages),
+counts AS (SELECT decode("key") AS "key", count(*) AS records FROM rec WHERE "key" IS NOT NULL GROUP BY ALL)
+SELECT CAST(row_number() OVER (ORDER BY records DESC, "key") AS INTEGER) AS place, "key", records,
+       records / (SELECT count(*) FROM rec) AS share
+FROM counts QUALIFY place <= 20"""
+
+LATE_MESSAGES_SQL = f"""WITH {VALID_MATCHES}
+SELECT "partition", "offset", match_id, CAST(match_date AS DATE) AS match_date, "timestamp",
+       CAST(date_diff('day', CAST(match_date AS DATE), CAST(timezone('UTC', "timestamp") AS DATE)) AS INTEGER) AS lag_days,
+       status
+FROM valid
+WHERE date_diff('day', CAST(match_date AS DATE), CAST(timezone('UTC', "timestamp") AS DATE)) > 30"""
+
+MATCH_CORRECTIONS_SQL = f"""WITH {VALID_MATCHES},
+ordered AS (
+  SELECT "partition", "offset", match_id, "timestamp", home_score, away_score, status,
+         lag(home_score) OVER w AS prev_home_score, lag(away_score) OVER w AS prev_away_score,
+         lag(status) OVER w AS prev_status, row_number() OVER w AS n
+  FROM valid WINDOW w AS (PARTITION BY match_id ORDER BY "offset", "partition")
+)
+SELECT "partition", "offset", match_id, "timestamp", prev_home_score, prev_away_score, prev_status,
+       home_score, away_score, status
+FROM ordered
+WHERE n > 1 AND (home_score IS DISTINCT FROM prev_home_score OR away_score IS DISTINCT FROM prev_away_score
+                 OR status IS DISTINCT FROM prev_status)"""

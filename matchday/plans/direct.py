@@ -53,3 +53,27 @@ def responses_to_matches(
     merged = merge_matches(matches.read(), staged_batch(batch, run_ts), run_ts)
     matches.commit(merged)
     return matches.read()
+
+
+def _responses_to_matches_sql() -> str:
+    from matchday.operators.responses import FLATTEN_FIXTURES_SQL, VALIDATE_MATCH_RECORDS_SQL
+    from matchday.operators.sql_common import MATCH_TABLE_RULES_SQL, MERGED_MATCHES, rule_list
+
+    return f"""WITH flat AS ({FLATTEN_FIXTURES_SQL.replace("WHERE outcome IN", "WHERE league_id IN (39, 140, 135) AND season = 2024 AND outcome IN")}),
+rules AS ({VALIDATE_MATCH_RECORDS_SQL.replace("WHERE outcome IN", "WHERE league_id IN (39, 140, 135) AND season = 2024 AND outcome IN")}),
+fetched AS (SELECT response_id, fetched_at FROM api_responses),
+checked AS (
+  SELECT f.*, fe.fetched_at, list_sort(list_concat(r.violations, {rule_list(MATCH_TABLE_RULES_SQL)})) AS violations
+  FROM flat f JOIN rules r USING (response_id, position) JOIN fetched fe USING (response_id)
+),
+dedup AS (
+  SELECT match_id, home_team, away_team, home_score, away_score, league, country,
+         CAST(match_date AS DATE) AS match_date, status
+  FROM checked WHERE len(violations) = 0
+  QUALIFY row_number() OVER (PARTITION BY match_id ORDER BY fetched_at DESC, response_id DESC, position) = 1
+), {MERGED_MATCHES}
+SELECT * FROM merged"""
+
+
+# Reference SQL (DuckDB over the stored tables), run timestamp 2025-07-01 00:00 UTC.
+RESPONSES_TO_MATCHES_SQL = _responses_to_matches_sql()

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from matchday.functions.calendar import utc_date
 from matchday.operators.ordering import newest_per_key
+from matchday.operators.sql_common import VALID_STANDINGS
 from matchday.schemas import STANDING_KEY
 from matchday.sources.storage import replace_partitions
 
@@ -56,3 +57,19 @@ def rebuild_snapshot_history(valid: DataFrame, standings_path: str, run_ts) -> D
     rows = snapshot_history(valid).withColumn("ingested_at", F.lit(run_ts).cast("timestamp"))
     replace_partitions(rows, standings_path)
     return valid.sparkSession.read.parquet(standings_path).select(*HISTORY_COLUMNS)
+
+
+# Reference SQL (DuckDB over the stored tables).
+REBUILD_SNAPSHOT_HISTORY_SQL = f"""WITH {VALID_STANDINGS},
+dated AS (SELECT *, CAST(timezone('UTC', "timestamp") AS DATE) AS day FROM valid),
+days AS (SELECT DISTINCT day AS computed_date FROM dated),
+ranked AS (
+  SELECT d.computed_date, v.country, v.league, v.season, v.team, v.rank, v.points, v.wins, v.draws, v.losses,
+         v.goals_for, v.goals_against, v.goal_diff,
+         row_number() OVER (PARTITION BY d.computed_date, v.country, v.league, v.season, v.team
+                            ORDER BY v."offset" DESC, v."partition" DESC) AS rn
+  FROM days d JOIN dated v ON v.day <= d.computed_date
+)
+SELECT computed_date, country, league, season, team, rank, points, wins, draws, losses, goals_for,
+       goals_against, goal_diff
+FROM ranked WHERE rn = 1"""

@@ -36,6 +36,13 @@ from matchday.schemas import (
     STANDINGS_TABLE_COLUMNS,
     TEAM_METRICS_TABLE_COLUMNS,
 )
+from matchday.operators.sql_common import (
+    DEDUP_MATCHES,
+    DEDUP_STANDINGS,
+    MERGED_MATCHES,
+    RUN_DATE_SQL,
+    RUN_TS_SQL,
+)
 from matchday.sources.storage import VersionedTable, replace_partitions
 
 LOAD_STANDINGS_COLUMNS = [
@@ -184,3 +191,48 @@ __all__ = [
     "LoadResult", "load_matches", "load_standings", "overwrite_staging", "upsert_staged",
     "append_carried_snapshot", "invalid_match_messages", "standings_batch", "invalid_rows",
 ]
+
+
+# Reference SQL (DuckDB over the stored tables), for the catalog's run
+# timestamp 2025-07-01 00:00 UTC.
+LOAD_MATCHES_SQL = f"""WITH {DEDUP_MATCHES}, {MERGED_MATCHES}
+SELECT * FROM merged"""
+
+UPSERT_TABLE_SQL = LOAD_MATCHES_SQL
+
+OVERWRITE_TABLE_SQL = f"""WITH {DEDUP_MATCHES}
+SELECT CAST(match_id AS BIGINT) AS match_id, home_team, away_team, home_score, away_score, league, country,
+       match_date, status, {RUN_TS_SQL} AS ingested_at
+FROM dedup"""
+
+LOAD_STANDINGS_SQL = f"""WITH {DEDUP_STANDINGS}
+SELECT team, league, country, season, rank, points, wins, draws, losses, goals_for, goals_against, goal_diff,
+       form AS form_last5, CAST(wins + draws + losses AS INTEGER) AS total_matches,
+       wins / NULLIF(wins + draws + losses, 0) AS win_rate,
+       goals_for / NULLIF(wins + draws + losses, 0) AS avg_goals_scored,
+       goals_against / NULLIF(wins + draws + losses, 0) AS avg_goals_conceded,
+       {RUN_DATE_SQL} AS computed_date
+FROM dedup"""
+
+SKIP_EMPTY_BATCH_SQL = """SELECT team, league, country, season, rank, points, computed_date FROM standings WHERE false"""
+
+APPEND_TABLE_SQL = f"""WITH n AS (SELECT max(computed_date) AS d FROM standings)
+SELECT team, league, country, rank, points, wins, draws, losses, goals_for, goals_against, goal_diff, season,
+       computed_date, ingested_at
+FROM standings WHERE computed_date <> {RUN_DATE_SQL}
+UNION ALL
+SELECT team, league, country, rank, points, wins, draws, losses, goals_for, goals_against, goal_diff, season,
+       {RUN_DATE_SQL}, {RUN_TS_SQL}
+FROM standings WHERE computed_date = (SELECT d FROM n) AND (SELECT d FROM n) <> {RUN_DATE_SQL}
+UNION ALL
+SELECT team, league, country, rank, points, wins, draws, losses, goals_for, goals_against, goal_diff, season,
+       computed_date, ingested_at
+FROM standings WHERE computed_date = {RUN_DATE_SQL} AND (SELECT d FROM n) = {RUN_DATE_SQL}"""
+
+COUNT_ROWS_SQL = f"""WITH {DEDUP_MATCHES}
+SELECT 'matches-raw' AS topic, (SELECT count(*) FROM match_messages) AS landed, (SELECT count(*) FROM dec) AS records,
+       (SELECT count(*) FROM valid) AS valid, (SELECT count(*) FROM dedup) AS kept
+UNION ALL
+(WITH {DEDUP_STANDINGS}
+SELECT 'standings-raw', (SELECT count(*) FROM standing_messages), (SELECT count(*) FROM dec),
+       (SELECT count(*) FROM valid), (SELECT count(*) FROM dedup))"""
