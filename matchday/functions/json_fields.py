@@ -29,25 +29,23 @@ def is_json_object_text(text: Column) -> Column:
     return F.coalesce(text.rlike(r"^\s*\{"), F.lit(False))
 
 
-def decode_record(text: Column, fields) -> tuple[Column, Column]:
-    """Parse JSON object text into a struct of ``fields`` plus a corrupt flag.
+def decode_record(text: Column, fields) -> Column:
+    """Parse JSON object text into a struct of ``fields``.
 
-    Returns ``(struct, corrupt)``.  The struct is null when the text is not
-    a JSON object; ``corrupt`` is true for null, empty, malformed or
-    non-object text and for any field whose JSON value does not fit its
-    declared type.
+    The struct is null when the text is not a JSON object; see
+    ``is_corrupt`` for the corrupt flag.
     """
     schema = ddl(fields) + f", {CORRUPT_FIELD} string"
     parsed = F.from_json(
         text, schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD}
     )
-    is_object = is_json_object_text(text)
-    corrupt = (
-        ~is_object
-        | parsed.isNull()
-        | parsed.getField(CORRUPT_FIELD).isNotNull()
-    )
-    return F.when(is_object, parsed), corrupt
+    return F.when(is_json_object_text(text), parsed)
+
+
+def is_corrupt(record: Column) -> Column:
+    """True for null, empty, malformed or non-object text, and for any field
+    whose JSON value does not fit its declared type."""
+    return record.isNull() | record.getField(CORRUPT_FIELD).isNotNull()
 
 
 def variant_at(v: Column, path: str) -> Column:

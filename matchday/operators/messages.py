@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchday.functions.json_fields import decode_record
+from matchday.functions.json_fields import decode_record, is_corrupt
 from matchday.operators.sql_common import DECODED_MATCHES, DECODED_STANDINGS
 from matchday.schemas import MATCH_FIELDS, STANDING_FIELDS, names
 from matchday.sources.topics import distinct_records
@@ -22,16 +22,18 @@ STANDING_DECODED_COLUMNS = ["partition", "offset", *names(STANDING_FIELDS), "cor
 def _decode(log: DataFrame, fields, distinct: bool) -> DataFrame:
     records = distinct_records(log) if distinct else log
     text = F.col("value").cast("string")
-    record, corrupt = decode_record(text, fields)
-    return records.select(
-        "topic",
-        "partition",
-        "offset",
-        "timestamp",
-        "key",
-        "value",
-        *[record.getField(name).alias(name) for name, _ in fields],
-        corrupt.alias("corrupt"),
+    record = decode_record(text, fields)
+    # Parse once into a struct column.  The one-element ``inline`` keeps
+    # later filters on the decoded fields above the parse, so the optimizer
+    # cannot copy the parse into each condition that reads a field.
+    parsed = records.select(
+        "topic", "partition", "offset", "timestamp", "key", "value",
+        F.inline(F.array(F.struct(record.alias("_record")))),
+    )
+    return parsed.select(
+        "topic", "partition", "offset", "timestamp", "key", "value",
+        *[F.col("_record").getField(name).alias(name) for name, _ in fields],
+        is_corrupt(F.col("_record")).alias("corrupt"),
     )
 
 

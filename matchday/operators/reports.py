@@ -19,7 +19,9 @@ from matchday.operators.snapshots import latest_metrics, latest_standings
 
 def league_table(standings: DataFrame) -> DataFrame:
     """Newest standings ordered by points, then league, rank and team."""
-    order = [F.col("points").desc(), F.col("league").asc(), F.col("rank").asc(), F.col("team").asc()]
+    # The last key only makes ties in the four report columns deterministic.
+    order = [F.col("points").desc(), F.col("league").asc(), F.col("rank").asc(), F.col("team").asc(),
+             F.col("country").asc_nulls_first()]
     ranked = with_global_position(latest_standings(standings), order)
     return ranked.select("position", "team", "league", "country", "points", "rank")
 
@@ -32,7 +34,10 @@ def team_point_totals(standings: DataFrame) -> DataFrame:
 
 
 def _top_scoring(metrics: DataFrame, k: int) -> DataFrame:
-    order = [F.col("avg_goals_scored").desc_nulls_last(), F.col("league").asc(), F.col("team").asc()]
+    # Form and goals conceded only make ties between versions of one team
+    # deterministic.
+    order = [F.col("avg_goals_scored").desc_nulls_last(), F.col("league").asc(), F.col("team").asc(),
+             F.col("form_last5").asc_nulls_first(), F.col("avg_goals_conceded").asc_nulls_first()]
     top = latest_metrics(metrics).orderBy(*order).limit(k)
     return top.withColumn("place", F.row_number().over(Window.orderBy(*order)).cast("int"))
 
@@ -89,7 +94,7 @@ _LATEST_METRICS_CTE = """latest AS (
   WHERE computed_date = (SELECT max(computed_date) FROM team_metrics)
 )"""
 
-LEAGUE_TABLE_SQL = """SELECT CAST(row_number() OVER (ORDER BY points DESC, league, rank, team) AS INTEGER) AS position,
+LEAGUE_TABLE_SQL = """SELECT CAST(row_number() OVER (ORDER BY points DESC, league, rank, team, country NULLS FIRST) AS INTEGER) AS position,
        team, league, country, points, rank
 FROM standings WHERE computed_date = (SELECT max(computed_date) FROM standings)"""
 
@@ -100,12 +105,14 @@ TEAM_POINT_TOTALS_SQL = """WITH t AS (
 SELECT team, total_points, CAST(row_number() OVER (ORDER BY total_points DESC, team) AS INTEGER) AS place FROM t"""
 
 TOP_SCORING_TEAMS_SQL = f"""WITH {_LATEST_METRICS_CTE}
-SELECT CAST(row_number() OVER (ORDER BY avg_goals_scored DESC NULLS LAST, league, team) AS INTEGER) AS place,
+SELECT CAST(row_number() OVER (ORDER BY avg_goals_scored DESC NULLS LAST, league, team,
+                                 form_last5 NULLS FIRST, avg_goals_conceded NULLS FIRST) AS INTEGER) AS place,
        team, league, form_last5, avg_goals_scored, avg_goals_conceded
 FROM latest QUALIFY place <= 10"""
 
 TOP_FORM_TEAMS_SQL = f"""WITH {_LATEST_METRICS_CTE}
-SELECT CAST(row_number() OVER (ORDER BY avg_goals_scored DESC NULLS LAST, league, team) AS INTEGER) AS place,
+SELECT CAST(row_number() OVER (ORDER BY avg_goals_scored DESC NULLS LAST, league, team,
+                                 form_last5 NULLS FIRST, avg_goals_conceded NULLS FIRST) AS INTEGER) AS place,
        team, league, form_last5
 FROM latest QUALIFY place <= 15"""
 
