@@ -48,7 +48,7 @@ def responses_to_matches(
     checked = checked_fixture_records(responses, leagues, season)
     if quarantine_path is not None:
         bad = checked.where(F.size("violations") > 0).select("response_id", "position", "violations")
-        replace_partitions(bad.withColumn("run_id", F.lit(run_ts.strftime("%Y%m%dT%H%M%S"))), quarantine_path, "run_id")
+        replace_partitions(bad.withColumn("run_id", F.lit(run_ts.strftime("%Y%m%dT%H%M%S"))), quarantine_path, "run_id", cluster=False)
     batch = newest_fixture_records(checked.where(F.size("violations") == 0))
     merged = merge_matches(matches.read(), staged_batch(batch, run_ts), run_ts)
     matches.commit(merged)

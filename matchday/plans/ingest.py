@@ -74,7 +74,7 @@ def ingest_responses(
     messages, quarantined = ingest_messages(responses, leagues, season)
     if quarantine_path is not None:
         run_id = run_ts.strftime("%Y%m%dT%H%M%S")
-        replace_partitions(quarantined.withColumn("run_id", F.lit(run_id)), quarantine_path, "run_id")
+        replace_partitions(quarantined.withColumn("run_id", F.lit(run_id)), quarantine_path, "run_id", cluster=False)
     for log in (matches_log, standings_log):
         log.publish(messages.where(F.col("topic") == log.topic).select("key", "value"), run_ts)
     return messages.select(*MESSAGE_COLUMNS)

@@ -77,7 +77,7 @@ def write_quarantine(checked: DataFrame, path: str | None, run_ts) -> int:
     if path is None:
         return bad.count()
     stamped = bad.withColumn("run_id", F.lit(_run_id(run_ts)))
-    replace_partitions(stamped, path, "run_id")
+    replace_partitions(stamped, path, "run_id", cluster=False)
     return checked.sparkSession.read.parquet(path).where(F.col("run_id") == _run_id(run_ts)).count()
 
 

@@ -67,8 +67,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def replace_partitions(df: DataFrame, path: str, partition_col: str = "computed_date") -> None:
-    """Write ``df`` partitioned by ``partition_col``, replacing only its values."""
+def replace_partitions(df: DataFrame, path: str, partition_col: str = "computed_date",
+                       cluster: bool = True) -> None:
+    """Write ``df`` partitioned by ``partition_col``, replacing only its values.
+
+    With ``cluster`` the rows of one value are brought to one task first, so
+    each value gets one file instead of one file per task.  Use it where one
+    value holds a bounded number of rows (a dated snapshot holds one row per
+    team); leave it off for tables where one value can be very large.
+    """
+    if cluster:
+        df = df.repartition(partition_col)
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
