@@ -27,8 +27,20 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(base_dir, name))
+def read_table(spark: SparkSession, base_dir: str, name: str, spread: bool = True) -> DataFrame:
+    """Read a stored table.
+
+    With ``spread``, a table that arrives in fewer input splits than the
+    session's parallelism (a single large file or row group) is spread over
+    that many tasks, so per-row work such as JSON parsing runs in parallel.
+    Tables stored as many files are read as they are.
+    """
+    df = spark.read.parquet(table_path(base_dir, name))
+    if spread:
+        target = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < target:
+            df = df.repartition(target)
+    return df
 
 
 def shared_dir(spark: SparkSession) -> str:
