@@ -171,3 +171,31 @@ SELECT "partition", "offset", match_id, "timestamp", prev_home_score, prev_away_
 FROM ordered
 WHERE n > 1 AND (home_score IS DISTINCT FROM prev_home_score OR away_score IS DISTINCT FROM prev_away_score
                  OR status IS DISTINCT FROM prev_status)"""
+
+
+def match_status_timeline(valid: DataFrame) -> DataFrame:
+    """Per match and status seen on the topic: when it was first and last sent.
+
+    One row per (match_id, status) among valid messages, with the first and
+    last offset and publish time and the number of records, to audit
+    fixtures republished while in play.  A grouped aggregation, combined on
+    the map side, so a looping fixture does not load one task.
+    """
+    return valid.groupBy("match_id", "status").agg(
+        F.min(F.struct("offset", "partition")).alias("_first"),
+        F.max(F.struct("offset", "partition")).alias("_last"),
+        F.min("timestamp").alias("first_ts"),
+        F.max("timestamp").alias("last_ts"),
+        F.count(F.lit(1)).alias("records"),
+    ).select(
+        "match_id", "status",
+        F.col("_first.offset").alias("first_offset"),
+        F.col("_last.offset").alias("last_offset"),
+        "first_ts", "last_ts", "records",
+    )
+
+
+MATCH_STATUS_TIMELINE_SQL = f"""WITH {VALID_MATCHES}
+SELECT match_id, status, min("offset") AS first_offset, max("offset") AS last_offset,
+       min("timestamp") AS first_ts, max("timestamp") AS last_ts, count(*) AS records
+FROM valid GROUP BY match_id, status"""

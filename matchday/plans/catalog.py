@@ -170,6 +170,11 @@ def match_corrections(spark, tables_dir):
     return topic_stats.match_corrections(valid_match_messages(spark, tables_dir))
 
 
+def match_status_timeline(spark, tables_dir):
+    """First and last sending of each status of each match, from valid messages."""
+    return topic_stats.match_status_timeline(valid_match_messages(spark, tables_dir))
+
+
 def team_name_variants(spark, tables_dir):
     matches = _t(spark, tables_dir, "matches")
     standings = msg.decode_standings(_t(spark, tables_dir, "standing_messages"))
