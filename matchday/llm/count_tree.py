@@ -16,10 +16,42 @@ FANOUT = 16
 PAIRS_AT_ONCE = 1 << 17
 
 
-def count_vectors(values: np.ndarray, row: np.ndarray, rows: int) -> np.ndarray:
-    """One point per row: how many of its tokens fall into each group."""
-    group = (values >> np.uint64(58)).astype(np.int64)
-    return np.bincount(row * GROUPS + group, minlength=rows * GROUPS).reshape(rows, GROUPS).astype(np.int32)
+def count_vectors(values: np.ndarray, first: np.ndarray) -> list[bytes]:
+    """One point per row: how many of its tokens fall into each group, a byte per group.
+
+    ``first`` bounds each row's tokens. Larger sets get more groups, so that a group holds at
+    most four hashed tokens on average and a byte always suffices. Groups are split by the leading
+    bits of the hash: neighbours add up to the groups of a smaller set.
+    """
+    sizes = np.diff(first)
+    bits = np.maximum(int(np.log2(GROUPS)), np.ceil(np.log2(np.maximum(sizes, 1) / 4))).astype(np.int64)
+    starts = np.append(0, np.cumsum(1 << bits))
+    group = (values >> np.repeat(64 - bits, sizes).astype(np.uint64)).astype(np.int64)
+    counts = np.bincount(np.repeat(starts[:-1], sizes) + group, minlength=starts[-1]).astype(np.uint8).tobytes()
+    return [counts[a:b] for a, b in zip(starts[:-1], starts[1:], strict=True)]
+
+
+def read_vectors(vectors: list[bytes], groups: int = GROUPS) -> np.ndarray:
+    """Points as rows of ``groups`` counts; finer ones are added up."""
+    out = np.empty((len(vectors), groups), np.int32)
+    lengths = np.array([len(v) for v in vectors])
+    for length in np.unique(lengths):
+        at = np.flatnonzero(lengths == length)
+        counts = np.frombuffer(b"".join(vectors[i] for i in at), np.uint8)
+        out[at] = counts.reshape(len(at), groups, -1).sum(axis=2, dtype=np.int32)
+    return out
+
+
+def pairs_may_link(a_size, b_size, a_vectors: list[bytes], b_vectors: list[bytes], percent: int) -> np.ndarray:
+    """Whether each pair of sets can be similar enough, at the finest groups both have."""
+    groups = np.array([min(len(a), len(b)) for a, b in zip(a_vectors, b_vectors, strict=True)])
+    fits = np.zeros(len(groups), bool)
+    for n in np.unique(groups):
+        alike = np.flatnonzero(groups == n)
+        for at in np.array_split(alike, len(alike) * n // PAIRS_AT_ONCE // GROUPS + 1):
+            a, b = (read_vectors([v[i] for i in at], n) for v in (a_vectors, b_vectors))
+            fits[at] = may_link(a_size[at], b_size[at], a, b, percent)
+    return fits
 
 
 def may_link(a_size, b_size, a_counts, b_counts, percent: int) -> np.ndarray:

@@ -4,7 +4,7 @@
 2.  Documents with equal sets become one.  Each set is sent to a node for every shingle among
     its first few in that order: sets that are similar enough always meet in one of them.
 3.  In each node a tree over count vectors (``count_tree``) finds the pairs whose overlap can
-    reach the threshold.  The texts of surviving pairs are compared exactly.
+    reach the threshold.  Finer vectors thin them out, and the texts of those left are compared.
 4.  Linked documents form components.  A large group of near copies would yield all its pairs,
     so sets are first compared with one set of each node, twice; after that only pairs of
     different components are looked for.  No link between components is lost.
@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchday.llm.components import connected_components
-from matchday.llm.count_tree import GROUPS, CountTree, count_vectors, may_link
+from matchday.llm.count_tree import CountTree, count_vectors, pairs_may_link, read_vectors
 from matchday.llm.shingles import shingle_sets
 from matchday.llm.text_arrays import slices
 from matchday.llm.thinning import possible_members
@@ -61,7 +61,7 @@ def describe_sets(docs: DataFrame, words: int, percent: int, frequent: np.ndarra
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
             sets = shingle_sets(part.column("text"), words)
-            size, rows = sets.sizes, part.num_rows
+            size = sets.sizes
             sums = np.zeros((2, len(sets.values) + 1), np.uint64)
             np.cumsum(sets.values, out=sums[0, 1:])
             np.cumsum(sets.values * (sets.values >> np.uint64(7) | np.uint64(1)), out=sums[1, 1:])
@@ -74,11 +74,10 @@ def describe_sets(docs: DataFrame, words: int, percent: int, frequent: np.ndarra
             need = np.where(size > 0, size - (percent * size + 99) // 100 + 1, 0)
             leading = np.arange(len(order)) - sets.first[sets.row] < need[sets.row]
             nodes = sets.values[order[leading]].view(np.int64)
-            counts = count_vectors(sets.values, sets.row, rows)
             yield pa.RecordBatch.from_arrays(
                 [
                     part.column("doc_id"), pa.array(size), pa.array(prints[0]), pa.array(prints[1]),
-                    pa.array([x.tobytes() for x in counts], pa.binary()),
+                    pa.array(count_vectors(sets.values, sets.first), pa.binary()),
                     pa.ListArray.from_arrays(np.append(0, np.cumsum(need)).astype(np.int32), nodes),
                 ],
                 names=["doc_id", "n_shingles", "print1", "print2", "counts", "nodes"],
@@ -88,17 +87,14 @@ def describe_sets(docs: DataFrame, words: int, percent: int, frequent: np.ndarra
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(describe, schema)
 
 
-def _vectors(column: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), np.int32).reshape(-1, GROUPS)
-
-
 def bounded_pairs(pairs: DataFrame, points: DataFrame, percent: int) -> DataFrame:
     """The given pairs whose count vectors allow the similarity."""
 
     def fitting(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes = [batch.column(c).to_numpy() for c in ("a_size", "b_size")]
-            fits = may_link(*sizes, _vectors(batch.column("a_counts")), _vectors(batch.column("b_counts")), percent)
+            vectors = [batch.column(c).to_pylist() for c in ("a_counts", "b_counts")]
+            fits = pairs_may_link(*sizes, *vectors, percent)
             yield batch.select(["a", "b"]).filter(pa.array(fits))
 
     a = points.select(F.col("id").alias("a"), F.col("size").alias("a_size"), F.col("counts").alias("a_counts"))
@@ -117,7 +113,7 @@ def tree_pairs(members: DataFrame, percent: int) -> DataFrame:
         def found(table: pa.Table) -> Iterator[pa.RecordBatch]:
             table = table.combine_chunks()
             node, size, ids, component = (table.column(c).to_numpy() for c in ("node", "size", "id", "component"))
-            tree = CountTree(node, size, _vectors(table.column("counts")))
+            tree = CountTree(node, size, read_vectors(table.column("counts").to_pylist()))
             for a, b in tree.pairs(percent):
                 apart = component[a] != component[b]
                 x, y = ids[a[apart]], ids[b[apart]]
@@ -202,7 +198,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
         links, placed = _join_links(links, bounded_pairs(pairs, points, percent), docs, members, words, percent)
     split = placed.withColumn("mixed", F.min("component").over(node) < F.max("component").over(node)).where("mixed")
     pairs = tree_pairs(split.join(points.drop("size"), "id"), percent)
-    links, _ = _join_links(links, pairs, docs, members, words, percent)
+    links, _ = _join_links(links, bounded_pairs(pairs, points, percent), docs, members, words, percent)
     components = connected_components(links)
 
     reps = firsts.select(*equal, F.col("first.doc_id").alias("node")).join(components, "node", "left")
