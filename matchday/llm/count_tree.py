@@ -13,7 +13,7 @@ import numpy as np
 
 GROUPS = 64
 FANOUT = 16
-PAIRS_AT_ONCE = 1 << 17
+PAIRS_AT_ONCE = 1 << 15
 
 
 def count_vectors(values: np.ndarray, first: np.ndarray) -> list[bytes]:

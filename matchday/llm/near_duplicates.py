@@ -16,6 +16,7 @@ component of its equals, else null; an empty table gives an empty result.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,21 +33,28 @@ from matchday.sources.storage import shared_dir
 
 # At most this many shingles count as frequent, whatever the size of the corpus.
 FREQUENT = 1 << 16
+COUNTED_AT_ONCE = 1 << 20
 
 
 def frequent_shingles(docs: DataFrame, words: int) -> np.ndarray:
-    """Shingles that hold more than 1 / FREQUENT of all repeats seen within slices, ascending.
+    """Shingles that hold more than 1 / FREQUENT of all repeats seen by single tasks, ascending.
 
     They only set an order, so a shingle missed here costs time and never a link.
     """
 
     def repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text"):
-            values, counts = np.unique(shingle_sets(part.column("text"), words).values, return_counts=True)
-            again = counts > 1
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(values[again].view(np.int64)), pa.array(counts[again])], names=["shingle", "n"]
-            )
+        sets = (shingle_sets(part.column("text"), words).values for part in slices(batches, "text"))
+        held: list[np.ndarray] = []
+        for values in itertools.chain(sets, [None]):
+            if values is not None:
+                held.append(values)
+            if held and (values is None or sum(map(len, held)) >= COUNTED_AT_ONCE):
+                shingles, counts = np.unique(np.concatenate(held), return_counts=True)
+                again = counts > 1
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(shingles[again].view(np.int64)), pa.array(counts[again])], names=["shingle", "n"]
+                )
+                held = []
 
     counts = docs.select("text").mapInArrow(repeats, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
     counts = counts.checkpoint()

@@ -2,7 +2,7 @@
 
 Word-level operators run inside ``mapInArrow``.  They look at the UTF-8 bytes of many
 documents at once instead of looping over words in Python, and take the batch in slices
-of a few megabytes, so memory follows the longest single text, not the batch.
+of a megabyte, so memory follows the longest single text, not the batch.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 22
+SLICE_BYTES = 1 << 20
 
 # Which bytes belong to words: everything but space and the controls tab to carriage return.
 NOT_SPACE = np.ones(256, bool)

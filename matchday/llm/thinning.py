@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The bitmap has this many bits (8 MB), whatever the number of keys.
@@ -10,6 +11,27 @@ BITS = 1 << 26
 BITS_A_ROW = 32768
 
 
+def key_bitmap(keys: DataFrame, spot: Column) -> DataFrame:
+    """The bits set by ``spot``, a hash of a key, in rows of 4 KB."""
+    place = F.pmod(spot, F.lit(BITS))
+    blocks = keys.select(place.alias("_spot")).groupBy(F.floor(F.col("_spot") / BITS_A_ROW).alias("_block"))
+    return blocks.agg(F.bitmap_construct_agg(F.pmod("_spot", F.lit(BITS_A_ROW))).alias("_bits"))
+
+
+def read_bitmap(bitmap: DataFrame) -> np.ndarray:
+    """The whole bitmap on the driver, for use inside tasks with ``marked``."""
+    out = np.zeros((BITS // BITS_A_ROW, BITS_A_ROW // 8), np.uint8)
+    for row in bitmap.toLocalIterator():
+        out[row["_block"]] = np.frombuffer(row["_bits"], np.uint8)
+    return out.reshape(-1)
+
+
+def marked(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Which 64-bit hashes may be among the bitmap's keys."""
+    spot = hashes & np.uint64(BITS - 1)
+    return (bitmap[spot >> np.uint64(3)] >> (spot & np.uint64(7)).astype(np.uint8)) & 1 == 1
+
+
 def possible_members(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """``rows`` without most of those whose ``key`` is not in ``keys``.
 
@@ -17,9 +39,8 @@ def possible_members(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     join would drop are never shuffled.  With very many keys the bitmap fills up and lets more
     rows through; none that has a partner is ever dropped.
     """
+    bits = key_bitmap(keys, F.xxhash64(key))
     spot = F.pmod(F.xxhash64(key), F.lit(BITS))
-    bits = keys.select(spot.alias("spot")).groupBy(F.floor(F.col("spot") / BITS_A_ROW).alias("_block"))
-    bits = bits.agg(F.bitmap_construct_agg(F.pmod("spot", F.lit(BITS_A_ROW))).alias("_bits"))
     at = F.pmod(spot, F.lit(BITS_A_ROW)).cast("int")
     byte = F.conv(F.hex(F.substring("_bits", F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
     found = rows.withColumn("_block", F.floor(spot / BITS_A_ROW)).join(F.broadcast(bits), "_block")
