@@ -6,8 +6,8 @@ shuffle many times the corpus, so positions leave as early as possible:
 
 1.  Ranks of half a passage are compared first, only at anchors: the half with the smallest
     rank within each passage.  Equal passages have equal anchors.  Unique ones leave.
-2.  Where an anchor's surroundings are the same in all documents, all passages around it are
-    named together by one longer stretch.  Elsewhere each passage gets its own name.
+2.  All passages that share an anchor are named together by the longer stretch they cover.
+    Where an anchor occurs with different surroundings, each of its passages is named too.
 3.  Names whose first document has a smaller ``doc_id`` mark the bytes to remove.
 
 Ranks are 64-bit fingerprints, so no global sort order has to be agreed on.
@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from matchday.llm.text_arrays import SpanHasher, covered, mix, slices, utf8
 from matchday.llm.thinning import key_bitmap, marked, read_bitmap
+from matchday.sources.storage import shared_dir
 
 LENGTH = 50
 HALF = LENGTH // 2
@@ -78,53 +79,75 @@ def _signed(values: np.ndarray) -> pa.Array:
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
-    """``doc_id, start, end``: byte spans of passages that start in a document with a smaller id."""
+    """``doc_id, start, length``: byte spans of passages that start in a document with a smaller id."""
+    shared_dir(docs.sparkSession)
+    texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
 
     def halves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
             yield pa.RecordBatch.from_arrays([_signed(find_anchors(*utf8(part.column("text"))).half)], names=["half"])
 
-    texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
     counts = texts.select("text").mapInArrow(halves, "half long").groupBy("half").count()
     repeated = read_bitmap(key_bitmap(counts.where("count > 1"), F.col("half")))
 
     def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text"):
-            found = find_anchors(*utf8(part.column("text")))
-            again = marked(repeated, found.half)
-            yield pa.RecordBatch.from_arrays([_signed(found.half[again]), _signed(found.around[again])], names=["half", "around"])
-
-    ends = texts.select("text").mapInArrow(surroundings, "half long, around long").groupBy("half")
-    ends = ends.agg(F.min("around").alias("least"), F.max("around").alias("most"))
-    mixed = read_bitmap(key_bitmap(ends.where("least < most"), F.col("half")))
-
-    def names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
             data, bounds = utf8(part.column("text"))
             found = find_anchors(data, bounds)
             again = marked(repeated, found.half)
-            single = again & marked(mixed, found.half)
-            whole = again & ~single
-            sizes = (found.high - found.low + 1)[single]
-            each = np.repeat(found.low[single] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-            name = np.concatenate([found.around[whole], found.passage(each)])
-            low, high = np.concatenate([found.low[whole], each]), np.concatenate([found.high[whole], each])
-            row = np.searchsorted(bounds, low, "right") - 1
+            row = np.searchsorted(bounds, found.low[again], "right") - 1
             yield pa.RecordBatch.from_arrays(
-                [_signed(name), part.column("doc_id").take(pa.array(row)),
-                 pa.array((low - bounds[row]).astype(np.int32)), pa.array((high - bounds[row] + LENGTH).astype(np.int32))],
-                names=["name", "doc_id", "start", "end"],
+                [_signed(found.half[again]), _signed(found.around[again]), part.column("doc_id").take(pa.array(row))],
+                names=["half", "around", "doc_id"],
             )
 
-    named = texts.mapInArrow(names, "name long, doc_id long, start int, end int")
-    owners = named.groupBy("name").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    return named.join(owners.select("name", "first"), "name").where("doc_id > first").select("doc_id", "start", "end")
+    contexts = texts.mapInArrow(surroundings, "half long, around long, doc_id long").groupBy("half", "around")
+    contexts = contexts.agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).checkpoint()
+    shared = contexts.where("first < last").select("around", "first")
+    ends = contexts.groupBy("half").agg(
+        F.min("around").alias("least"), F.max("around").alias("most"), F.min("first").alias("first"), F.max("last").alias("last")
+    )
+    whole_names = read_bitmap(key_bitmap(shared, F.col("around")))
+    mixed = read_bitmap(key_bitmap(ends.where("least < most and first < last"), F.col("half")))
+    # Equal surroundings need no second look: only their first document's passages are named one by one.
+    lookups = read_bitmap(key_bitmap(contexts, F.col("around").bitwiseXOR(F.col("first"))))
+
+    def named(single: bool):
+        def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for part in slices(batches, "text"):
+                data, bounds = utf8(part.column("text"))
+                found = find_anchors(data, bounds)
+                row = np.searchsorted(bounds, found.low, "right") - 1
+                if single:
+                    ids = part.column("doc_id").to_numpy().view(np.uint64)[row]
+                    chosen = marked(repeated, found.half) & marked(mixed, found.half) & marked(lookups, found.around ^ ids)
+                    sizes = (found.high - found.low + 1)[chosen]
+                    low = np.repeat(found.low[chosen] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+                    names, row, length = found.passage(low), np.repeat(row[chosen], sizes), np.full(len(low), LENGTH)
+                else:
+                    chosen = marked(repeated, found.half) & marked(whole_names, found.around)
+                    names, row, low = found.around[chosen], row[chosen], found.low[chosen]
+                    length = found.high[chosen] - low + LENGTH
+                yield pa.RecordBatch.from_arrays(
+                    [_signed(names), part.column("doc_id").take(pa.array(row)),
+                     pa.array((low - bounds[row]).astype(np.int32)), pa.array(length.astype(np.int32))],
+                    names=["name", "doc_id", "start", "length"],
+                )
+
+        return texts.mapInArrow(name, "name long, doc_id long, start int, length int")
+
+    owners = named(single=True).groupBy("name").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    found = [
+        named(single=False).join(shared.withColumnRenamed("around", "name"), "name"),
+        named(single=True).join(owners.where("first < last").drop("last"), "name"),
+    ]
+    return found[0].unionByName(found[1]).where("doc_id > first").select("doc_id", "start", "length")
 
 
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     """Per document: ``doc_id``, the bytes ``kept`` and how many were removed in how many runs."""
     spans = repeated_spans(docs).groupBy(F.col("doc_id").alias("_id"))
-    spans = spans.agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    spans = spans.agg(F.collect_list(F.struct("start", "length")).alias("spans"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
@@ -133,8 +156,8 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
                 data = np.frombuffer((text.as_py() or "").encode(), np.uint8)
                 gone = np.zeros(len(data), bool)
                 if spans.is_valid:
-                    inner = spans.values.flatten()
-                    gone = covered(*(x.to_numpy() for x in inner), len(data))
+                    start, length = (x.to_numpy() for x in spans.values.flatten())
+                    gone = covered(start, start + length, len(data))
                 kept.append(data[~gone].tobytes())
                 removed.append(int(gone.sum()))
                 runs.append(int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum()))
