@@ -59,8 +59,8 @@ def frequent_shingles(docs: DataFrame, words: int) -> np.ndarray:
     counts = docs.select("text").mapInArrow(repeats, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
     counts = counts.checkpoint()
     total = counts.agg(F.sum("n")).first()[0] or 0
-    common = counts.where(F.col("n") > total / FREQUENT).select("shingle").toPandas()
-    return np.sort(common["shingle"].to_numpy(np.int64).view(np.uint64))
+    common = counts.where(F.col("n") > total / FREQUENT).select("shingle").toArrow()
+    return np.sort(common.column("shingle").to_numpy().view(np.uint64))
 
 
 def describe_sets(docs: DataFrame, words: int, percent: int, frequent: np.ndarray) -> DataFrame:
@@ -121,10 +121,12 @@ def tree_pairs(members: DataFrame, percent: int) -> DataFrame:
         def found(table: pa.Table) -> Iterator[pa.RecordBatch]:
             table = table.combine_chunks()
             node, size, ids, component = (table.column(c).to_numpy() for c in ("node", "size", "id", "component"))
-            tree = CountTree(node, size, read_vectors(table.column("counts").to_pylist()))
-            for a, b in tree.pairs(percent):
+            vectors = table.column("counts").to_pylist()
+            for a, b in CountTree(node, size, read_vectors(vectors)).pairs(percent):
                 apart = component[a] != component[b]
-                x, y = ids[a[apart]], ids[b[apart]]
+                a, b = a[apart], b[apart]
+                fits = pairs_may_link(size[a], size[b], [vectors[i] for i in a], [vectors[i] for i in b], percent)
+                x, y = ids[a[fits]], ids[b[fits]]
                 both = np.unique(np.stack([np.minimum(x, y), np.maximum(x, y)], axis=1), axis=0)
                 yield pa.RecordBatch.from_arrays([pa.array(both[:, 0]), pa.array(both[:, 1])], names=["a", "b"])
 
@@ -195,8 +197,9 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
 
     links = None
     placed = members.withColumn("component", F.col("id"))
-    for turn in range(2):
-        centre = F.min_by(F.struct("id", "component"), F.xxhash64("id", F.lit(turn))).over(node)
+    # First one set is the centre of all nodes it is in; then each node has a centre of its own.
+    for order in (F.xxhash64("id"), F.xxhash64("id", "node")):
+        centre = F.min_by(F.struct("id", "component"), order).over(node)
         pairs = (
             placed.withColumn("centre", centre)
             .where("component <> centre.component")
@@ -206,7 +209,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
         links, placed = _join_links(links, bounded_pairs(pairs, points, percent), docs, members, words, percent)
     split = placed.withColumn("mixed", F.min("component").over(node) < F.max("component").over(node)).where("mixed")
     pairs = tree_pairs(split.join(points.drop("size"), "id"), percent)
-    links, _ = _join_links(links, bounded_pairs(pairs, points, percent), docs, members, words, percent)
+    links, _ = _join_links(links, pairs, docs, members, words, percent)
     components = connected_components(links)
 
     reps = firsts.select(*equal, F.col("first.doc_id").alias("node")).join(components, "node", "left")
