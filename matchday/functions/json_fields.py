@@ -19,33 +19,52 @@ from pyspark.sql import functions as F
 from matchday.schemas import ddl
 
 CORRUPT_FIELD = "_corrupt_record"
+OBJECT_START = r"^\s*\{"
 
 # Variant type names of JSON integers (parse_json picks the narrowest).
 _VARIANT_INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
+def is_one_json_value(text: Column) -> Column:
+    """True when the text is a single JSON value; Spark's parsers ignore what follows the first."""
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.lit(False))
+
+
 def is_json_object_text(text: Column) -> Column:
-    """True when the text starts like a JSON object (after white space)."""
-    return F.coalesce(text.rlike(r"^\s*\{"), F.lit(False))
+    """True when the text is one JSON object and nothing else."""
+    followed = F.from_json(_followed(text), "e int", {"allowSingleQuotes": "false"})
+    return F.coalesce(text.rlike(OBJECT_START) & is_one_json_value(text) & (followed.getField("e") == 1), F.lit(False))
 
 
-def decode_record(text: Column, fields) -> Column:
-    """Parse JSON object text into a struct of ``fields``.
+def _followed(text: Column) -> Column:
+    # The field after the text is only reached if the text ends where its first value does.
+    return F.concat(F.lit('{"r":'), text, F.lit(',"e":1}'))
 
-    The struct is null when the text is not a JSON object; see
-    ``is_corrupt`` for the corrupt flag.
-    """
-    schema = ddl(fields) + f", {CORRUPT_FIELD} string"
+
+def decode_record(text: Column, fields) -> Column:
+    """Parse JSON object text into a struct, for ``record_field`` and ``is_corrupt``."""
+    schema = f"r struct<{ddl(fields)}>, e int, {CORRUPT_FIELD} string"
     parsed = F.from_json(
-        text, schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD}
+        _followed(text),
+        schema,
+        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD, "allowSingleQuotes": "false"},
     )
-    return F.when(is_json_object_text(text), parsed)
+    return F.struct(parsed.alias("parsed"), (text.rlike(OBJECT_START) & is_one_json_value(text)).alias("single"))
+
+
+def _is_object(record: Column) -> Column:
+    return F.coalesce(record["single"] & (record["parsed"]["e"] == 1), F.lit(False))
+
+
+def record_field(record: Column, name: str) -> Column:
+    """A field of a decoded record; null unless the text was one JSON object."""
+    return F.when(_is_object(record), record["parsed"]["r"][name])
 
 
 def is_corrupt(record: Column) -> Column:
     """True for null, empty, malformed or non-object text, and for any field
     whose JSON value does not fit its declared type."""
-    return record.isNull() | record.getField(CORRUPT_FIELD).isNotNull()
+    return ~_is_object(record) | record["parsed"][CORRUPT_FIELD].isNotNull()
 
 
 def variant_at(v: Column, path: str) -> Column:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchday.functions.json_fields import decode_record, is_corrupt
+from matchday.functions.json_fields import decode_record, is_corrupt, record_field
 from matchday.operators.sql_common import DECODED_MATCHES, DECODED_STANDINGS
 from matchday.schemas import MATCH_FIELDS, STANDING_FIELDS, names
 from matchday.sources.topics import distinct_records
@@ -32,7 +32,7 @@ def _decode(log: DataFrame, fields, distinct: bool) -> DataFrame:
     )
     return parsed.select(
         "topic", "partition", "offset", "timestamp", "key", "value",
-        *[F.col("_record").getField(name).alias(name) for name, _ in fields],
+        *[record_field(F.col("_record"), name).alias(name) for name, _ in fields],
         is_corrupt(F.col("_record")).alias("corrupt"),
     )
 

@@ -127,7 +127,19 @@ def quarantine_rows(checked: DataFrame) -> DataFrame:
     )
 
 
+def quarantine_summary(quarantine: DataFrame) -> DataFrame:
+    """Quarantined records per run, topic and broken rule; copies and repeated names count once."""
+    rules = quarantine.select("run_ts", "topic", "partition", "offset", F.explode("violations").alias("rule"))
+    return rules.where("rule is not null").distinct().groupBy("run_ts", "topic", "rule").agg(
+        F.count(F.lit(1)).alias("records")
+    )
+
+
 # Reference SQL (DuckDB over the stored tables) of the rule checks.
+QUARANTINE_SUMMARY_SQL = """SELECT run_ts, topic, rule, count(*) AS records
+FROM (SELECT DISTINCT run_ts, topic, "partition", "offset", unnest(violations) AS rule FROM quarantine)
+WHERE rule IS NOT NULL GROUP BY ALL"""
+
 VALIDATE_MATCHES_SQL = f"""WITH {DECODED_MATCHES}
 SELECT "partition", "offset", {rule_list(MATCH_RULES_SQL)} AS violations FROM dec"""
 

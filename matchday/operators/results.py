@@ -176,6 +176,24 @@ def form_from_matches(matches: DataFrame, last: int = 5) -> DataFrame:
     return grouped.select(*STANDING_KEY, F.array_join(F.transform("_r", lambda x: x["letter"]), "").alias("form"))
 
 
+def team_streaks(matches: DataFrame) -> DataFrame:
+    """Each team's longest runs of wins, of matches without defeat and of defeats in a season."""
+    side = team_results(matches.where("home_team <> away_team"))
+    order = Window.partitionBy(*STANDING_KEY).orderBy("match_date", "match_id")
+    kinds = {
+        "longest_wins": F.col("gf") > F.col("ga"),
+        "longest_unbeaten": F.col("gf") >= F.col("ga"),
+        "longest_losses": F.col("gf") < F.col("ga"),
+    }
+    numbered = side.withColumn("_n", F.row_number().over(order))
+    # A run's length so far is the distance to the last match that broke it.
+    runs = numbered.select(
+        *STANDING_KEY,
+        *[(F.col("_n") - F.coalesce(F.max(F.when(~c, F.col("_n"))).over(order), F.lit(0))).alias(k) for k, c in kinds.items()],
+    )
+    return runs.groupBy(*STANDING_KEY).agg(*[F.max(k).alias(k) for k in kinds])
+
+
 def reconcile_standings(standings_latest_clean: DataFrame, recomputed: DataFrame) -> DataFrame:
     """Full comparison of feed standings with tables recomputed from matches."""
     s = standings_latest_clean.select(
@@ -296,6 +314,28 @@ recent AS (
 SELECT country, league, season, team, string_agg(letter, '' ORDER BY match_date, match_id) AS form
 FROM recent GROUP BY ALL"""
 
+TEAM_STREAKS_SQL = f"""WITH {TEAM_SIDES},
+played AS (
+  SELECT *, row_number() OVER (PARTITION BY country, league, season, team ORDER BY match_date, match_id) AS n
+  FROM sides WHERE match_id NOT IN (SELECT match_id FROM matches WHERE home_team = away_team)
+),
+runs AS (
+  SELECT *, n - row_number() OVER (PARTITION BY country, league, season, team, gf > ga ORDER BY n) AS w,
+         n - row_number() OVER (PARTITION BY country, league, season, team, gf >= ga ORDER BY n) AS u
+  FROM played
+),
+lengths AS (
+  SELECT country, league, season, team, count(*) AS len, 'w' AS kind FROM runs WHERE gf > ga GROUP BY ALL, w
+  UNION ALL SELECT country, league, season, team, count(*), 'u' FROM runs WHERE gf >= ga GROUP BY ALL, u
+  UNION ALL SELECT country, league, season, team, count(*), 'l' FROM runs WHERE gf < ga GROUP BY ALL, u
+)
+SELECT p.country, p.league, p.season, p.team,
+       CAST(COALESCE(max(len) FILTER (kind = 'w'), 0) AS INTEGER) AS longest_wins,
+       CAST(COALESCE(max(len) FILTER (kind = 'u'), 0) AS INTEGER) AS longest_unbeaten,
+       CAST(COALESCE(max(len) FILTER (kind = 'l'), 0) AS INTEGER) AS longest_losses
+FROM (SELECT DISTINCT country, league, season, team FROM played) p LEFT JOIN lengths USING (country, league, season, team)
+GROUP BY ALL"""
+
 RECONCILE_STANDINGS_SQL = f"""WITH {CLEAN_SNAPSHOT},
 s AS (SELECT * FROM clean WHERE computed_date = (SELECT max(computed_date) FROM standings)),
 m AS ({STANDINGS_FROM_MATCHES_SQL.replace("WITH ", "WITH ", 1)})

@@ -90,6 +90,10 @@ def quarantine_bad_messages(spark, tables_dir):
     return quality.quarantine_rows(quality.with_match_violations(msg.decode_match_log(log, distinct=False)))
 
 
+def quarantine_summary(spark, tables_dir):
+    return quality.quarantine_summary(_t(spark, tables_dir, "quarantine"))
+
+
 def dedup_matches_query(spark, tables_dir):
     """Newest valid message per match (copies need no removal for a max)."""
     return dedup_matches(valid_match_messages(spark, tables_dir, distinct=False))
@@ -335,6 +339,10 @@ def form_from_matches(spark, tables_dir):
     return results.form_from_matches(_t(spark, tables_dir, "matches"))
 
 
+def team_streaks(spark, tables_dir):
+    return results.team_streaks(_t(spark, tables_dir, "matches"))
+
+
 def reconcile_standings(spark, tables_dir):
     standings = _t(spark, tables_dir, "standings")
     clean = snapshots.clean_snapshot(standings)
@@ -401,11 +409,11 @@ def append_table(spark, tables_dir, run_ts=CATALOG_RUN_TS):
     return loads.append_carried_snapshot(spark, path, run_ts)
 
 
-def publish_topic(spark, tables_dir, run_ts=CATALOG_RUN_TS):
+def publish_topic(spark, tables_dir):
     """Every stored match published to a matches topic log, read back."""
     work = new_run_dir(spark, "publish")
     log = ParquetTopicLog(spark, f"{work}/{MATCHES_TOPIC}", MATCHES_TOPIC)
-    return log.publish(msg.encode_match_messages(_t(spark, tables_dir, "matches")), run_ts)
+    return log.publish(msg.encode_match_messages(_t(spark, tables_dir, "matches")))
 
 
 def ingest_responses(spark, tables_dir, run_ts=CATALOG_RUN_TS):
@@ -441,7 +449,7 @@ def daily_refresh(spark, tables_dir, run_ts=CATALOG_RUN_TS):
 def rebuild_snapshot_history(spark, tables_dir, run_ts=CATALOG_RUN_TS):
     """A standings snapshot for every past message day, from the standings topic."""
     work = new_run_dir(spark, "history")
-    return history.rebuild_snapshot_history(valid_standing_messages(spark, tables_dir), f"{work}/standings", run_ts)
+    return history.rebuild_snapshot_history(valid_standing_messages(spark, tables_dir, distinct=False), f"{work}/standings", run_ts)
 
 
 # -- streaming ----------------------------------------------------------------

@@ -10,8 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchday.config import MATCHES_TOPIC, STANDINGS_TOPIC
+from matchday.functions.calendar import utc_date
 from matchday.plans import ingest, loads, report
-from matchday.schemas import MATCHES_TABLE_DDL, STANDINGS_TABLE_COLUMNS, TEAM_METRICS_TABLE_COLUMNS
+from matchday.schemas import (
+    MATCHES_TABLE_DDL,
+    STANDINGS_TABLE_COLUMNS,
+    STANDINGS_TABLE_DDL,
+    TEAM_METRICS_TABLE_COLUMNS,
+    TEAM_METRICS_TABLE_DDL,
+)
 from matchday.sources.storage import VersionedTable, read_table, table_path
 from matchday.sources.topics import ParquetTopicLog
 
@@ -47,11 +54,13 @@ def daily_refresh(spark: SparkSession, tables_dir: str, work_dir: str, run_ts) -
     )
     steps.append(("load_standings", snap.written))
 
-    standings = read_table(spark, tables_dir, "standings").select(*STANDINGS_TABLE_COLUMNS).unionByName(
-        spark.read.parquet(f"{work_dir}/standings").select(*STANDINGS_TABLE_COLUMNS)
+    # A rerun replaces what is stored for its own date.
+    other_day = F.col("computed_date") != utc_date(F.lit(run_ts).cast("timestamp"))
+    standings = read_table(spark, tables_dir, "standings").where(other_day).select(*STANDINGS_TABLE_COLUMNS).unionByName(
+        spark.read.schema(STANDINGS_TABLE_DDL).parquet(f"{work_dir}/standings").select(*STANDINGS_TABLE_COLUMNS)
     )
-    metrics = read_table(spark, tables_dir, "team_metrics").select(*TEAM_METRICS_TABLE_COLUMNS).unionByName(
-        spark.read.parquet(f"{work_dir}/team_metrics").select(*TEAM_METRICS_TABLE_COLUMNS)
+    metrics = read_table(spark, tables_dir, "team_metrics").where(other_day).select(*TEAM_METRICS_TABLE_COLUMNS).unionByName(
+        spark.read.schema(TEAM_METRICS_TABLE_DDL).parquet(f"{work_dir}/team_metrics").select(*TEAM_METRICS_TABLE_COLUMNS)
     )
     built = report.build_report(spark, standings, metrics, f"{work_dir}/report")
     steps += [(f"report:{r.dataset}", r.rows) for r in built.collect()]

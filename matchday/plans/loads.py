@@ -20,7 +20,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchday.functions.calendar import utc_date
-from matchday.operators.matches import dedup_matches, merge_matches, staged_batch
+from matchday.operators.matches import (
+    dedup_matches,
+    merge_matches,
+    merge_positions,
+    newer_than_applied,
+    staged_batch,
+)
 from matchday.operators.messages import decode_match_log, decode_standing_log
 from matchday.operators.quality import (
     enforce,
@@ -32,6 +38,7 @@ from matchday.operators.quality import (
 )
 from matchday.operators.standings import dedup_standings, stamp_snapshot, with_team_metrics
 from matchday.schemas import (
+    MATCHES_STATE_DDL,
     MATCHES_TABLE_DDL,
     STANDINGS_TABLE_COLUMNS,
     TEAM_METRICS_TABLE_COLUMNS,
@@ -43,7 +50,7 @@ from matchday.operators.sql_common import (
     RUN_DATE_SQL,
     RUN_TS_SQL,
 )
-from matchday.sources.storage import VersionedTable, replace_partitions
+from matchday.sources.storage import VersionedTable, replace_partitions, write_once
 
 LOAD_STANDINGS_COLUMNS = [
     "team", "league", "country", "season", "rank", "points", "wins", "draws", "losses",
@@ -71,23 +78,23 @@ def _run_id(run_ts) -> str:
     return run_ts.strftime("%Y%m%dT%H%M%S")
 
 
-def write_quarantine(checked: DataFrame, path: str | None, run_ts) -> int:
-    """Append invalid records to the quarantine table, one folder per run."""
+def write_quarantine(checked: DataFrame, path: str | None, run_id: str) -> int:
+    """Write invalid records to the quarantine table, one folder per run; a rerun replaces its own."""
     bad = quarantine_rows(checked)
     if path is None:
         return bad.count()
-    stamped = bad.withColumn("run_id", F.lit(_run_id(run_ts)))
-    replace_partitions(stamped, path, "run_id", cluster=False)
-    return checked.sparkSession.read.parquet(path).where(F.col("run_id") == _run_id(run_ts)).count()
+    stamped = bad.withColumn("run_id", F.lit(run_id))
+    replace_partitions(stamped, path, "run_id")
+    return checked.sparkSession.read.schema(stamped.schema).parquet(path).where(F.col("run_id") == run_id).count()
 
 
-def _validated(decoded: DataFrame, on_invalid: str, quarantine_path, run_ts, what: str):
+def _validated(decoded: DataFrame, on_invalid: str, quarantine_path, run_id: str, what: str):
     if on_invalid == "fail":
         enforce(decoded, what)
         return decoded, 0
     if on_invalid != "quarantine":
         raise ValueError("on_invalid must be 'fail' or 'quarantine'")
-    quarantined = write_quarantine(decoded, quarantine_path, run_ts)
+    quarantined = write_quarantine(decoded, quarantine_path, run_id)
     return valid_rows(decoded), quarantined
 
 
@@ -97,19 +104,28 @@ def load_matches(
     run_ts,
     quarantine_path: str | None = None,
     on_invalid: str = "quarantine",
+    stream: str | None = None,
     batch_id: int | None = None,
 ) -> LoadResult:
-    """Load a matches-topic batch into the versioned matches table."""
+    """Load a matches-topic batch into the versioned matches table.
+
+    A batch of a ``stream`` may come after newer ones, so there a message only
+    counts if the table has not applied a later one of its match.
+    """
     spark = log.sparkSession
     if log.isEmpty():
         return LoadResult(matches.read(), 0, 0)
     # Copies of a record are identical, so the newest-per-key step does not
     # need them removed; quarantine de-duplicates its own rows.
-    checked = with_match_violations(decode_match_log(log, distinct=False))
-    valid, quarantined = _validated(checked, on_invalid, quarantine_path, run_ts, "matches batch")
+    checked = write_once(with_match_violations(decode_match_log(log, distinct=False)), "checked-matches")
+    run_id = _run_id(run_ts) if stream is None else f"{stream}-{batch_id}"
+    valid, quarantined = _validated(checked, on_invalid, quarantine_path, run_id, "matches batch")
+    stored = matches.read(MATCHES_STATE_DDL)
     batch = dedup_matches(valid)
-    merged = merge_matches(matches.read(), staged_batch(batch, run_ts), run_ts)
-    matches.commit(merged, batch_id=batch_id)
+    if stream is not None:
+        batch = newer_than_applied(batch, stored)
+    merged = merge_positions(merge_matches(stored, staged_batch(batch, run_ts), run_ts), stored, batch)
+    matches.commit(merged, stream=stream, batch_id=batch_id)
     result = matches.read()
     return LoadResult(result, result.count(), quarantined)
 
@@ -136,16 +152,13 @@ def load_standings(
     spark = log.sparkSession
     if log.isEmpty():
         return LoadResult(_empty_standings(spark), 0, 0)
-    checked = with_standing_violations(decode_standing_log(log, distinct=False))
-    valid, quarantined = _validated(checked, on_invalid, quarantine_path, run_ts, "standings batch")
-    snapshot = standings_batch(valid, run_ts)
+    checked = write_once(with_standing_violations(decode_standing_log(log, distinct=False)), "checked-standings")
+    valid, quarantined = _validated(checked, on_invalid, quarantine_path, _run_id(run_ts), "standings batch")
+    snapshot = write_once(standings_batch(valid, run_ts), "standings-snapshot")
     replace_partitions(snapshot.select(*STANDINGS_TABLE_COLUMNS), standings_path)
     metrics = snapshot.withColumn("created_at", F.col("ingested_at")).select(*TEAM_METRICS_TABLE_COLUMNS)
     replace_partitions(metrics, metrics_path)
-    day = utc_date(F.lit(run_ts).cast("timestamp"))
-    stored = spark.read.parquet(standings_path).where(F.col("computed_date") == day)
-    written = stored.count()
-    return LoadResult(snapshot.select(*LOAD_STANDINGS_COLUMNS), written, quarantined)
+    return LoadResult(snapshot.select(*LOAD_STANDINGS_COLUMNS), snapshot.count(), quarantined)
 
 
 def overwrite_staging(log: DataFrame, staging_path: str, run_ts) -> DataFrame:
@@ -173,7 +186,7 @@ def append_carried_snapshot(spark: SparkSession, standings_path: str, run_ts) ->
     table = spark.read.parquet(standings_path)
     ts = F.lit(run_ts).cast("timestamp")
     newest = table.agg(F.max("computed_date").alias("n")).first().n
-    run_day = run_ts.date() if hasattr(run_ts, "date") else None
+    run_day = spark.range(1).select(utc_date(ts).alias("day")).first().day
     if newest is not None and newest != run_day:
         carried = table.where(F.col("computed_date") == F.lit(newest)).withColumn(
             "computed_date", utc_date(ts)
@@ -182,14 +195,9 @@ def append_carried_snapshot(spark: SparkSession, standings_path: str, run_ts) ->
     return spark.read.parquet(standings_path).select(*STANDINGS_TABLE_COLUMNS)
 
 
-def invalid_match_messages(log: DataFrame) -> DataFrame:
-    """Every distinct matches-topic record that breaks a rule, with the rules."""
-    return quarantine_rows(with_match_violations(decode_match_log(log)))
-
-
 __all__ = [
     "LoadResult", "load_matches", "load_standings", "overwrite_staging", "upsert_staged",
-    "append_carried_snapshot", "invalid_match_messages", "standings_batch", "invalid_rows",
+    "append_carried_snapshot", "standings_batch", "invalid_rows",
 ]
 
 

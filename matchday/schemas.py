@@ -59,6 +59,9 @@ MATCHES_TABLE_DDL = (
     "away_score int, league string, country string, match_date date, "
     "status string, ingested_at timestamp"
 )
+# The topic position of the message last applied to a match, kept beside its row.
+APPLIED_POSITION = ("applied_offset", "applied_partition")
+MATCHES_STATE_DDL = MATCHES_TABLE_DDL + ", applied_offset bigint, applied_partition int"
 
 STANDINGS_TABLE_COLUMNS = (
     "team", "league", "country", "rank", "points", "wins", "draws", "losses",

@@ -1,6 +1,6 @@
 """Where jobs keep their tables, and how tables are read and written.
 
-Stored tables are Parquet.  Three write patterns cover the project:
+Stored tables are Parquet.  Two write patterns cover the project:
 
 * ``VersionedTable``: each load writes a complete new version directory and
   then appends one row to a small commit log.  Readers take the newest
@@ -9,12 +9,10 @@ Stored tables are Parquet.  Three write patterns cover the project:
 * ``replace_partitions``: snapshot tables partitioned by ``computed_date``;
   a run overwrites only the dates it writes (dynamic partition overwrite),
   so a rerun of the same day replaces that day and nothing else.
-* ``overwrite``: a staging table replaced as a whole.
 """
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -27,20 +25,9 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str, spread: bool = True) -> DataFrame:
-    """Read a stored table.
-
-    With ``spread``, a table that arrives in fewer input splits than the
-    session's parallelism (a single large file or row group) is spread over
-    that many tasks, so per-row work such as JSON parsing runs in parallel.
-    Tables stored as many files are read as they are.
-    """
-    df = spark.read.parquet(table_path(base_dir, name))
-    if spread:
-        target = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < target:
-            df = df.repartition(target)
-    return df
+def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """Read a stored table as it lies."""
+    return spark.read.parquet(table_path(base_dir, name))
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -71,37 +58,34 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    if "://" not in path and not path.startswith("/"):
-        return os.path.exists(path)
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
 
 
-def replace_partitions(df: DataFrame, path: str, partition_col: str = "computed_date",
-                       cluster: bool = True) -> None:
+def write_once(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` to a fresh run folder and read it back, so several outputs share its work."""
+    path = new_run_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def replace_partitions(df: DataFrame, path: str, partition_col: str = "computed_date") -> None:
     """Write ``df`` partitioned by ``partition_col``, replacing only its values.
 
-    With ``cluster`` the rows of one value are brought to one task first, so
-    each value gets one file instead of one file per task.  Use it where one
-    value holds a bounded number of rows (a dated snapshot holds one row per
-    team); leave it off for tables where one value can be very large.
+    Rows of one value are brought together, so a small value gets one file;
+    adaptive execution splits a large one over several tasks.
     """
-    if cluster:
-        df = df.repartition(partition_col)
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", partition_col)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
         .parquet(path)
     )
 
 
-def overwrite(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").parquet(path)
-
-
 class VersionedTable:
     """A Parquet table published as numbered, immutable versions."""
 
@@ -111,27 +95,27 @@ class VersionedTable:
         self.ddl = ddl
         self.commits = f"{self.root}/_commits"
 
-    COMMIT_DDL = "version bigint, path string, rows bigint, batch_id bigint"
+    COMMIT_DDL = "version bigint, path string, rows bigint, stream string, batch_id bigint"
 
     def _commit_log(self) -> DataFrame | None:
         if not path_exists(self.spark, self.commits):
             return None
         return self.spark.read.schema(self.COMMIT_DDL).parquet(self.commits)
 
-    def _append_commit(self, version: int, path: str, rows, batch_id) -> None:
-        entry = self.spark.createDataFrame([(version, path, rows, batch_id)], self.COMMIT_DDL)
+    def _append_commit(self, version: int, path: str, rows=None, stream=None, batch_id=None) -> None:
+        entry = self.spark.createDataFrame([(version, path, rows, stream, batch_id)], self.COMMIT_DDL)
         entry.coalesce(1).write.mode("append").parquet(self.commits)
 
     def adopt(self, path: str) -> "VersionedTable":
         """Start the history from an existing table folder (no copy) if empty."""
         if self.current_version() is None:
-            self._append_commit(0, path, None, None)
+            self._append_commit(0, path)
         return self
 
-    def has_batch(self, batch_id: int) -> bool:
-        """True when a version was already committed for this stream batch."""
+    def has_batch(self, stream: str, batch_id: int) -> bool:
+        """True when a version was already committed for this batch of this stream."""
         log = self._commit_log()
-        return log is not None and not log.where(F.col("batch_id") == batch_id).isEmpty()
+        return log is not None and not log.where((F.col("stream") == stream) & (F.col("batch_id") == batch_id)).isEmpty()
 
     def current_version(self) -> tuple[int, str] | None:
         log = self._commit_log()
@@ -140,13 +124,15 @@ class VersionedTable:
         row = log.orderBy(F.col("version").desc()).select("version", "path").first()
         return None if row is None else (int(row.version), row.path)
 
-    def read(self) -> DataFrame:
+    def read(self, ddl: str | None = None) -> DataFrame:
+        """The current version, with the table's columns or those of ``ddl``; absent ones are null."""
         current = self.current_version()
         if current is None:
-            return self.spark.createDataFrame([], self.ddl)
-        return self.spark.read.schema(self.ddl).parquet(current[1])
+            return self.spark.createDataFrame([], ddl or self.ddl)
+        return self.spark.read.schema(ddl or self.ddl).parquet(current[1])
 
-    def commit(self, df: DataFrame, rows: int | None = None, batch_id: int | None = None) -> int:
+    def commit(self, df: DataFrame, rows: int | None = None, stream: str | None = None,
+               batch_id: int | None = None) -> int:
         """Write ``df`` as the next version, then publish it in the commit log.
 
         A run that fails before the commit row is written leaves a folder no
@@ -156,5 +142,5 @@ class VersionedTable:
         version = 1 if current is None else current[0] + 1
         path = f"{self.root}/version={version:08d}-{uuid.uuid4().hex[:8]}"
         df.write.mode("errorifexists").parquet(path)
-        self._append_commit(version, path, rows, batch_id)
+        self._append_commit(version, path, rows, stream, batch_id)
         return version

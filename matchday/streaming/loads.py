@@ -10,13 +10,14 @@ skipped.  Empty micro-batches write nothing.
 
 from __future__ import annotations
 
-import os
+import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchday.operators.messages import decode_match_log, decode_standing_log
 from matchday.operators.quality import (
+    invalid_rows,
     rule_counts,
     valid_rows,
     with_match_violations,
@@ -29,20 +30,35 @@ from matchday.plans.runs import now_utc
 from matchday.schemas import (
     STANDING_KEY,
     STANDINGS_TABLE_COLUMNS,
+    STANDINGS_TABLE_DDL,
     TEAM_METRICS_TABLE_COLUMNS,
     TOPIC_LOG_DDL,
 )
-from matchday.sources.storage import VersionedTable, replace_partitions
+from matchday.sources.storage import VersionedTable, replace_partitions, write_once
 from matchday.sources.topics import RECORD_ID
 
 
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(folder).isDirectory()
+
+
+def stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id that Spark gave the stream when its checkpoint was made.
+
+    Batch numbers start afresh with every new checkpoint, so they only tell
+    batches of one stream apart.
+    """
+    return json.loads(spark.read.text(f"{checkpoint}/metadata").first().value)["id"]
+
+
 def read_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A Parquet topic log (a folder, or a single ``.parquet`` file) as a stream."""
     reader = spark.readStream.schema(TOPIC_LOG_DDL)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if path.endswith(".parquet") and os.path.isfile(path):
-        folder, name = os.path.split(path)
+    if path.endswith(".parquet") and not _is_folder(spark, path):
+        folder, _, name = path.rpartition("/")
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
 
@@ -69,9 +85,9 @@ def incremental_load(
     """Bring the matches table up to date with the unread part of the matches topic."""
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        if matches.has_batch(batch_id):
-            return
-        load_matches(batch, matches, now_utc(), quarantine_path, batch_id=batch_id)
+        stream = stream_id(spark, checkpoint)
+        if not matches.has_batch(stream, batch_id):
+            load_matches(batch, matches, now_utc(), quarantine_path, stream=stream, batch_id=batch_id)
 
     _run_stream(read_log_stream(spark, log_path, max_files_per_trigger), load_batch, checkpoint)
     return matches.read()
@@ -108,21 +124,25 @@ def streaming_standings_snapshot(
     quarantine_path = f"{work_dir}/quarantine"
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        if snapshot.has_batch(batch_id) or batch.isEmpty():
+        stream = stream_id(spark, checkpoint)
+        if snapshot.has_batch(stream, batch_id) or batch.isEmpty():
             return
         run_ts = now_utc()
-        checked = with_standing_violations(decode_standing_log(batch, distinct=False))
-        write_quarantine(checked, quarantine_path, run_ts)
-        folded = fold_snapshot(snapshot.read(), dedup_standings(valid_rows(checked)))
-        snapshot.commit(folded, batch_id=batch_id)
-        dated = stamp_snapshot(with_team_metrics(snapshot.read()), run_ts)
+        checked = write_once(with_standing_violations(decode_standing_log(batch, distinct=False)), "checked-standings")
+        write_quarantine(checked, quarantine_path, f"{stream}-{batch_id}")
+        folded = write_once(fold_snapshot(snapshot.read(), dedup_standings(valid_rows(checked))), "folded-standings")
+        dated = stamp_snapshot(with_team_metrics(folded), run_ts)
         replace_partitions(dated.select(*STANDINGS_TABLE_COLUMNS), standings_path)
         metrics = dated.withColumn("created_at", F.col("ingested_at")).select(*TEAM_METRICS_TABLE_COLUMNS)
         replace_partitions(metrics, metrics_path)
+        # Published last: a run that stops before this line repeats the batch whole.
+        snapshot.commit(folded, stream=stream, batch_id=batch_id)
 
     _run_stream(read_log_stream(spark, log_path, max_files_per_trigger), load_batch, checkpoint)
     current = with_team_metrics(snapshot.read())
-    latest = spark.read.parquet(standings_path).select(F.max("computed_date")).scalar() if snapshot.current_version() else F.lit(None).cast("date")
+    latest = F.lit(None).cast("date")
+    if snapshot.current_version():
+        latest = spark.read.schema(STANDINGS_TABLE_DDL).parquet(standings_path).select(F.max("computed_date")).scalar()
     return current.select(
         *STANDING_KEY, "rank", "points", "wins", "draws", "losses", "goals_for", "goals_against",
         "goal_diff", "form_last5", "win_rate", latest.alias("computed_date"),
@@ -133,7 +153,7 @@ def _complete_to_table(path: str):
     """A foreachBatch sink that replaces a small result table with the latest totals."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(path)
+        batch.write.mode("overwrite").parquet(path)
 
     return write
 
@@ -150,9 +170,10 @@ def streaming_violation_counts(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Running count of records per broken rule over the matches topic."""
-    records = _exact_once(read_log_stream(spark, log_path, max_files_per_trigger))
+    records = read_log_stream(spark, log_path, max_files_per_trigger)
     checked = with_match_violations(decode_match_log(records, distinct=False))
-    counts = rule_counts(checked)
+    # Only invalid records need to be remembered to count their copies once.
+    counts = rule_counts(_exact_once(invalid_rows(checked)))
     _run_stream(counts, _complete_to_table(out_path), checkpoint, "complete")
     return spark.read.parquet(out_path)
 

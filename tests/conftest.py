@@ -12,7 +12,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("api_responses", "match_messages", "standing_messages", "matches", "standings", "team_metrics")
+TABLES = ("api_responses", "match_messages", "standing_messages", "matches", "standings", "team_metrics", "quarantine")
 
 
 def data_root() -> str:
