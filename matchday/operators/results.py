@@ -325,9 +325,9 @@ runs AS (
   FROM played
 ),
 lengths AS (
-  SELECT country, league, season, team, count(*) AS len, 'w' AS kind FROM runs WHERE gf > ga GROUP BY ALL, w
-  UNION ALL SELECT country, league, season, team, count(*), 'u' FROM runs WHERE gf >= ga GROUP BY ALL, u
-  UNION ALL SELECT country, league, season, team, count(*), 'l' FROM runs WHERE gf < ga GROUP BY ALL, u
+  SELECT country, league, season, team, count(*) AS len, 'w' AS kind FROM runs WHERE gf > ga GROUP BY country, league, season, team, w
+  UNION ALL SELECT country, league, season, team, count(*), 'u' FROM runs WHERE gf >= ga GROUP BY country, league, season, team, u
+  UNION ALL SELECT country, league, season, team, count(*), 'l' FROM runs WHERE gf < ga GROUP BY country, league, season, team, u
 )
 SELECT p.country, p.league, p.season, p.team,
        CAST(COALESCE(max(len) FILTER (kind = 'w'), 0) AS INTEGER) AS longest_wins,
