@@ -7,7 +7,8 @@ shuffle many times the corpus, so positions leave as early as possible:
 1.  Ranks of half a passage are compared first, only at anchors: the half with the smallest
     rank within each passage.  Equal passages have equal anchors.  Unique ones leave.
 2.  All passages that share an anchor are named together by the longer stretch they cover.
-    Where an anchor occurs with different surroundings, each of its passages is named too.
+    Where an anchor occurs with different surroundings, the half and the bytes to one side of it
+    are compared next, and only where those repeat is each of its passages named too.
 3.  Names whose first document has a smaller ``doc_id`` mark the bytes to remove.
 
 Ranks are 64-bit fingerprints, so no global sort order has to be agreed on.
@@ -33,115 +34,158 @@ from matchday.sources.storage import shared_dir
 
 LENGTH = 50
 HALF = LENGTH // 2
+REACH = (HALF + 1) // 2
+# Slices of this many bytes keep the arrays of a scan within a core's cache.
+SCANNED_AT_ONCE = 1 << 18
 
 
 @dataclass
 class Anchors:
-    """Runs of passage starts [low, high] that share an anchor, and their names."""
+    """Runs of passage starts [low, high] that share the half passage at ``at``, and their names."""
 
     low: np.ndarray
     high: np.ndarray
-    half: np.ndarray
-    around: np.ndarray
+    at: np.ndarray
+    row: np.ndarray
     ranks: np.ndarray
+    hasher: SpanHasher
 
-    def passage(self, start: np.ndarray) -> np.ndarray:
-        """Names of single passages: the pair of ranks of both halves."""
-        return mix(self.ranks[start] * np.uint64(3) + mix(self.ranks[start + HALF]))
+    @property
+    def half(self) -> np.ndarray:
+        return self.ranks[self.at]
+
+    @property
+    def around(self) -> np.ndarray:
+        return mix(self.hasher(self.low, self.high + LENGTH) + (self.at - self.low).astype(np.uint64))
+
+    def take(self, chosen: np.ndarray) -> Anchors:
+        return Anchors(self.low[chosen], self.high[chosen], self.at[chosen], self.row[chosen], self.ranks, self.hasher)
+
+    def sides(self) -> tuple[Anchors, np.ndarray]:
+        """Each run as up to two: passages reaching ``REACH`` bytes before the half, and the others.
+
+        All passages of a side hold the half and ``REACH`` bytes beside it, which name the side.
+        """
+        last, first = np.minimum(self.high, self.at - REACH), np.maximum(self.low, self.at - REACH + 1)
+        left, right = self.take(last >= self.low), self.take(first <= self.high)
+        left.high, right.low = last[last >= self.low], first[first <= self.high]
+        names = [self.hasher(left.at - REACH, left.at + HALF), ~self.hasher(right.at, right.at + HALF + REACH)]
+        low, high, at, row = (
+            np.concatenate([getattr(side, name) for side in (left, right)]) for name in ("low", "high", "at", "row")
+        )
+        return Anchors(low, high, at, row, self.ranks, self.hasher), np.concatenate(names)
+
+    def passages(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Start, row and name of every single passage; a name is the pair of both halves' ranks."""
+        sizes = self.high - self.low + 1
+        start = np.repeat(self.low - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+        names = mix(self.ranks[start] * np.uint64(3) + mix(self.ranks[start + HALF]))
+        return start, np.repeat(self.row, sizes), names
 
 
 def find_anchors(data: np.ndarray, bounds: np.ndarray) -> Anchors:
     """Anchors of all passages that lie within one row."""
-    count = max(0, len(data) - HALF + 1)
     hasher = SpanHasher(data)
-    at = np.arange(count)
-    ranks = hasher(at, at + HALF)
-    starts = np.arange(max(0, count - HALF))
-    starts = starts[starts + LENGTH <= np.repeat(bounds[1:], np.diff(bounds))[: len(starts)]]
-    # Leftmost smallest rank among the HALF + 1 halves of each passage, by doubling the reach.
-    place, reach = at.astype(np.int32), 1
+    ranks = hasher.windows(HALF)
+    # The leading half of a rank and then the place decide, so the leftmost of equal halves wins.
+    least = ranks & np.uint64(0xFFFFFFFF00000000) | np.arange(len(ranks), dtype=np.uint64)
+    reach = 1
     while reach < HALF + 1:
         step = min(reach, HALF + 1 - reach)
-        left, right = place[: len(place) - step], place[step:]
-        place = np.where(ranks[left] <= ranks[right], left, right)
+        least = np.minimum(least[:-step], least[step:])
         reach += step
-    anchor = place[starts]
-    fresh = np.ones(len(starts), bool)
-    fresh[1:] = (anchor[1:] != anchor[:-1]) | (starts[1:] != starts[:-1] + 1)
-    first = np.flatnonzero(fresh)
-    low, high, anchor = starts[first], starts[np.append(first[1:], len(starts)) - 1], anchor[first]
-    around = mix(hasher(low, high + LENGTH) + (anchor - low).astype(np.uint64))
-    return Anchors(low, high, ranks[anchor], around, ranks)
+    anchor = (least & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    room = np.repeat(bounds[1:] - LENGTH, np.diff(bounds))[: len(anchor)]
+    anchor[np.arange(len(anchor)) > room] = -1
+    first = np.flatnonzero(np.diff(anchor, prepend=-2))
+    high = np.append(first[1:], len(anchor)) - 1
+    inside = anchor[first] >= 0
+    low, high = first[inside], high[inside]
+    return Anchors(low, high, anchor[low], np.searchsorted(bounds, low, "right") - 1, ranks, hasher)
 
 
 def _signed(values: np.ndarray) -> pa.Array:
     return pa.array(values.view(np.int64))
 
 
+def _named(part: pa.RecordBatch, row: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
+    arrays = [part.column("doc_id").take(pa.array(row)), *map(pa.array, columns.values())]
+    return pa.RecordBatch.from_arrays(arrays, names=["doc_id", *columns])
+
+
+def _anchored(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, Anchors]]:
+    for part in slices(batches, "text", SCANNED_AT_ONCE):
+        data, bounds = utf8(part.column("text"))
+        if len(data) >= LENGTH:
+            yield part, bounds, find_anchors(data, bounds)
+
+
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """``doc_id, start, length``: byte spans of passages that start in a document with a smaller id."""
     shared_dir(docs.sparkSession)
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
+    owners = [F.min("doc_id").alias("first"), F.max("doc_id").alias("last")]
 
     def halves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text"):
-            yield pa.RecordBatch.from_arrays([_signed(find_anchors(*utf8(part.column("text"))).half)], names=["half"])
+        for _, _, found in _anchored(batches):
+            yield pa.RecordBatch.from_arrays([_signed(found.half)], names=["half"])
 
-    counts = texts.select("text").mapInArrow(halves, "half long").groupBy("half").count()
+    counts = texts.mapInArrow(halves, "half long").groupBy("half").count()
     repeated = read_bitmap(key_bitmap(counts.where("count > 1"), F.col("half")))
 
     def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text"):
-            data, bounds = utf8(part.column("text"))
-            found = find_anchors(data, bounds)
-            again = marked(repeated, found.half)
-            row = np.searchsorted(bounds, found.low[again], "right") - 1
-            yield pa.RecordBatch.from_arrays(
-                [_signed(found.half[again]), _signed(found.around[again]), part.column("doc_id").take(pa.array(row))],
-                names=["half", "around", "doc_id"],
-            )
+        for part, _, found in _anchored(batches):
+            found = found.take(marked(repeated, found.half))
+            yield _named(part, found.row, half=found.half.view(np.int64), around=found.around.view(np.int64))
 
-    contexts = texts.mapInArrow(surroundings, "half long, around long, doc_id long").groupBy("half", "around")
-    contexts = contexts.agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).checkpoint()
-    shared = contexts.where("first < last").select("around", "first")
+    contexts = texts.mapInArrow(surroundings, "doc_id long, half long, around long").groupBy("half", "around")
+    contexts = contexts.agg(*owners).checkpoint()
+    shared = contexts.where("first < last").select(F.col("around").alias("name"), "first")
     ends = contexts.groupBy("half").agg(
         F.min("around").alias("least"), F.max("around").alias("most"), F.min("first").alias("first"), F.max("last").alias("last")
     )
-    whole_names = read_bitmap(key_bitmap(shared, F.col("around")))
     mixed = read_bitmap(key_bitmap(ends.where("least < most and first < last"), F.col("half")))
     # Equal surroundings need no second look: only their first document's passages are named one by one.
     lookups = read_bitmap(key_bitmap(contexts, F.col("around").bitwiseXOR(F.col("first"))))
 
-    def named(single: bool):
-        def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for part in slices(batches, "text"):
-                data, bounds = utf8(part.column("text"))
-                found = find_anchors(data, bounds)
-                row = np.searchsorted(bounds, found.low, "right") - 1
-                if single:
-                    ids = part.column("doc_id").to_numpy().view(np.uint64)[row]
-                    chosen = marked(repeated, found.half) & marked(mixed, found.half) & marked(lookups, found.around ^ ids)
-                    sizes = (found.high - found.low + 1)[chosen]
-                    low = np.repeat(found.low[chosen] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-                    names, row, length = found.passage(low), np.repeat(row[chosen], sizes), np.full(len(low), LENGTH)
-                else:
-                    chosen = marked(repeated, found.half) & marked(whole_names, found.around)
-                    names, row, low = found.around[chosen], row[chosen], found.low[chosen]
-                    length = found.high[chosen] - low + LENGTH
-                yield pa.RecordBatch.from_arrays(
-                    [_signed(names), part.column("doc_id").take(pa.array(row)),
-                     pa.array((low - bounds[row]).astype(np.int32)), pa.array(length.astype(np.int32))],
-                    names=["name", "doc_id", "start", "length"],
-                )
-
-        return texts.mapInArrow(name, "name long, doc_id long, start int, length int")
-
-    owners = named(single=True).groupBy("name").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    found = [
-        named(single=False).join(shared.withColumnRenamed("around", "name"), "name"),
-        named(single=True).join(owners.where("first < last").drop("last"), "name"),
-    ]
-    return found[0].unionByName(found[1]).where("doc_id > first").select("doc_id", "start", "length")
+    def unsettled(part: pa.RecordBatch, found: Anchors) -> tuple[Anchors, np.ndarray]:
+        found = found.take(marked(repeated, found.half) & marked(mixed, found.half))
+        ids = part.column("doc_id").to_numpy().view(np.uint64)[found.row]
+        return found.take(marked(lookups, found.around ^ ids)).sides()
+
+    def sides(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, _, found in _anchored(batches):
+            found, names = unsettled(part, found)
+            yield _named(part, found.row, name=names.view(np.int64))
+
+    longer = texts.mapInArrow(sides, "doc_id long, name long").groupBy("name").agg(*owners)
+    longer = read_bitmap(key_bitmap(longer.where("first < last"), F.col("name")))
+
+    def singles(part: pa.RecordBatch, found: Anchors) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        found, names = unsettled(part, found)
+        return found.take(marked(longer, names)).passages()
+
+    def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, _, found in _anchored(batches):
+            _, row, names = singles(part, found)
+            yield _named(part, row, name=names.view(np.int64))
+
+    single = texts.mapInArrow(passages, "doc_id long, name long").groupBy("name").agg(*owners)
+    shared = shared.union(single.where("first < last").select("name", "first")).checkpoint()
+    known = read_bitmap(key_bitmap(shared, F.col("name")))
+
+    def spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, bounds, found in _anchored(batches):
+            whole = found.take(marked(repeated, found.half))
+            start, row, names = singles(part, found)
+            length = np.append(whole.high - whole.low + LENGTH, np.full(len(start), LENGTH))
+            start, row, names = np.append(whole.low, start), np.append(whole.row, row), np.append(whole.around, names)
+            at = marked(known, names)
+            place = (start - bounds[row])[at].astype(np.int32)
+            yield _named(part, row[at], name=names[at].view(np.int64), start=place, length=length[at].astype(np.int32))
+
+    found = texts.mapInArrow(spans, "doc_id long, name long, start int, length int")
+    return found.join(shared, "name").where("doc_id > first").select("doc_id", "start", "length")
 
 
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:

@@ -88,6 +88,11 @@ class SpanHasher:
         spans = (self.sums[end] - self.sums[start]) * self.inverse[start]
         return mix(spans + (end - start).astype(np.uint64))
 
+    def windows(self, size: int) -> np.ndarray:
+        """Hashes of all spans of ``size`` bytes, in order."""
+        spans = self.sums[size:] - self.sums[:-size]
+        return mix(spans * self.inverse[: len(spans)] + np.uint64(size))
+
 
 @dataclass
 class Words:
