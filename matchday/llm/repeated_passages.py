@@ -7,8 +7,8 @@ shuffle many times the corpus, so positions leave as early as possible:
 1.  Ranks of half a passage are compared first, only at anchors: the half with the smallest
     rank within each passage.  Equal passages have equal anchors.  Unique ones leave.
 2.  All passages that share an anchor are named together by the longer stretch they cover.
-    Where an anchor occurs with different surroundings, the half and the bytes to one side of it
-    are compared next, and only where those repeat is each of its passages named too.
+    For each different stretch, the half and the bytes to one side of it are compared next, and
+    only where those repeat is each of its passages named too.
 3.  Names whose first document has a smaller ``doc_id`` mark the bytes to remove.
 
 Ranks are 64-bit fingerprints, so no global sort order has to be agreed on.
@@ -20,6 +20,7 @@ copies of one document; an empty table gives an empty result; other columns are
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -37,6 +38,10 @@ HALF = LENGTH // 2
 REACH = (HALF + 1) // 2
 # Slices of this many bytes keep the arrays of a scan within a core's cache.
 SCANNED_AT_ONCE = 1 << 18
+# Ranks are first compared by this many bytes; a chance match only costs a second look.
+PACKED = 6
+PACKED_AT_ONCE = 1 << 20
+BYTES_A_GROUP = 1 << 22
 
 
 @dataclass
@@ -120,36 +125,63 @@ def _anchored(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatc
             yield part, bounds, find_anchors(data, bounds)
 
 
+def repeated_halves(texts: DataFrame) -> DataFrame:
+    """``half``: the lower ``PACKED`` bytes of the anchors' ranks found more than once.
+
+    Almost all ranks are unique, so they travel packed, many to a row. Rows are grouped by the
+    leading bits of the ranks, into as many groups as keep each one small at any corpus size.
+    """
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    groups = size // BYTES_A_GROUP + 1
+
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[np.ndarray] = []
+        for half in itertools.chain((found.half for _, _, found in _anchored(batches)), [None]):
+            if half is not None:
+                held.append(half)
+            if held and (half is None or sum(map(len, held)) >= PACKED_AT_ONCE):
+                ranks, counts = np.unique(np.concatenate(held), return_counts=True)
+                ranks = np.repeat(ranks, np.minimum(counts, 2))
+                group = ((ranks >> np.uint64(32)) * np.uint64(groups) >> np.uint64(32)).astype(np.int64)
+                first = np.flatnonzero(np.diff(group, prepend=-1))
+                data = ranks.view(np.uint8).reshape(-1, 8)[:, :PACKED].tobytes()
+                ends = np.append(first, len(ranks)) * PACKED
+                rows = [data[a:b] for a, b in zip(ends[:-1], ends[1:], strict=True)]
+                yield pa.RecordBatch.from_arrays([pa.array(group[first]), pa.array(rows, pa.binary())], names=["group", "halves"])
+                held = []
+
+    def repeats(table: pa.Table) -> pa.Table:
+        data = np.frombuffer(b"".join(table.column("halves").to_pylist()), np.uint8).reshape(-1, PACKED)
+        ranks = np.zeros((len(data), 8), np.uint8)
+        ranks[:, :PACKED] = data
+        ranks = np.sort(ranks.view(np.int64).reshape(-1))
+        return pa.table({"half": np.unique(ranks[1:][ranks[1:] == ranks[:-1]])})
+
+    return texts.mapInArrow(packed, "group long, halves binary").groupBy("group").applyInArrow(repeats, "half long")
+
+
 def repeated_spans(docs: DataFrame) -> DataFrame:
-    """``doc_id, start, length``: byte spans of passages that start in a document with a smaller id."""
+    """``doc_id, span``: passages that start in a document with a smaller id.
+
+    A span is the place of its first byte, shifted by 32 bits, and its length.
+    """
     shared_dir(docs.sparkSession)
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
     owners = [F.min("doc_id").alias("first"), F.max("doc_id").alias("last")]
 
-    def halves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, _, found in _anchored(batches):
-            yield pa.RecordBatch.from_arrays([_signed(found.half)], names=["half"])
-
-    counts = texts.mapInArrow(halves, "half long").groupBy("half").count()
-    repeated = read_bitmap(key_bitmap(counts.where("count > 1"), F.col("half")))
+    repeated = read_bitmap(key_bitmap(repeated_halves(texts), F.col("half")))
 
     def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, _, found in _anchored(batches):
             found = found.take(marked(repeated, found.half))
-            yield _named(part, found.row, half=found.half.view(np.int64), around=found.around.view(np.int64))
-
-    contexts = texts.mapInArrow(surroundings, "doc_id long, half long, around long").groupBy("half", "around")
-    contexts = contexts.agg(*owners).checkpoint()
-    shared = contexts.where("first < last").select(F.col("around").alias("name"), "first")
-    ends = contexts.groupBy("half").agg(
-        F.min("around").alias("least"), F.max("around").alias("most"), F.min("first").alias("first"), F.max("last").alias("last")
-    )
-    mixed = read_bitmap(key_bitmap(ends.where("least < most and first < last"), F.col("half")))
+            yield _named(part, found.row, name=found.around.view(np.int64))
+
+    contexts = texts.mapInArrow(surroundings, "doc_id long, name long").groupBy("name").agg(*owners).checkpoint()
     # Equal surroundings need no second look: only their first document's passages are named one by one.
-    lookups = read_bitmap(key_bitmap(contexts, F.col("around").bitwiseXOR(F.col("first"))))
+    lookups = read_bitmap(key_bitmap(contexts, F.col("name").bitwiseXOR(F.col("first"))))
 
     def unsettled(part: pa.RecordBatch, found: Anchors) -> tuple[Anchors, np.ndarray]:
-        found = found.take(marked(repeated, found.half) & marked(mixed, found.half))
+        found = found.take(marked(repeated, found.half))
         ids = part.column("doc_id").to_numpy().view(np.uint64)[found.row]
         return found.take(marked(lookups, found.around ^ ids)).sides()
 
@@ -171,7 +203,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
             yield _named(part, row, name=names.view(np.int64))
 
     single = texts.mapInArrow(passages, "doc_id long, name long").groupBy("name").agg(*owners)
-    shared = shared.union(single.where("first < last").select("name", "first")).checkpoint()
+    shared = contexts.union(single).where("first < last").select("name", "first").checkpoint()
     known = read_bitmap(key_bitmap(shared, F.col("name")))
 
     def spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -181,17 +213,17 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
             length = np.append(whole.high - whole.low + LENGTH, np.full(len(start), LENGTH))
             start, row, names = np.append(whole.low, start), np.append(whole.row, row), np.append(whole.around, names)
             at = marked(known, names)
-            place = (start - bounds[row])[at].astype(np.int32)
-            yield _named(part, row[at], name=names[at].view(np.int64), start=place, length=length[at].astype(np.int32))
+            place = (start - bounds[row])[at]
+            yield _named(part, row[at], name=names[at].view(np.int64), span=place << 32 | length[at])
 
-    found = texts.mapInArrow(spans, "doc_id long, name long, start int, length int")
-    return found.join(shared, "name").where("doc_id > first").select("doc_id", "start", "length")
+    found = texts.mapInArrow(spans, "doc_id long, name long, span long")
+    return found.join(shared, "name").where("doc_id > first").select("doc_id", "span")
 
 
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     """Per document: ``doc_id``, the bytes ``kept`` and how many were removed in how many runs."""
     spans = repeated_spans(docs).groupBy(F.col("doc_id").alias("_id"))
-    spans = spans.agg(F.collect_list(F.struct("start", "length")).alias("spans"))
+    spans = spans.agg(F.collect_list("span").alias("spans"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
@@ -200,8 +232,9 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
                 data = np.frombuffer((text.as_py() or "").encode(), np.uint8)
                 gone = np.zeros(len(data), bool)
                 if spans.is_valid:
-                    start, length = (x.to_numpy() for x in spans.values.flatten())
-                    gone = covered(start, start + length, len(data))
+                    packed = spans.values.to_numpy()
+                    start = packed >> 32
+                    gone = covered(start, start + (packed & 0xFFFFFFFF), len(data))
                 kept.append(data[~gone].tobytes())
                 removed.append(int(gone.sum()))
                 runs.append(int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum()))
