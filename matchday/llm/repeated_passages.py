@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchday.llm.text_arrays import SpanHasher, covered, mix, slices, utf8
-from matchday.llm.thinning import key_bitmap, marked, read_bitmap
+from matchday.llm.thinning import freed_shuffles, key_bitmap, marked, read_bitmap
 from matchday.sources.storage import shared_dir
 
 LENGTH = 50
@@ -169,16 +169,18 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
     owners = [F.min("doc_id").alias("first"), F.max("doc_id").alias("last")]
 
-    repeated = read_bitmap(key_bitmap(repeated_halves(texts), F.col("half")))
+    with freed_shuffles(docs.sparkSession):
+        repeated = read_bitmap(key_bitmap(repeated_halves(texts), F.col("half")))
 
     def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, _, found in _anchored(batches):
             found = found.take(marked(repeated, found.half))
             yield _named(part, found.row, name=found.around.view(np.int64))
 
-    contexts = texts.mapInArrow(surroundings, "doc_id long, name long").groupBy("name").agg(*owners).checkpoint()
-    # Equal surroundings need no second look: only their first document's passages are named one by one.
-    lookups = read_bitmap(key_bitmap(contexts, F.col("name").bitwiseXOR(F.col("first"))))
+    with freed_shuffles(docs.sparkSession):
+        contexts = texts.mapInArrow(surroundings, "doc_id long, name long").groupBy("name").agg(*owners).checkpoint()
+        # Equal surroundings need no second look: only their first document's passages are named one by one.
+        lookups = read_bitmap(key_bitmap(contexts, F.col("name").bitwiseXOR(F.col("first"))))
 
     def unsettled(part: pa.RecordBatch, found: Anchors) -> tuple[Anchors, np.ndarray]:
         found = found.take(marked(repeated, found.half))
@@ -190,8 +192,9 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
             found, names = unsettled(part, found)
             yield _named(part, found.row, name=names.view(np.int64))
 
-    longer = texts.mapInArrow(sides, "doc_id long, name long").groupBy("name").agg(*owners)
-    longer = read_bitmap(key_bitmap(longer.where("first < last"), F.col("name")))
+    with freed_shuffles(docs.sparkSession):
+        longer = texts.mapInArrow(sides, "doc_id long, name long").groupBy("name").agg(*owners)
+        longer = read_bitmap(key_bitmap(longer.where("first < last"), F.col("name")))
 
     def singles(part: pa.RecordBatch, found: Anchors) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         found, names = unsettled(part, found)
@@ -202,9 +205,10 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
             _, row, names = singles(part, found)
             yield _named(part, row, name=names.view(np.int64))
 
-    single = texts.mapInArrow(passages, "doc_id long, name long").groupBy("name").agg(*owners)
-    shared = contexts.union(single).where("first < last").select("name", "first").checkpoint()
-    known = read_bitmap(key_bitmap(shared, F.col("name")))
+    with freed_shuffles(docs.sparkSession):
+        single = texts.mapInArrow(passages, "doc_id long, name long").groupBy("name").agg(*owners)
+        shared = contexts.union(single).where("first < last").select("name", "first").checkpoint()
+        known = read_bitmap(key_bitmap(shared, F.col("name")))
 
     def spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, bounds, found in _anchored(batches):

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # The bitmap has this many bits (8 MB), whatever the number of keys.
 BITS = 1 << 26
 BITS_A_ROW = 32768
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def key_bitmap(keys: DataFrame, spot: Column) -> DataFrame:
@@ -18,18 +23,32 @@ def key_bitmap(keys: DataFrame, spot: Column) -> DataFrame:
     return blocks.agg(F.bitmap_construct_agg(F.pmod("_spot", F.lit(BITS_A_ROW))).alias("_bits"))
 
 
-def read_bitmap(bitmap: DataFrame) -> np.ndarray:
-    """The whole bitmap on the driver, for use inside tasks with ``marked``."""
+@contextmanager
+def freed_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Steps that are planned and run inside free their shuffle files as they end.
+
+    Only for steps whose results are checkpointed or collected, as nothing can be read again.
+    """
+    before = spark.conf.get(FREE_SHUFFLES, None)
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(FREE_SHUFFLES) if before is None else spark.conf.set(FREE_SHUFFLES, before)
+
+
+def read_bitmap(bitmap: DataFrame) -> Broadcast[np.ndarray]:
+    """The whole bitmap, sent once to every executor, for use inside tasks with ``marked``."""
     out = np.zeros((BITS // BITS_A_ROW, BITS_A_ROW // 8), np.uint8)
-    for row in bitmap.toLocalIterator():
+    for row in bitmap.collect():
         out[row["_block"]] = np.frombuffer(row["_bits"], np.uint8)
-    return out.reshape(-1)
+    return bitmap.sparkSession.sparkContext.broadcast(out.reshape(-1))
 
 
-def marked(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+def marked(bitmap: Broadcast[np.ndarray], hashes: np.ndarray) -> np.ndarray:
     """Which 64-bit hashes may be among the bitmap's keys."""
     spot = hashes & np.uint64(BITS - 1)
-    return (bitmap[spot >> np.uint64(3)] >> (spot & np.uint64(7)).astype(np.uint8)) & 1 == 1
+    return (bitmap.value[spot >> np.uint64(3)] >> (spot & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
 
 def possible_members(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
