@@ -226,8 +226,10 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
 
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     """Per document: ``doc_id``, the bytes ``kept`` and how many were removed in how many runs."""
-    spans = repeated_spans(docs).groupBy(F.col("doc_id").alias("_id"))
-    spans = spans.agg(F.collect_list("span").alias("spans"))
+    found = repeated_spans(docs)
+    with freed_shuffles(docs.sparkSession):
+        # Written out before the texts are shuffled, so that both never take disk together.
+        spans = found.groupBy(F.col("doc_id").alias("_id")).agg(F.collect_list("span").alias("spans")).checkpoint()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
