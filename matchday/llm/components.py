@@ -15,10 +15,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     logarithmically many rounds.  Each round is checkpointed and survives lost executors.
     """
     shared_dir(links.sparkSession)
-    edges = links.select("a", "b").union(links.select("b", "a")).distinct().checkpoint()
-    labels = edges.groupBy(F.col("a").alias("node")).agg(F.least(F.col("node"), F.min("b")).alias("component"))
+    ends = [F.struct(F.col(x).alias("a"), F.col(y).alias("b")) for x, y in ("ab", "ba")]
+    edges = links.select(F.inline(F.array(*ends))).checkpoint()
+    labels = edges.groupBy(F.col("a").alias("node")).agg(F.least(F.col("node"), F.min("b")).alias("component")).checkpoint()
     while True:
-        labels = labels.checkpoint()
         near = (
             edges.join(labels, edges.b == labels.node)
             .groupBy(F.col("a").alias("node"))

@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchday.llm.components import connected_components
@@ -29,7 +29,7 @@ from matchday.llm.count_tree import CountTree, count_vectors, pairs_may_link, re
 from matchday.llm.shingles import shingle_sets
 from matchday.llm.text_arrays import slices
 from matchday.llm.thinning import possible_members
-from matchday.sources.storage import shared_dir
+from matchday.sources.storage import shared_dir, write_once
 
 # At most this many shingles count as frequent, whatever the size of the corpus.
 FREQUENT = 1 << 16
@@ -110,6 +110,24 @@ def bounded_pairs(pairs: DataFrame, points: DataFrame, percent: int) -> DataFram
     return pairs.join(a, "a").join(b, "b").mapInArrow(fitting, "a long, b long")
 
 
+def centre_pairs(placed: DataFrame, order: Column) -> DataFrame:
+    """Each set with the set that comes first by ``order`` in a node, unless one component holds both."""
+    centre = F.min_by(F.struct("id", "component"), order).over(Window.partitionBy("node"))
+    apart = placed.withColumn("centre", centre).where("component <> centre.component")
+    return apart.select(F.least("id", "centre.id").alias("a"), F.greatest("id", "centre.id").alias("b")).distinct()
+
+
+def nearest_centres(links: DataFrame) -> DataFrame:
+    """``node, component``: the linked set that comes first by hash, which may be the node itself.
+
+    One step settles almost all copies of a text, as they share a centre; what it leaves apart is
+    only compared once more.
+    """
+    ends = [F.struct(F.col(x).alias("node"), F.col(y).alias("other")) for x in "ab" for y in "ab"]
+    near = links.select(F.inline(F.array(*ends)))
+    return near.groupBy("node").agg(F.min_by("other", F.xxhash64("other")).alias("component"))
+
+
 def tree_pairs(members: DataFrame, percent: int) -> DataFrame:
     """Pairs of different components that share a node and may be similar enough.
 
@@ -163,6 +181,7 @@ def similar_pairs(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -
             linked = 100 * shared >= percent * (a.sizes + b.sizes - shared)
             yield part.select(["a", "b"]).filter(pa.array(linked))
 
+    pairs = pairs.checkpoint()
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
     texts = possible_members(docs.select(F.col("doc_id").cast("long"), "text"), ids, "doc_id")
     a = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("a_text"))
@@ -177,7 +196,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     ``percent`` / 100 or more; a component's id is the smallest ``doc_id`` in it.
     """
     shared_dir(docs.sparkSession)
-    described = describe_sets(docs, words, percent, frequent_shingles(docs, words)).checkpoint()
+    described = write_once(describe_sets(docs, words, percent, frequent_shingles(docs, words)), "shingle-sets")
     equal = ["n_shingles", "print1", "print2"]
     firsts = described.where("n_shingles > 0").groupBy(*equal).agg(
         F.min_by(F.struct("doc_id", "counts", "nodes"), "doc_id").alias("first")
@@ -195,22 +214,18 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     points = described.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("size"), "counts")
     points = points.join(members.select("id").distinct(), "id", "left_semi").checkpoint()
 
-    links = None
-    placed = members.withColumn("component", F.col("id"))
     # First one set is the centre of all nodes it is in; then each node has a centre of its own.
-    for order in (F.xxhash64("id"), F.xxhash64("id", "node")):
-        centre = F.min_by(F.struct("id", "component"), order).over(node)
-        pairs = (
-            placed.withColumn("centre", centre)
-            .where("component <> centre.component")
-            .select(F.least("id", "centre.id").alias("a"), F.greatest("id", "centre.id").alias("b"))
-            .distinct()
-        )
-        links, placed = _join_links(links, bounded_pairs(pairs, points, percent), docs, members, words, percent)
+    pairs = centre_pairs(members.withColumn("component", F.col("id")), F.xxhash64("id"))
+    links = similar_pairs(bounded_pairs(pairs, points, percent), docs, words, percent).checkpoint()
+    pairs = centre_pairs(_placed(members, nearest_centres(links)), F.xxhash64("id", "node"))
+    links = links.union(similar_pairs(bounded_pairs(pairs, points, percent), docs, words, percent))
+    groups = connected_components(links)
+
+    placed = _placed(members, groups)
     split = placed.withColumn("mixed", F.min("component").over(node) < F.max("component").over(node)).where("mixed")
-    pairs = tree_pairs(split.join(points.drop("size"), "id"), percent)
-    links, _ = _join_links(links, pairs, docs, members, words, percent)
-    components = connected_components(links)
+    links = similar_pairs(tree_pairs(split.join(points.drop("size"), "id"), percent), docs, words, percent)
+    # A group's links to its smallest id stand for all links inside it.
+    components = connected_components(links.union(groups.where("node <> component")))
 
     reps = firsts.select(*equal, F.col("first.doc_id").alias("node")).join(components, "node", "left")
     reps = reps.select(*equal, F.coalesce("component", "node").alias("component_id"))
@@ -219,14 +234,10 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     )
 
 
-def _join_links(links, pairs, docs, members, words, percent):
-    """Add the real links among ``pairs``; return all links and the members' new components."""
-    pairs = pairs.checkpoint()
-    new = similar_pairs(pairs, docs, words, percent)
-    links = (new if links is None else links.union(new)).checkpoint()
-    components = connected_components(links).withColumnRenamed("node", "id")
-    placed = members.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    return links, placed
+def _placed(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """``members`` with the component of each set; a set without links is its own."""
+    groups = groups.withColumnRenamed("node", "id")
+    return members.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
