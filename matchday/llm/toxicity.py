@@ -25,6 +25,8 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchday.llm.shingles import shingle_sets
+from matchday.llm.text_arrays import mix, slices
 from matchday.llm.thinning import possible_members
 from matchday.sources.storage import shared_dir
 
@@ -35,6 +37,11 @@ SIGNIFICANT = 30.0
 PURE = 0.8
 BEGINNINGS = (5,)
 PREDICTED = 0.7
+# Near copies agree in all hashes of a band: of texts that share 95% of their shingles over 99% do so
+# in some band, of those that share half of them fewer than 1%.
+COPIED_WORDS = 5
+BAND_HASHES = 10
+BANDS = [f"band{i}" for i in range(6)]
 
 # Letters that a sign or digit may stand for.
 STANDS_FOR = {
@@ -182,22 +189,45 @@ def learn_weights(texts: DataFrame, counts: np.ndarray) -> tuple[float, dict[str
     return math.log(share / (1 - share)), {r.feature: r.weight for r in marks.select("feature", weight.alias("weight")).collect()}
 
 
+def sketches(texts: DataFrame) -> DataFrame:
+    """``doc_id, toxic, print`` and a hash per band, equal where all smallest shingle hashes of the band are."""
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seeds = np.random.default_rng(7).integers(1, 1 << 63, (len(BANDS), BAND_HASHES), dtype=np.uint64)
+        for part in slices(batches, "text"):
+            sets = shingle_sets(part.column("text"), COPIED_WORDS)
+            filled = np.flatnonzero(sets.sizes)
+            bands = np.zeros((len(BANDS), part.num_rows), np.uint64)
+            for band, factors in zip(bands, seeds, strict=True):
+                for factor in factors if len(filled) else ():
+                    least = np.minimum.reduceat(sets.values * (factor | np.uint64(1)), sets.first[filled])
+                    band[filled] = mix(band[filled] + least)
+            columns = [part.column(c) for c in ("doc_id", "toxic", "print")] + [pa.array(b.view(np.int64)) for b in bands]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "toxic", "print", *BANDS])
+
+    kinds = ", ".join(f"{c} {texts.schema[c].dataType.simpleString()}" for c in ("doc_id", "toxic", "print"))
+    rows = texts.select("doc_id", "toxic", "print", "text")
+    return rows.mapInArrow(sketch, f"{kinds}, {', '.join(f'{b} long' for b in BANDS)}")
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -> DataFrame:
     """Texts and labels of about ``fit_rows`` labelled documents at most, chosen by hash.
 
-    Near copies would make chance words look like marks, so one text stands for all that share
-    their word of smallest hash, under either of two hashes.
+    Near copies would make chance words look like marks, so of those with one label a single text
+    stays: the one with the smallest id.  Every other text is kept.
     """
     labels = labels.where("toxic is not null and doc_id is not null").select("doc_id", "toxic")
     share = min(1.0, fit_rows / max(1, labels.count()))
     chosen = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20))
     texts = possible_members(docs.select("doc_id", "text"), chosen, "doc_id").join(chosen, "doc_id")
-    words = F.split(F.coalesce("text", F.lit("")), r"\s+")
-    least = [F.array_min(F.transform(words, lambda w, i=i: F.xxhash64(w, F.lit(i)))).alias(f"least{i}") for i in range(2)]
-    texts = texts.select("text", "toxic", *least)
-    for each in ("least0", "least1"):
-        texts = texts.dropDuplicates([each, "toxic"])
-    return texts.select("text", "toxic")
+    texts = texts.withColumn("print", F.xxhash64(F.coalesce("text", F.lit(""))))
+    # Only ids and hashes are compared; the texts follow once it is known which stay.
+    kept = sketches(texts)
+    for band in BANDS:
+        row = F.min(F.struct("doc_id", "print", *BANDS)).alias("row")
+        kept = kept.groupBy(F.col(band).alias("_band"), "toxic").agg(row).select("toxic", "row.*")
+    kept = kept.select("doc_id", "print", "toxic")
+    return texts.join(kept, ["doc_id", "print", "toxic"], "left_semi").dropDuplicates(["print", "toxic"]).select("text", "toxic")
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:

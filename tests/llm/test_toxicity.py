@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from matchday.llm.toxicity import Vocabulary, score_toxicity, trigram_counts
+from matchday.llm.toxicity import Vocabulary, labelled_sample, score_toxicity, trigram_counts
 
 PLAIN = "the weather over the quiet harbour was mild and people walked along the stone pier to watch boats return".split()
 INSULTS = ["worthless", "stupid", "loser"]
@@ -46,3 +46,14 @@ def test_held_out_documents_are_told_apart(spark, documents, rows):
     assert [got[k] for k in (9000, 9001, 9002, 9003, 9004)] == [0, 0, 1, 1, 0]
     assert {r.score for r in score_toxicity(docs, labels.limit(0)).collect()} == {0.0}
     assert score_toxicity(docs.limit(0), labels).count() == 0
+
+
+def test_only_near_copies_leave_the_sample(spark, documents, rows):
+    long = [f"word{i}" for i in range(300)]
+    copies = [(1000 + i, " ".join([*long[: 40 * i], "changed", *long[40 * i :]])) for i in range(6)]
+    odd = [(2000, rows[0][1]), (2001, None), (2002, ""), (2003, rows[1][1])]
+    labels = [(r[0], r[2]) for r in rows] + [(i, 1) for i, _ in copies] + [(2000, 1), (2001, 0), (2002, 0), (2003, 1)]
+    docs = documents(*[r[:2] for r in rows], *copies, *odd, copies[0])
+    kept = labelled_sample(docs, spark.createDataFrame(labels, "doc_id long, toxic int")).collect()
+    want = [(r[1], r[2]) for r in rows] + [(copies[0][1], 1), ("", 0), (rows[1][1], 1)]
+    assert sorted((r.text or "", r.toxic) for r in kept) == sorted(want)
