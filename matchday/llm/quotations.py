@@ -2,8 +2,13 @@
 
 Quoted lines begin with one ``>`` for each level.  Neighbouring lines of one level form a
 passage.  Its normalised text is hashed and looked up among the passages that authors wrote
-themselves; the latest earlier one is its origin.  A message answers the origin of what it
-quotes at the first level, and the answers form one conversation for each opening message.
+themselves; the latest earlier one is its origin.  A message answers the earlier message that
+wrote most of what it quotes at the first level, where rare passages weigh more, and the answers
+form one conversation for each opening message.
+
+The messages weighed are the latest that wrote a quoted passage, two neighbouring ones, or all of
+them in order.  So a greeting that many write does not draw an answer away from its conversation,
+and no answer is compared with everyone who wrote the same greeting.
 
 Lookups run over time slices of each passage and conversations are followed by doubling steps,
 so neither a much quoted passage nor a long conversation has to fit into one task.
@@ -19,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchday.operators.ordering import chunked_running_max
-from matchday.sources.storage import shared_dir
+from matchday.sources.storage import shared_dir, write_once
 
 QUOTE = r"^(?:[ \t]*>)+"
 INTRODUCTION = r"^\s*On .{1,200} wrote:\s*$"
@@ -33,7 +38,7 @@ def own_text(body: Column) -> Column:
 
 
 def passages(messages: DataFrame) -> DataFrame:
-    """``message_id, sent_at, level, passage``: runs of lines at one quote level, as hashes of their words."""
+    """``message_id, sent_at, run, level, passage``: runs of lines at one quote level, as hashes of their words."""
     rows = messages.select("message_id", "sent_at", F.posexplode(F.split("body", "\r?\n")).alias("line", "text"))
     rows = rows.where(~F.col("text").rlike(INTRODUCTION)).select(
         "message_id", "sent_at", "line",
@@ -49,25 +54,83 @@ def passages(messages: DataFrame) -> DataFrame:
         runs.where("text <> ''")
         .groupBy("message_id", "sent_at", "run", "level")
         .agg(F.xxhash64(joined).alias("passage"))
-        .drop("run")
     )
 
 
+def latest_writers(said: DataFrame) -> DataFrame:
+    """``message_id, sent_at, passage, source`` for each quoted passage, twice if its message wrote it too.
+
+    ``said`` has ``message_id``, ``sent_at`` and the passages ``own`` and ``quoted``.  The source is
+    the latest other message (``sent_at, message_id``) that wrote the passage no later, or null.
+    """
+    # A quote looks back from the end of its instant.  If its message writes the passage too, it also
+    # looks back from just before that, as its own copy would hide all earlier ones.
+    before, writes, after = 0, 1, 2
+
+    def placed(passages: Column, place: int) -> Column:
+        return F.transform(passages, lambda p: F.struct(p.alias("passage"), F.lit(place).alias("place")))
+
+    hidden = F.array_intersect("own", "quoted")
+    looks = F.concat(placed(hidden, before), placed(F.col("own"), writes), placed(F.col("quoted"), after))
+    rows = said.select("message_id", "sent_at", F.inline(looks)).withColumns({
+        "written": F.when(F.col("place") == writes, F.struct("sent_at", "message_id")),
+        "step": F.unix_micros("sent_at") * 2 + (F.col("place") == after).cast("int"),
+    })
+    found = chunked_running_max(rows, ["passage"], "step", "written", "source", chunk=DAY, ties=("message_id", "place"))
+    other = F.when(F.col("source.message_id") != F.col("message_id"), F.col("source"))
+    return found.where(F.col("place") != writes).withColumn("source", other).drop("place", "written", "step")
+
+
 def link_quotations(messages: DataFrame) -> DataFrame:
     """``message_id, level, passage, origin, origin_sent_at`` for each quoted passage; no origin is null."""
     found = passages(messages.where("message_id is not null and sent_at is not null"))
-    quoted = F.col("level") > 0
-    written = F.when(~quoted, F.struct("sent_at", "message_id"))
-    # A quote looks back at passages of the same instant too, but never at its own message.
-    step = F.unix_micros("sent_at") * 2 + quoted.cast("int")
-    rows = found.withColumns({"written": written, "step": step})
-    linked = chunked_running_max(rows, ["passage"], "step", "written", "source", chunk=DAY).where(quoted)
-    other = F.when(F.col("source.message_id") != F.col("message_id"), F.col("source"))
-    return linked.select(
-        "message_id", "level", "passage", other.message_id.alias("origin"), other.sent_at.alias("origin_sent_at")
+    quoted = F.when(F.col("level") > 0, F.col("passage"))
+    said = found.groupBy("message_id", "sent_at").agg(
+        F.collect_set(F.when(F.col("level") == 0, F.col("passage"))).alias("own"), F.collect_set(quoted).alias("quoted")
+    )
+    keys = ["message_id", "sent_at", "passage"]
+    sources = latest_writers(said).groupBy(*keys).agg(F.max("source").alias("source"))
+    return found.where("level > 0").join(sources, keys).select(
+        "message_id", "level", "passage", F.col("source.message_id").alias("origin"), F.col("source.sent_at").alias("origin_sent_at")
     )
 
 
+def _with_sequences(passages: Column) -> Column:
+    """The passages, each two neighbours as one, and all together as one."""
+    n = F.size(passages)
+    pairs = F.zip_with(passages, F.slice(passages, 2, F.greatest(n, F.lit(1))), lambda a, b: F.xxhash64(a, b))
+    pairs = F.slice(pairs, 1, F.greatest(n - 1, F.lit(0)))
+    return F.array_distinct(F.concat(passages, pairs, F.filter(F.array(F.xxhash64(passages)), lambda _: n > 2)))
+
+
+def find_parents(messages: DataFrame) -> DataFrame:
+    """``message_id, parent_id`` for each message that quotes an earlier one at the first level."""
+
+    def in_order(level: int) -> Column:
+        at_level = F.when(F.col("level") == level, F.struct("run", "passage"))
+        return F.transform(F.sort_array(F.collect_list(at_level)), lambda x: x.passage)
+
+    found = passages(messages.where("message_id is not null and sent_at is not null")).where("level <= 1")
+    said = write_once(found.groupBy("message_id", "sent_at").agg(in_order(0).alias("own"), in_order(1).alias("quoted")), "quotes")
+    keys = said.select("message_id", "sent_at", _with_sequences(F.col("own")).alias("own"), _with_sequences(F.col("quoted")).alias("quoted"))
+    sources = latest_writers(keys).where("source is not null").groupBy("message_id").agg(F.collect_set("source").alias("sources"))
+    sources = sources.checkpoint()
+    settled = sources.where(F.size("sources") == 1).select("message_id", F.col("sources")[0].message_id.alias("parent_id"))
+
+    open_ = sources.where(F.size("sources") > 1)
+    quoted = said.join(open_, "message_id").select("message_id", "sources", F.explode(F.array_distinct("quoted")).alias("passage"))
+    own = said.select(F.col("message_id").alias("writer"), F.explode(F.array_distinct("own")).alias("passage")).distinct()
+    writers = own.join(quoted.select("passage").distinct(), "passage", "left_semi").groupBy("passage").agg(F.count(F.lit(1)).alias("n"))
+    # Whole numbers, so that equal sums are equal in any order.
+    weight = F.round(1_000_000 / F.log2(F.col("n") + 1)).cast("long")
+    weighed = quoted.join(writers.select("passage", weight.alias("weight")), "passage")
+    weighed = weighed.select("message_id", "passage", "weight", F.explode("sources").alias("source"))
+    weighed = weighed.withColumn("writer", F.col("source.message_id")).join(own, ["writer", "passage"])
+    held = weighed.groupBy("message_id", "source").agg(F.sum("weight").alias("weight"))
+    best = held.groupBy("message_id").agg(F.max(F.struct("weight", "source")).source.message_id.alias("parent_id"))
+    return settled.union(best)
+
+
 def build_conversations(messages: DataFrame) -> DataFrame:
     """Each message without its quotes, in reply order within its conversation.
 
@@ -76,9 +139,7 @@ def build_conversations(messages: DataFrame) -> DataFrame:
     ``text``.  Rows are sorted so that each conversation's answers follow what they answer.
     """
     shared_dir(messages.sparkSession)
-    answered = link_quotations(messages).where("level = 1 and origin is not null and origin <> message_id")
-    parents = answered.groupBy("message_id").agg(F.max(F.struct("origin_sent_at", "origin")).origin.alias("parent_id"))
-    parents = parents.checkpoint()
+    parents = find_parents(messages).checkpoint()
     # ``top`` is the farthest ancestor found so far; each step doubles the distance.
     steps = parents.select("message_id", F.col("parent_id").alias("top"), F.lit(1).alias("depth"))
     while True:

@@ -97,10 +97,13 @@ def chunked_previous(df: DataFrame, key: str, order: list[str], values: list[str
 
 
 def chunked_running_max(df: DataFrame, keys: list[str], offset: str, value: str, out: str,
-                        chunk: int = DEFAULT_OFFSET_CHUNK) -> DataFrame:
-    """Add ``out`` = max of ``value`` over rows of the same ``keys`` with a smaller ``offset``."""
+                        chunk: int = DEFAULT_OFFSET_CHUNK, ties: tuple[str, ...] = ()) -> DataFrame:
+    """Add ``out`` = max of ``value`` over rows of the same ``keys`` with a smaller ``offset``.
+
+    Rows of one offset follow each other by ``ties``.
+    """
     c = df.withColumn("_chunk", F.floor(F.col(offset) / F.lit(chunk)))
-    inside = Window.partitionBy(*keys, "_chunk").orderBy(offset).rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy(*keys, "_chunk").orderBy(offset, *ties).rowsBetween(Window.unboundedPreceding, -1)
     c = c.withColumn("_in_max", F.max(value).over(inside))
     chunk_max = c.groupBy(*keys, "_chunk").agg(F.max(value).alias("_chunk_max"))
     earlier = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)

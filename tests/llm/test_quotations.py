@@ -48,3 +48,22 @@ def test_long_conversations_and_empty_tables(spark):
     rows = build_conversations(table(spark, chain)).collect()
     assert [(r.message_id, r.depth, r.conversation_id) for r in rows] == [(i, i - 1, 1) for i in range(1, 50)]
     assert build_conversations(table(spark).limit(0)).count() == 0
+
+
+def test_answers_stay_with_the_message_that_wrote_most_of_the_quote(spark):
+    rows = [
+        (1, 1, "ann", "Can you send the plan?\n\nThanks,\n\nAnn"),
+        (2, 2, "bob", "Where is the key?\n\nThanks,"),
+        (3, 3, "cat", "> Can you send the plan?\n>\n> Thanks,\nHere it is."),
+        (4, 4, "dan", "Can you send the plan?\n\nDan"),
+        (5, 5, "ann", "Other news\n\nThanks,\n\nAnn"),
+        (6, 6, "eve", "> Can you send the plan?\n>\n> Thanks,\n>\n> Ann\nI have none."),
+    ]
+    got = {r.message_id: r.parent_id for r in build_conversations(table(spark, rows)).collect()}
+    assert got == {1: None, 2: None, 3: 1, 4: None, 5: None, 6: 1}
+
+
+def test_repeating_a_quote_does_not_hide_its_origin(spark):
+    rows = [(1, 1, "ann", "Same words"), (2, 1, "bob", "Same words\n> Same words"), (3, 2, "cat", "> Same words\nSame words")]
+    assert {r.message_id: r.parent_id for r in build_conversations(table(spark, rows)).collect()} == {1: None, 2: 1, 3: 2}
+    assert {(r.message_id, r.origin) for r in link_quotations(table(spark, rows)).collect()} == {(2, 1), (3, 2)}
