@@ -20,6 +20,7 @@ from matchday.schemas import ddl
 
 CORRUPT_FIELD = "_corrupt_record"
 OBJECT_START = r"^\s*\{"
+LONGEST_STRING = 20_000_000
 
 # Variant type names of JSON integers (parse_json picks the narrowest).
 _VARIANT_INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
@@ -36,6 +37,14 @@ def is_json_object_text(text: Column) -> Column:
     return F.coalesce(text.rlike(OBJECT_START) & is_one_json_value(text) & (followed.getField("e") == 1), F.lit(False))
 
 
+def json_variant(text: Column) -> Column:
+    """One JSON object's text as a ``VARIANT``; null if it is broken, an error if it is too large for one."""
+    # ``try_parse_json`` gives null for strings beyond this length, ``from_json`` can be told to read them.
+    options = {"maxStringLen": str(2**31 - 1), "allowSingleQuotes": "false"}
+    whole = F.coalesce(F.from_json(text, "variant", options), F.raise_error(F.lit("a long JSON object cannot be read as a variant")))
+    return F.coalesce(F.try_parse_json(text), F.when(F.length(text) > LONGEST_STRING, whole))
+
+
 def _followed(text: Column) -> Column:
     # The field after the text is only reached if the text ends where its first value does.
     return F.concat(F.lit('{"r":'), text, F.lit(',"e":1}'))

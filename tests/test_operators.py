@@ -230,3 +230,16 @@ def test_global_position_is_a_total_order(spark):
     expected = sorted(((r.x, r.id) for r in ranked), key=lambda t: (-t[0], t[1]))
     by_pos = [(r.x, r.id) for r in sorted(ranked, key=lambda r: r.position)]
     assert by_pos == expected and sorted(r.position for r in ranked) == list(range(1, 501))
+
+
+def test_responses_with_a_very_long_string_keep_their_fixtures(spark):
+    # The bodies are made up; the second one breaks off.
+    rows = [(1, '"}], "errors": []}'), (2, '"}]')]
+    made = spark.createDataFrame(rows, "response_id long, tail string").selectExpr(
+        "response_id", "'fixtures' AS endpoint", "39 AS league_id", "2024 AS season", "200 AS http_status",
+        "timestamp'2024-01-01' AS fetched_at",
+        """concat('{"response": [{"fixture": {"id": 7}, "note": "', repeat('x', 21000000 + int(response_id)), tail) AS body""",
+    )
+    assert {tuple(r) for r in responses.triage_responses(made).collect()} == {(1, "ok", True), (2, "retryable", False)}
+    records = responses.flatten_fixture_records(responses.kept_responses(made))
+    assert [tuple(r) for r in records.select("response_id", "match_id").collect()] == [(1, 7)]
