@@ -61,11 +61,16 @@ def may_link(a_size, b_size, a_counts, b_counts, percent: int) -> np.ndarray:
 
 
 class CountTree:
-    """Trees over points sorted by (key, size), one root for each key."""
+    """Trees over points sorted by key, one root for each key.
 
-    def __init__(self, key: np.ndarray, size: np.ndarray, counts: np.ndarray):
+    Pairs of points, or of whole subtrees, that lie in one ``component`` are left out.
+    """
+
+    def __init__(self, key: np.ndarray, size: np.ndarray, counts: np.ndarray, component: np.ndarray | None = None):
+        component = np.arange(len(key)) if component is None else component
         # Per level: smallest and largest size, largest counts, first child of each node.
         self.levels = [(size, size, counts, None)]
+        self.components = [(component, component)]  # smallest and largest below each node
         while True:
             n = len(key)
             heads = np.ones(n, bool)
@@ -77,18 +82,25 @@ class CountTree:
                 np.minimum.reduceat(low, first), np.maximum.reduceat(high, first),
                 np.maximum.reduceat(top, first, axis=0), np.append(first, n),
             ))
+            least, most = self.components[-1]
+            self.components.append((np.minimum.reduceat(least, first), np.maximum.reduceat(most, first)))
             key = key[first]
             if len(np.unique(key)) == len(key):
                 return
 
-    def pairs(self, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Blocks of point pairs with one key whose sets may be similar enough."""
+    def pairs(self, percent: int, a: np.ndarray | None = None, b: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Blocks of point pairs whose sets may be similar enough.
+
+        The points of a pair have one key, or lie below the roots ``a[i] <= b[i]``.
+        """
         roots = np.arange(len(self.levels[-1][0]))
-        yield from self._below(len(self.levels) - 1, roots, roots, percent)
+        yield from self._below(len(self.levels) - 1, roots if a is None else a, roots if b is None else b, percent)
 
     def _below(self, level: int, a: np.ndarray, b: np.ndarray, percent: int):
         low, high, top, first = self.levels[level]
-        near = low[b] * percent <= high[a] * 100  # points ascend by size, so b holds the larger sets
+        near = (low[b] * percent <= high[a] * 100) & (low[a] * percent <= high[b] * 100)
+        least, most = self.components[level]
+        near &= np.minimum(least[a], least[b]) < np.maximum(most[a], most[b])
         a, b = a[near], b[near]
         for at in range(0, len(a), PAIRS_AT_ONCE // FANOUT):
             x, y = a[at : at + PAIRS_AT_ONCE // FANOUT], b[at : at + PAIRS_AT_ONCE // FANOUT]

@@ -17,6 +17,7 @@ component of its equals, else null; an empty table gives an empty result.
 from __future__ import annotations
 
 import itertools
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,6 +35,8 @@ from matchday.sources.storage import shared_dir, write_once
 # At most this many shingles count as frequent, whatever the size of the corpus.
 FREQUENT = 1 << 16
 COUNTED_AT_ONCE = 1 << 20
+# Nodes with more sets than this are searched in parts of about as many.
+PART_ROWS = 1 << 12
 
 
 def frequent_shingles(docs: DataFrame, words: int) -> np.ndarray:
@@ -128,23 +131,59 @@ def nearest_centres(links: DataFrame) -> DataFrame:
     return near.groupBy("node").agg(F.min_by("other", F.xxhash64("other")).alias("component"))
 
 
+def search_groups(members: DataFrame, percent: int, part_rows: int = PART_ROWS) -> DataFrame:
+    """``members`` with ``group`` and ``side``: what one tree search has to hold.
+
+    A node of up to ``part_rows`` sets is one group.  A larger one is cut into parts of similar
+    sizes, where a large component has parts of its own.  Each two parts that can hold a pair of
+    different components form a group with two sides; a part with several components also is one.
+    """
+    columns = ["id", "size", "component"]
+    usual = members.where(F.col("n") <= part_rows).select(F.col("node").alias("group"), F.lit(0).alias("side"), *columns)
+    # Similar sets lie in one band of sizes or in neighbouring ones; the margin covers rounding.
+    width = math.log(100 / min(percent, 99) * 1.001)
+    crowded = members.where(F.col("n") > part_rows).withColumn("band", F.floor(F.log("size") / width)).checkpoint()
+    held = crowded.groupBy("node", "band", "component").agg(F.count(F.lit(1)).alias("rows"))
+    held = held.withColumn("alone", F.when(F.col("rows") > part_rows // 2, F.col("component")))
+    pools = held.groupBy("node", "band", "alone").agg(F.ceil(F.sum("rows") / part_rows).alias("parts"))
+    alone = held.where("alone is not null").select("node", "band", "component", "alone")
+    placed = crowded.join(alone, ["node", "band", "component"], "left").withColumn("pool", F.xxhash64("node", "band", "alone"))
+    pools = pools.withColumn("pool", F.xxhash64("node", "band", "alone"))
+    placed = placed.join(pools.select("pool", "parts"), "pool")
+    placed = placed.withColumn("part", F.xxhash64("pool", F.pmod(F.xxhash64("id"), "parts"))).select("part", *columns)
+
+    parts = pools.select("node", "band", "alone", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("i"), "pool")
+    parts = parts.select("node", "band", "alone", F.xxhash64("pool", "i").alias("part"))
+    a, b = parts.alias("a"), parts.alias("b")
+    meet = (F.col("a.node") == F.col("b.node")) & (F.col("a.part") <= F.col("b.part"))
+    meet &= (F.abs(F.col("a.band") - F.col("b.band")) <= 1) & ~F.coalesce(F.col("a.alone") == F.col("b.alone"), F.lit(False))
+    group = F.xxhash64("a.part", "b.part").alias("group")
+    sides = F.array_distinct(F.array(F.col("a.part"), F.col("b.part")))
+    pairs = a.join(b, meet).select(group, F.posexplode(sides).alias("side", "part"))
+    return usual.unionByName(placed.join(pairs, "part").select("group", "side", *columns))
+
+
 def tree_pairs(members: DataFrame, percent: int) -> DataFrame:
-    """Pairs of different components that share a node and may be similar enough.
+    """Pairs of different components that share a group and may be similar enough.
 
-    ``members`` has node, id, size, counts and component.  A task reads its nodes in order and
-    builds the trees of all complete nodes at hand together.
+    ``members`` has group, side, id, size, counts and component.  A task reads its groups in order
+    and builds the trees of all complete groups at hand together.
     """
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def found(table: pa.Table) -> Iterator[pa.RecordBatch]:
             table = table.combine_chunks()
-            node, size, ids, component = (table.column(c).to_numpy() for c in ("node", "size", "id", "component"))
+            group, side, size, ids, component = (table.column(c).to_numpy() for c in ("group", "side", "size", "id", "component"))
             vectors = table.column("counts").to_pylist()
-            for a, b in CountTree(node, size, read_vectors(vectors)).pairs(percent):
-                apart = component[a] != component[b]
-                a, b = a[apart], b[apart]
-                fits = pairs_may_link(size[a], size[b], [vectors[i] for i in a], [vectors[i] for i in b], percent)
-                x, y = ids[a[fits]], ids[b[fits]]
+            fresh = np.ones(len(group), bool)
+            fresh[1:] = (group[1:] != group[:-1]) | (side[1:] != side[:-1])
+            roots = group[fresh]
+            # The first side is searched against the second, or against itself if it is the only one.
+            a = np.flatnonzero(np.append(True, roots[1:] != roots[:-1]))
+            b = np.append(a[1:], len(roots)) - 1
+            for x, y in CountTree(np.cumsum(fresh), size, read_vectors(vectors), component).pairs(percent, a, b):
+                fits = pairs_may_link(size[x], size[y], [vectors[i] for i in x], [vectors[i] for i in y], percent)
+                x, y = ids[x[fits]], ids[y[fits]]
                 both = np.unique(np.stack([np.minimum(x, y), np.maximum(x, y)], axis=1), axis=0)
                 yield pa.RecordBatch.from_arrays([pa.array(both[:, 0]), pa.array(both[:, 1])], names=["a", "b"])
 
@@ -152,9 +191,9 @@ def tree_pairs(members: DataFrame, percent: int) -> DataFrame:
         for batch in batches:
             if not batch.num_rows:
                 continue
-            node = batch.column("node").to_numpy()
-            begins = int(np.searchsorted(node, node[-1]))
-            if held and (begins or held[-1].column("node")[-1].as_py() != node[0]):
+            group = batch.column("group").to_numpy()
+            begins = int(np.searchsorted(group, group[-1]))
+            if held and (begins or held[-1].column("group")[-1].as_py() != group[0]):
                 yield from found(pa.Table.from_batches([*held, batch.slice(0, begins)]))
                 held = []
             elif begins:
@@ -163,7 +202,7 @@ def tree_pairs(members: DataFrame, percent: int) -> DataFrame:
         if held:
             yield from found(pa.Table.from_batches(held))
 
-    ordered = members.repartition("node").sortWithinPartitions("node", "size")
+    ordered = members.repartition("group").sortWithinPartitions("group", "side", "size")
     return ordered.mapInArrow(search, "a long, b long").distinct()
 
 
@@ -208,7 +247,6 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
         .select("id", "size", F.explode("nodes").alias("node"))
         .withColumn("n", F.count(F.lit(1)).over(node))
         .where("n > 1")
-        .drop("n")
         .checkpoint()
     )
     points = described.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("size"), "counts")
@@ -223,7 +261,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
 
     placed = _placed(members, groups)
     split = placed.withColumn("mixed", F.min("component").over(node) < F.max("component").over(node)).where("mixed")
-    links = similar_pairs(tree_pairs(split.join(points.drop("size"), "id"), percent), docs, words, percent)
+    links = similar_pairs(tree_pairs(search_groups(split, percent).join(points.drop("size"), "id"), percent), docs, words, percent)
     # A group's links to its smallest id stand for all links inside it.
     components = connected_components(links.union(groups.where("node <> component")))
 

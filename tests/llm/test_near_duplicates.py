@@ -5,8 +5,8 @@ import random
 import numpy as np
 
 from matchday.llm.components import connected_components
-from matchday.llm.count_tree import GROUPS, CountTree
-from matchday.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from matchday.llm.count_tree import GROUPS, CountTree, count_vectors
+from matchday.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups, search_groups, tree_pairs
 
 
 def shingles(text):
@@ -75,3 +75,21 @@ def test_tree_finds_every_pair_within_bound():
 def test_long_chains_become_one_component(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 40)] + [(50, 60)], "a long, b long")
     assert {tuple(r) for r in connected_components(links).collect()} == {(i, 1) for i in range(1, 41)} | {(50, 50), (60, 50)}
+
+
+def test_crowded_nodes_are_searched_in_parts(spark):
+    rng = np.random.default_rng(3)
+    sizes = rng.integers(20, 60, 400)
+    tokens = [np.sort(np.arange(1, n + 1, dtype=np.uint64) << np.uint64(57)) for n in sizes]
+    vectors = count_vectors(np.concatenate(tokens), np.append(0, np.cumsum(sizes)))
+    # Most sets of the first node are settled copies in one component; the second node is small.
+    rows = [(5 if i < 380 else 6, i, int(n), 0 if i < 300 else i, 380 if i < 380 else 20) for i, n in enumerate(sizes)]
+    members = spark.createDataFrame(rows, "node long, id long, size long, component long, n long")
+    groups = search_groups(members, 80, part_rows=40)
+    assert max(r["count"] for r in groups.groupBy("group").count().collect()) < 160
+    counts = spark.createDataFrame([(i, bytearray(v)) for i, v in enumerate(vectors)], "id long, counts binary")
+    got = {tuple(r) for r in tree_pairs(groups.join(counts, "id"), 80).collect()}
+    assert got == {
+        (a[1], b[1]) for a in rows for b in rows
+        if a[1] < b[1] and a[0] == b[0] and a[3] != b[3] and 100 * min(a[2], b[2]) >= 80 * max(a[2], b[2])
+    }
