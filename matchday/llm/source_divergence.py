@@ -38,7 +38,7 @@ LETTERS = bytes(b if b >= 0x80 or 0x61 <= b <= 0x7A else 0x20 for b in LOWER)
 # Bytes of the prefixes of each level.
 LEVELS = [8 << level for level in range(24)]
 # Distinct terms that a task holds before it hands them on.
-HELD_TERMS = 400_000
+HELD_TERMS = 1_000_000
 
 
 def term_counts(docs: DataFrame) -> DataFrame:
@@ -94,20 +94,25 @@ def term_counts(docs: DataFrame) -> DataFrame:
 
 def refine_prefixes(counts: DataFrame, least_docs: int) -> DataFrame:
     """``counts`` without most terms that fewer than ``least_docs`` documents of their language hold."""
-    for level, size in enumerate(LEVELS):
-        prefix = F.xxhash64("lang", F.substring("term", 1, size))
-        holders = F.sum(F.when(F.col("shared") <= level, F.col("docs")))
-        rows = counts.withColumn("prefix", prefix)
-        begun = rows.groupBy("prefix").agg(holders.alias("holders")).where(F.col("holders") >= least_docs)
-        counts = write_once(possible_members(rows, begun, "prefix").drop("prefix"), "frequent-prefixes")
-        if counts.where(F.octet_length("term") >= size).isEmpty():
+    size = F.octet_length("term")
+    complete = 0
+    for level, end in enumerate(LEVELS):
+        counts = counts.withColumn("prefix", F.xxhash64("lang", F.substring("term", 1, end)))
+        holders = F.sum(F.when(F.col("shared") <= level, F.col("docs"))).alias("holders")
+        begun = counts.where(size > complete).groupBy("prefix").agg(holders, F.max(size).alias("longest"))
+        begun = write_once(begun.where(F.col("holders") >= least_docs).select("prefix", "longest"), "frequent-prefixes")
+        counts = possible_members(counts, begun, "prefix", always=size <= complete)
+        complete = end
+        if begun.where(F.col("longest") > end).isEmpty():
             break
-    return counts
+    return counts.drop("prefix")
 
 
 def shares(count: str, size: str, terms: str) -> Column:
     """A term's share in whole billionths, exact for counts of any size."""
-    return F.expr(f"1 + (CAST(1000000000 AS DECIMAL(10, 0)) * ({count} + 1)) DIV ({size} + {terms})")
+    usual = f"1000000000L * ({count} + 1) DIV ({size} + {terms})"
+    large = f"CAST(1000000000 AS DECIMAL(10, 0)) * ({count} + 1) DIV ({size} + {terms})"
+    return F.expr(f"1 + IF({count} < 9000000000L, {usual}, {large})")
 
 
 def distance(p: str, q: str) -> Column:
@@ -124,10 +129,12 @@ def source_divergence(docs: DataFrame, least_docs: int = 3, top: int = 200) -> D
     group = ["lang", "source"]
     docs = docs.select(*(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in (*group, "text")))
     counts = write_once(term_counts(docs), "term-counts")
-    frequent = refine_prefixes(counts, least_docs).groupBy(*group, "term").agg(F.sum("docs").alias("docs"), F.sum("times").alias("n"))
-    frequent = write_once(frequent, "terms-by-source")
-    kept = frequent.groupBy("lang", "term").agg(F.sum("docs").alias("docs"), F.sum("n").alias("lang_n")).where(F.col("docs") >= least_docs)
-    used = write_once(frequent.drop("docs").join(kept.drop("docs"), ["lang", "term"]), "kept-terms")
+    # All counts of a term meet in one place: few rows, as tasks have added up their documents.
+    frequent = refine_prefixes(counts, least_docs).repartition("lang", "term")
+    frequent = frequent.groupBy(*group, "term").agg(F.sum("docs").alias("docs"), F.sum("times").alias("n"))
+    term = Window.partitionBy("lang", "term")
+    used = frequent.withColumns({"lang_docs": F.sum("docs").over(term), "lang_n": F.sum("n").over(term)})
+    used = write_once(used.where(F.col("lang_docs") >= least_docs).drop("docs", "lang_docs"), "kept-terms")
 
     langs = used.groupBy("lang", "term").agg(F.first("lang_n").alias("lang_n")).groupBy("lang")
     langs = langs.agg(F.sum("lang_n").alias("lang_size"), F.count(F.lit(1)).alias("terms"))

@@ -51,16 +51,25 @@ def marked(bitmap: Broadcast[np.ndarray], hashes: np.ndarray) -> np.ndarray:
     return (bitmap.value[spot >> np.uint64(3)] >> (spot & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
 
-def possible_members(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    """``rows`` without most of those whose ``key`` is not in ``keys``.
+def possible_members(rows: DataFrame, keys: DataFrame, key: str, always: Column | None = None) -> DataFrame:
+    """``rows`` without most of those whose ``key`` is not in ``keys``; where ``always`` holds, all stay.
 
     Keys are hashed into one bitmap of fixed size, which is broadcast, so rows that the exact
     join would drop are never shuffled.  With very many keys the bitmap fills up and lets more
     rows through; none that has a partner is ever dropped.
     """
-    bits = key_bitmap(keys, F.xxhash64(key))
+    # Four bytes of the bitmap make one number, the first byte being its highest.
+    numbers = F.transform(F.sequence(F.lit(0), F.lit(BITS_A_ROW // 32 - 1)), _number_at)
+    bits = key_bitmap(keys, F.xxhash64(key)).select("_block", numbers.alias("_numbers"))
     spot = F.pmod(F.xxhash64(key), F.lit(BITS))
     at = F.pmod(spot, F.lit(BITS_A_ROW)).cast("int")
-    byte = F.conv(F.hex(F.substring("_bits", F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    found = rows.withColumn("_block", F.floor(spot / BITS_A_ROW)).join(F.broadcast(bits), "_block")
-    return found.where(F.getbit(byte, at % 8) == 1).select(rows.columns)
+    shift = (3 - F.shiftright(at, 3).bitwiseAND(3)) * 8 + at.bitwiseAND(7)
+    marked_key = F.getbit(F.get("_numbers", F.shiftright(at, 5)), shift) == 1
+    found = rows.withColumn("_block", F.floor(spot / BITS_A_ROW))
+    if always is None:
+        return found.join(F.broadcast(bits), "_block").where(marked_key).select(rows.columns)
+    return found.join(F.broadcast(bits), "_block", "left").where(always | F.coalesce(marked_key, F.lit(False))).select(rows.columns)
+
+
+def _number_at(i: Column) -> Column:
+    return F.conv(F.hex(F.substring("_bits", i * 4 + 1, F.lit(4))), 16, 10).cast("long")

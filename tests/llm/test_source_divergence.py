@@ -44,3 +44,9 @@ def test_stored_documents(spark, small_dir, tmp_path):
 
 def test_empty_table(spark):
     assert audit.source_divergence(made(spark, [])).count() == 0
+
+
+def test_shares_of_very_large_counts(spark):
+    rows = spark.createDataFrame([(10**12, 3 * 10**12, 7), (8, 20, 3)], "n long, size long, terms long")
+    got = [r[0] for r in rows.select(audit.shares("n", "size", "terms")).collect()]
+    assert got == [1 + 10**9 * (n + 1) // (size + terms) for n, size, terms in rows.collect()]
