@@ -358,7 +358,7 @@ def approx_goal_quantiles(spark, tables_dir):
 # -- jobs that write tables ------------------------------------------------
 
 def _matches_table(spark, tables_dir, work):
-    return VersionedTable(spark, f"{work}/matches", MATCHES_TABLE_DDL).adopt(table_path(tables_dir, "matches"))
+    return VersionedTable(spark, f"{work}/matches", MATCHES_TABLE_DDL, "match_id").adopt(table_path(tables_dir, "matches"))
 
 
 def load_matches(spark, tables_dir, run_ts=CATALOG_RUN_TS):

@@ -44,7 +44,7 @@ def daily_refresh(spark: SparkSession, tables_dir: str, work_dir: str, run_ts) -
     )
     steps = [("ingest_responses", published.count())]
 
-    matches = VersionedTable(spark, f"{work_dir}/matches", MATCHES_TABLE_DDL).adopt(table_path(tables_dir, "matches"))
+    matches = VersionedTable(spark, f"{work_dir}/matches", MATCHES_TABLE_DDL, "match_id").adopt(table_path(tables_dir, "matches"))
     loaded = loads.load_matches(matches_log.read(), matches, run_ts, f"{work_dir}/quarantine/matches")
     steps.append(("load_matches", loaded.written))
 

@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 
 from matchday.config import CONFIGURED_LEAGUES, CONFIGURED_SEASON
 from matchday.functions.calendar import strict_date
-from matchday.operators.matches import MATCH_VALUES, merge_matches, staged_batch
+from matchday.operators.matches import MATCH_VALUES, staged_batch
 from matchday.operators.ordering import newest_per_key
 from matchday.operators.quality import match_table_rules, rule_array
 from matchday.operators.responses import match_record_rules
 from matchday.plans.ingest import fixture_records_checked
+from matchday.plans.loads import upsert_matches
 from matchday.sources.storage import VersionedTable, replace_partitions
 
 
@@ -50,8 +51,7 @@ def responses_to_matches(
         bad = checked.where(F.size("violations") > 0).select("response_id", "position", "violations")
         replace_partitions(bad.withColumn("run_id", F.lit(run_ts.strftime("%Y%m%dT%H%M%S"))), quarantine_path, "run_id")
     batch = newest_fixture_records(checked.where(F.size("violations") == 0))
-    merged = merge_matches(matches.read(), staged_batch(batch, run_ts), run_ts)
-    matches.commit(merged)
+    upsert_matches(matches, staged_batch(batch, run_ts), run_ts)
     return matches.read()
 
 

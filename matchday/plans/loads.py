@@ -23,8 +23,8 @@ from matchday.functions.calendar import utc_date
 from matchday.operators.matches import (
     dedup_matches,
     merge_matches,
-    merge_positions,
     newer_than_applied,
+    positioned_batch,
     staged_batch,
 )
 from matchday.operators.messages import decode_match_log, decode_standing_log
@@ -98,6 +98,18 @@ def _validated(decoded: DataFrame, on_invalid: str, quarantine_path, run_id: str
     return valid_rows(decoded), quarantined
 
 
+def upsert_matches(matches: VersionedTable, batch: DataFrame, run_ts, stream: str | None = None, batch_id: int | None = None) -> None:
+    """Merge a staged batch into the stored matches, writing only the parts of the table that it touches.
+
+    In a ``stream`` a message is left out if a later one of its match was applied before.
+    """
+
+    def merge(stored: DataFrame, staged: DataFrame) -> DataFrame:
+        return merge_matches(stored, staged if stream is None else newer_than_applied(staged, stored), run_ts)
+
+    matches.upsert(write_once(batch, "matches-batch"), merge, MATCHES_STATE_DDL, stream, batch_id)
+
+
 def load_matches(
     log: DataFrame,
     matches: VersionedTable,
@@ -120,12 +132,7 @@ def load_matches(
     checked = write_once(with_match_violations(decode_match_log(log, distinct=False)), "checked-matches")
     run_id = _run_id(run_ts) if stream is None else f"{stream}-{batch_id}"
     valid, quarantined = _validated(checked, on_invalid, quarantine_path, run_id, "matches batch")
-    stored = matches.read(MATCHES_STATE_DDL)
-    batch = dedup_matches(valid)
-    if stream is not None:
-        batch = newer_than_applied(batch, stored)
-    merged = merge_positions(merge_matches(stored, staged_batch(batch, run_ts), run_ts), stored, batch)
-    matches.commit(merged, stream=stream, batch_id=batch_id)
+    upsert_matches(matches, positioned_batch(dedup_matches(valid), run_ts), run_ts, stream, batch_id)
     result = matches.read()
     return LoadResult(result, result.count(), quarantined)
 
@@ -171,8 +178,7 @@ def overwrite_staging(log: DataFrame, staging_path: str, run_ts) -> DataFrame:
 
 def upsert_staged(staging: DataFrame, matches: VersionedTable, run_ts) -> DataFrame:
     """Merge the staged batch into matches as one new, atomically published version."""
-    merged = merge_matches(matches.read(), staging, run_ts)
-    matches.commit(merged)
+    upsert_matches(matches, staging, run_ts)
     return matches.read()
 
 

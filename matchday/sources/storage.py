@@ -2,10 +2,12 @@
 
 Stored tables are Parquet.  Two write patterns cover the project:
 
-* ``VersionedTable``: each load writes a complete new version directory and
-  then appends one row to a small commit log.  Readers take the newest
-  committed version, so they see the old table or the new one, never a mix,
-  and a failed run leaves the old version current.  One writer per table.
+* ``VersionedTable``: each load writes new folders and then appends one row
+  to a small commit log, which names the folders that now make up the table.
+  Readers take the newest committed row, so they see the old table or the new
+  one, never a mix, and a failed run leaves the old version current.  A table
+  with a key is split by a hash of it, and an upsert writes only the parts
+  that its batch touches.  One writer per table.
 * ``replace_partitions``: snapshot tables partitioned by ``computed_date``;
   a run overwrites only the dates it writes (dynamic partition overwrite),
   so a rerun of the same day replaces that day and nothing else.
@@ -15,8 +17,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -87,25 +90,43 @@ def replace_partitions(df: DataFrame, path: str, partition_col: str = "computed_
 
 
 class VersionedTable:
-    """A Parquet table published as numbered, immutable versions."""
+    """A Parquet table published as numbered, immutable versions.
 
-    def __init__(self, spark: SparkSession, root: str, ddl: str):
+    With a ``key`` (a whole number) the table lies in ``parts`` folders by a hash of the key.
+    """
+
+    COMMIT_DDL = "version bigint, path string, stream string, batch_id bigint, folders array<string>"
+
+    def __init__(self, spark: SparkSession, root: str, ddl: str, key: str | None = None, parts: int = 64):
         self.spark = spark
         self.root = root.rstrip("/")
         self.ddl = ddl
+        self.key = key
+        self.parts = parts
         self.commits = f"{self.root}/_commits"
 
-    COMMIT_DDL = "version bigint, path string, rows bigint, stream string, batch_id bigint"
-
     def _commit_log(self) -> DataFrame | None:
         if not path_exists(self.spark, self.commits):
             return None
         return self.spark.read.schema(self.COMMIT_DDL).parquet(self.commits)
 
-    def _append_commit(self, version: int, path: str, rows=None, stream=None, batch_id=None) -> None:
-        entry = self.spark.createDataFrame([(version, path, rows, stream, batch_id)], self.COMMIT_DDL)
+    def _append_commit(self, version: int, path: str, stream=None, batch_id=None, folders=None) -> None:
+        entry = self.spark.createDataFrame([(version, path, stream, batch_id, folders)], self.COMMIT_DDL)
         entry.coalesce(1).write.mode("append").parquet(self.commits)
 
+    def _current(self) -> Row | None:
+        log = self._commit_log()
+        return None if log is None else log.orderBy(F.col("version").desc()).first()
+
+    def _next(self, current: Row | None) -> tuple[int, str]:
+        version = 1 if current is None else current.version + 1
+        return version, f"{self.root}/version={version:08d}-{uuid.uuid4().hex[:8]}"
+
+    def _read_folders(self, folders: list[str | None], ddl: str) -> DataFrame:
+        """The rows of some folders; a part without rows has none."""
+        written = [folder for folder in folders if folder]
+        return self.spark.read.schema(ddl).parquet(*written) if written else self.spark.createDataFrame([], ddl)
+
     def adopt(self, path: str) -> "VersionedTable":
         """Start the history from an existing table folder (no copy) if empty."""
         if self.current_version() is None:
@@ -118,29 +139,54 @@ class VersionedTable:
         return log is not None and not log.where((F.col("stream") == stream) & (F.col("batch_id") == batch_id)).isEmpty()
 
     def current_version(self) -> tuple[int, str] | None:
-        log = self._commit_log()
-        if log is None:
-            return None
-        row = log.orderBy(F.col("version").desc()).select("version", "path").first()
-        return None if row is None else (int(row.version), row.path)
+        current = self._current()
+        return None if current is None else (current.version, current.path)
+
+    def folders(self) -> list[str | None]:
+        """Where the current version lies: one folder, or one for each part that has rows."""
+        current = self._current()
+        return [] if current is None else current.folders or [current.path]
 
     def read(self, ddl: str | None = None) -> DataFrame:
         """The current version, with the table's columns or those of ``ddl``; absent ones are null."""
-        current = self.current_version()
-        if current is None:
-            return self.spark.createDataFrame([], ddl or self.ddl)
-        return self.spark.read.schema(ddl or self.ddl).parquet(current[1])
+        return self._read_folders(self.folders(), ddl or self.ddl)
 
-    def commit(self, df: DataFrame, rows: int | None = None, stream: str | None = None,
-               batch_id: int | None = None) -> int:
-        """Write ``df`` as the next version, then publish it in the commit log.
+    def commit(self, df: DataFrame, stream: str | None = None, batch_id: int | None = None) -> int:
+        """Write ``df`` as the whole next version, then publish it in the commit log.
 
         A run that fails before the commit row is written leaves a folder no
         reader looks at; the next run writes a fresh folder name.
         """
-        current = self.current_version()
-        version = 1 if current is None else current[0] + 1
-        path = f"{self.root}/version={version:08d}-{uuid.uuid4().hex[:8]}"
+        version, path = self._next(self._current())
         df.write.mode("errorifexists").parquet(path)
-        self._append_commit(version, path, rows, stream, batch_id)
+        self._append_commit(version, path, stream, batch_id)
+        return version
+
+    def upsert(
+        self, batch: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame], ddl: str | None = None,
+        stream: str | None = None, batch_id: int | None = None,
+    ) -> int:
+        """Publish ``merge(stored, batch)`` for the parts that ``batch`` touches; the others keep their files.
+
+        ``merge`` gets the stored rows of those parts, with the columns of ``ddl``, and returns what
+        takes their place.  A table that is not split yet is written whole once.
+        """
+        part = F.pmod(F.xxhash64(F.col(self.key).cast("long")), F.lit(self.parts)).cast("int")
+        current = self._current()
+        folders = current.folders if current else [None] * self.parts
+        if folders and len(folders) == self.parts:
+            # At most one row for each part.
+            touched = [row.part for row in batch.select(part.alias("part")).distinct().collect()]
+            stored = [folders[i] for i in touched]
+        else:
+            touched, stored = list(range(self.parts)), folders or [current.path]
+            folders = [None] * self.parts
+        version, path = self._next(current)
+        if touched:
+            merged = merge(self._read_folders(stored, ddl or self.ddl), batch).withColumn("part", part)
+            merged.hint("rebalance", "part").write.partitionBy("part").parquet(path)
+        for i in touched:
+            folder = f"{path}/part={i}"
+            folders[i] = folder if path_exists(self.spark, folder) else None
+        self._append_commit(version, path, stream, batch_id, folders)
         return version

@@ -103,7 +103,7 @@ def _split_log(source: str, parts: int) -> list[str]:
 def test_incremental_load_restarts_and_matches_batch(spark, small_dir):
     folder, files = _split_log(table_path(small_dir, "match_messages"), 4)
     work = tempfile.mkdtemp(prefix="incremental-")
-    table = VersionedTable(spark, f"{work}/matches", MATCHES_TABLE_DDL).adopt(table_path(small_dir, "matches"))
+    table = VersionedTable(spark, f"{work}/matches", MATCHES_TABLE_DDL, "match_id").adopt(table_path(small_dir, "matches"))
     staged = tempfile.mkdtemp(prefix="staged-")
     # First run sees half of the files, the second run the rest.
     for f in files[:2]:

@@ -42,7 +42,7 @@ def folder():
 @pytest.mark.parametrize(("rows", "written", "bad"), [([match(1), match(2, 2)], 2, 0), ([match(1, value="{")], 0, 1), ([], 0, 0)])
 def test_match_batches_of_any_kind_load(spark, rows, written, bad):
     work = folder()
-    table = VersionedTable(spark, f"{work}/matches", MATCHES_TABLE_DDL)
+    table = VersionedTable(spark, f"{work}/matches", MATCHES_TABLE_DDL, "match_id")
     result = loads.load_matches(log(spark, *rows), table, RUN_TS, f"{work}/quarantine")
     assert (result.written, result.quarantined) == (written, bad)
 
@@ -55,7 +55,7 @@ def test_standing_batches_of_any_kind_load(spark, rows, written, bad):
 
 
 def test_a_strict_load_fails_on_an_invalid_message(spark):
-    table = VersionedTable(spark, folder(), MATCHES_TABLE_DDL)
+    table = VersionedTable(spark, folder(), MATCHES_TABLE_DDL, "match_id")
     with pytest.raises(ValidationError, match="corrupt=1"):
         loads.load_matches(log(spark, match(1), match(2, value="{")), table, RUN_TS, on_invalid="fail")
     assert table.current_version() is None
@@ -63,7 +63,7 @@ def test_a_strict_load_fails_on_an_invalid_message(spark):
 
 def test_late_files_and_new_checkpoints_keep_the_newest_message(spark):
     work = folder()
-    table = VersionedTable(spark, f"{work}/matches", MATCHES_TABLE_DDL)
+    table = VersionedTable(spark, f"{work}/matches", MATCHES_TABLE_DDL, "match_id")
 
     def arrive(checkpoint, *rows):
         log(spark, *rows).coalesce(1).write.mode("append").parquet(f"{work}/log")
@@ -129,3 +129,24 @@ def test_a_daily_rerun_replaces_its_own_date(spark, small_dir):
     stored = {r.step: r.rows for r in catalog.daily_refresh(spark, small_dir, dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc)).collect()}
     assert stored["report:league_table"] == stored["load_standings"]
     assert stored["report:top_scoring_teams"] == 10 and stored["ingest_responses"] > 0
+
+
+def test_a_batch_leaves_the_files_of_other_parts(spark):
+    table = VersionedTable(spark, f"{folder()}/matches", MATCHES_TABLE_DDL, "match_id", parts=8)
+    loads.load_matches(log(spark, *[match(i, i) for i in range(40)]), table, RUN_TS)
+    before = table.folders()
+    assert len(before) == 8 and all(before)
+    result = loads.load_matches(log(spark, match(50, 7, score=3), match(51, 100)), table, RUN_TS)
+    after = table.folders()
+    assert 1 <= sum(a != b for a, b in zip(before, after)) <= 2
+    assert {r.match_id: r.home_score for r in result.rows.collect()} == {i: 3 * (i == 7) for i in [*range(40), 100]}
+
+
+def test_a_whole_table_is_split_by_its_first_batch(spark):
+    table = VersionedTable(spark, f"{folder()}/matches", MATCHES_TABLE_DDL, "match_id", parts=4)
+    loads.load_matches(log(spark, match(1), match(2, 2)), table, RUN_TS)
+    whole = VersionedTable(spark, f"{folder()}/copy", MATCHES_TABLE_DDL, "match_id", parts=4)
+    whole.commit(table.read())
+    assert len(whole.folders()) == 1
+    loads.load_matches(log(spark, match(3, 2, score=4)), whole, RUN_TS)
+    assert len(whole.folders()) == 4 and {r.match_id: r.home_score for r in whole.read().collect()} == {1: 0, 2: 4}
