@@ -9,6 +9,8 @@ fails on the first broken rule (``enforce``) or sets the bad rows aside
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -101,6 +103,16 @@ def rule_counts(df: DataFrame) -> DataFrame:
     )
 
 
+def stage_counts(checked: DataFrame, topic: str, key: Sequence[str]) -> DataFrame:
+    """One row: records landed, distinct and valid, and the keys of the valid ones, in one pass over the log."""
+    valid_key = F.when(F.size("violations") == 0, F.struct(*key))
+    records = checked.groupBy("partition", "offset").agg(F.count(F.lit(1)).alias("copies"), F.first(valid_key).alias("key"))
+    return records.agg(
+        F.coalesce(F.sum("copies"), F.lit(0)).alias("landed"), F.count(F.lit(1)).alias("records"),
+        F.count("key").alias("valid"), F.count_distinct("key").alias("kept"),
+    ).select(F.lit(topic).alias("topic"), "*")
+
+
 class ValidationError(ValueError):
     """A batch broke validation rules and quarantine was not requested."""
 

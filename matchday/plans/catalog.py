@@ -23,8 +23,8 @@ from matchday.operators.standings import stamp_snapshot as stamp
 from matchday.operators.standings import with_team_metrics
 from matchday.plans import daily, direct, history, ingest, loads, report
 from matchday.plans.runs import CATALOG_RUN_TS
-from matchday.schemas import MATCHES_TABLE_DDL
-from matchday.sources.storage import VersionedTable, new_run_dir, read_table, replace_partitions, table_path
+from matchday.schemas import MATCHES_TABLE_DDL, STANDING_KEY
+from matchday.sources.storage import VersionedTable, new_run_dir, read_table, replace_partitions, table_path, write_once
 from matchday.sources.topics import ParquetTopicLog
 from matchday.sources.topics import scan_topic as scan_log
 from matchday.streaming import loads as streams
@@ -85,9 +85,9 @@ def conform_snapshot(spark, tables_dir):
 
 
 def quarantine_bad_messages(spark, tables_dir):
-    """Every invalid match message with its broken rules."""
+    """Every invalid match message with its broken rules, written to a table of its own."""
     log = _t(spark, tables_dir, "match_messages")
-    return quality.quarantine_rows(quality.with_match_violations(msg.decode_match_log(log, distinct=False)))
+    return write_once(quality.quarantine_rows(quality.with_match_violations(msg.decode_match_log(log, distinct=False))), "quarantine")
 
 
 def quarantine_summary(spark, tables_dir):
@@ -126,23 +126,11 @@ def encode_match_messages(spark, tables_dir):
 
 def count_rows(spark, tables_dir):
     """Rows landed, distinct, valid and kept for each topic load."""
-    out = []
-    for topic, name, rules, dedup, keys in (
-        ("matches-raw", "match_messages", quality.with_match_violations, dedup_matches, None),
-        ("standings-raw", "standing_messages", quality.with_standing_violations, dedup_standing_rows, None),
-    ):
-        log = _t(spark, tables_dir, name)
-        decoder = msg.decode_match_log if name == "match_messages" else msg.decode_standing_log
-        checked = rules(decoder(log, distinct=True))
-        valid = quality.valid_rows(checked)
-        out.append(spark.range(1).select(
-            F.lit(topic).alias("topic"),
-            log.select(F.count(F.lit(1))).scalar().alias("landed"),
-            checked.select(F.count(F.lit(1))).scalar().alias("records"),
-            valid.select(F.count(F.lit(1))).scalar().alias("valid"),
-            dedup(valid).select(F.count(F.lit(1))).scalar().alias("kept"),
-        ))
-    return out[0].unionByName(out[1])
+    matches = quality.with_match_violations(msg.decode_match_log(_t(spark, tables_dir, "match_messages"), distinct=False))
+    standings = quality.with_standing_violations(msg.decode_standing_log(_t(spark, tables_dir, "standing_messages"), distinct=False))
+    return quality.stage_counts(matches, MATCHES_TOPIC, ["match_id"]).unionByName(
+        quality.stage_counts(standings, STANDINGS_TOPIC, STANDING_KEY)
+    )
 
 
 def message_delivery_stats(spark, tables_dir):
@@ -385,7 +373,7 @@ def skip_empty_batch(spark, tables_dir, run_ts=CATALOG_RUN_TS):
     batch = log.where(F.col("timestamp") > log.select(F.max("timestamp")).scalar())
     work = new_run_dir(spark, "skip-empty")
     result = loads.load_standings(batch, f"{work}/standings", f"{work}/team_metrics", run_ts)
-    return result.rows.select("team", "league", "country", "season", "rank", "points", "computed_date")
+    return result.rows
 
 
 def overwrite_table(spark, tables_dir, run_ts=CATALOG_RUN_TS):

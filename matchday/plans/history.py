@@ -56,7 +56,7 @@ def rebuild_snapshot_history(valid: DataFrame, standings_path: str, run_ts) -> D
     """Write the rebuilt history partitioned by date, replacing each date whole."""
     rows = snapshot_history(valid).withColumn("ingested_at", F.lit(run_ts).cast("timestamp"))
     replace_partitions(rows, standings_path)
-    return valid.sparkSession.read.parquet(standings_path).select(*HISTORY_COLUMNS)
+    return valid.sparkSession.read.schema(rows.schema).parquet(standings_path).select(*HISTORY_COLUMNS)
 
 
 # Reference SQL (DuckDB over the stored tables).

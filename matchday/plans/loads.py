@@ -41,6 +41,7 @@ from matchday.schemas import (
     MATCHES_STATE_DDL,
     MATCHES_TABLE_DDL,
     STANDINGS_TABLE_COLUMNS,
+    STANDINGS_TABLE_DDL,
     TEAM_METRICS_TABLE_COLUMNS,
 )
 from matchday.operators.sql_common import (
@@ -50,6 +51,7 @@ from matchday.operators.sql_common import (
     RUN_DATE_SQL,
     RUN_TS_SQL,
 )
+from matchday.sources.postgres import PostgresTable
 from matchday.sources.storage import VersionedTable, replace_partitions, write_once
 
 LOAD_STANDINGS_COLUMNS = [
@@ -98,7 +100,7 @@ def _validated(decoded: DataFrame, on_invalid: str, quarantine_path, run_id: str
     return valid_rows(decoded), quarantined
 
 
-def upsert_matches(matches: VersionedTable, batch: DataFrame, run_ts, stream: str | None = None, batch_id: int | None = None) -> None:
+def upsert_matches(matches: VersionedTable | PostgresTable, batch: DataFrame, run_ts, stream: str | None = None, batch_id: int | None = None) -> None:
     """Merge a staged batch into the stored matches, writing only the parts of the table that it touches.
 
     In a ``stream`` a message is left out if a later one of its match was applied before.
@@ -112,14 +114,14 @@ def upsert_matches(matches: VersionedTable, batch: DataFrame, run_ts, stream: st
 
 def load_matches(
     log: DataFrame,
-    matches: VersionedTable,
+    matches: VersionedTable | PostgresTable,
     run_ts,
     quarantine_path: str | None = None,
     on_invalid: str = "quarantine",
     stream: str | None = None,
     batch_id: int | None = None,
 ) -> LoadResult:
-    """Load a matches-topic batch into the versioned matches table.
+    """Load a matches-topic batch into the stored matches, in Parquet or in PostgreSQL.
 
     A batch of a ``stream`` may come after newer ones, so there a message only
     counts if the table has not applied a later one of its match.
@@ -147,24 +149,34 @@ def standings_batch(valid: DataFrame, run_ts) -> DataFrame:
     return stamp_snapshot(kept, run_ts)
 
 
+def replace_dates(rows: DataFrame, table: str | PostgresTable) -> None:
+    """Put ``rows`` in place of what the table holds for their dates."""
+    if isinstance(table, str):
+        replace_partitions(rows, table)
+    else:
+        table.replace(rows)
+
+
 def load_standings(
     log: DataFrame,
-    standings_path: str,
-    metrics_path: str,
+    standings: str | PostgresTable,
+    metrics: str | PostgresTable,
     run_ts,
     quarantine_path: str | None = None,
     on_invalid: str = "quarantine",
 ) -> LoadResult:
-    """Load a standings-topic batch into dated standings and team_metrics snapshots."""
+    """Load a standings-topic batch into dated standings and team_metrics snapshots.
+
+    Each of the two tables is a folder with one part for each date, or a table in PostgreSQL.
+    """
     spark = log.sparkSession
     if log.isEmpty():
         return LoadResult(_empty_standings(spark), 0, 0)
     checked = write_once(with_standing_violations(decode_standing_log(log, distinct=False)), "checked-standings")
     valid, quarantined = _validated(checked, on_invalid, quarantine_path, _run_id(run_ts), "standings batch")
     snapshot = write_once(standings_batch(valid, run_ts), "standings-snapshot")
-    replace_partitions(snapshot.select(*STANDINGS_TABLE_COLUMNS), standings_path)
-    metrics = snapshot.withColumn("created_at", F.col("ingested_at")).select(*TEAM_METRICS_TABLE_COLUMNS)
-    replace_partitions(metrics, metrics_path)
+    replace_dates(snapshot.select(*STANDINGS_TABLE_COLUMNS), standings)
+    replace_dates(snapshot.withColumn("created_at", F.col("ingested_at")).select(*TEAM_METRICS_TABLE_COLUMNS), metrics)
     return LoadResult(snapshot.select(*LOAD_STANDINGS_COLUMNS), snapshot.count(), quarantined)
 
 
@@ -176,7 +188,7 @@ def overwrite_staging(log: DataFrame, staging_path: str, run_ts) -> DataFrame:
     return log.sparkSession.read.schema(MATCHES_TABLE_DDL).parquet(staging_path)
 
 
-def upsert_staged(staging: DataFrame, matches: VersionedTable, run_ts) -> DataFrame:
+def upsert_staged(staging: DataFrame, matches: VersionedTable | PostgresTable, run_ts) -> DataFrame:
     """Merge the staged batch into matches as one new, atomically published version."""
     upsert_matches(matches, staging, run_ts)
     return matches.read()
@@ -189,7 +201,7 @@ def append_carried_snapshot(spark: SparkSession, standings_path: str, run_ts) ->
     UTC date D and ``ingested_at`` = ``run_ts``; only D is replaced, and when
     N is already D nothing is written.
     """
-    table = spark.read.parquet(standings_path)
+    table = spark.read.schema(STANDINGS_TABLE_DDL).parquet(standings_path)
     ts = F.lit(run_ts).cast("timestamp")
     newest = table.agg(F.max("computed_date").alias("n")).first().n
     run_day = spark.range(1).select(utc_date(ts).alias("day")).first().day
@@ -198,7 +210,7 @@ def append_carried_snapshot(spark: SparkSession, standings_path: str, run_ts) ->
             "computed_date", utc_date(ts)
         ).withColumn("ingested_at", ts)
         replace_partitions(carried.select(*STANDINGS_TABLE_COLUMNS), standings_path)
-    return spark.read.parquet(standings_path).select(*STANDINGS_TABLE_COLUMNS)
+    return spark.read.schema(STANDINGS_TABLE_DDL).parquet(standings_path).select(*STANDINGS_TABLE_COLUMNS)
 
 
 __all__ = [
@@ -228,7 +240,7 @@ SELECT team, league, country, season, rank, points, wins, draws, losses, goals_f
        {RUN_DATE_SQL} AS computed_date
 FROM dedup"""
 
-SKIP_EMPTY_BATCH_SQL = """SELECT team, league, country, season, rank, points, computed_date FROM standings WHERE false"""
+SKIP_EMPTY_BATCH_SQL = f"SELECT * FROM ({LOAD_STANDINGS_SQL}) WHERE false"
 
 APPEND_TABLE_SQL = f"""WITH n AS (SELECT max(computed_date) AS d FROM standings)
 SELECT team, league, country, rank, points, wins, draws, losses, goals_for, goals_against, goal_diff, season,

@@ -60,6 +60,8 @@ MATCHES_TABLE_DDL = (
     "status string, ingested_at timestamp"
 )
 # The topic position of the message last applied to a match, kept beside its row.
+# Columns a merge refreshes, beside the load time, for an id that is already stored.
+MERGE_UPDATED = ("home_score", "away_score", "status")
 APPLIED_POSITION = ("applied_offset", "applied_partition")
 MATCHES_STATE_DDL = MATCHES_TABLE_DDL + ", applied_offset bigint, applied_partition int"
 

@@ -10,6 +10,8 @@ delivered twice lands as two identical rows and counts once.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,19 +26,7 @@ def read_topic_log(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(TOPIC_LOG_DDL).parquet(path)
 
 
-def read_kafka_topic(
-    spark: SparkSession, bootstrap_servers: str, topic: str, starting_offsets: str = "earliest"
-) -> DataFrame:
-    """A Kafka topic as one bounded batch (needs the Kafka connector)."""
-    return (
-        spark.read.format("kafka")
-        .option("kafka.bootstrap.servers", bootstrap_servers)
-        .option("subscribe", topic)
-        .option("startingOffsets", starting_offsets)
-        .option("endingOffsets", "latest")
-        .load()
-        .select("key", "value", "topic", "partition", "offset", "timestamp")
-    )
+RECORD_COLUMNS = ("key", "value", "topic", "partition", "offset", "timestamp")
 
 
 def distinct_records(log: DataFrame) -> DataFrame:
@@ -111,14 +101,37 @@ class ParquetTopicLog:
         return self.read().where(F.col("offset") >= base)
 
 
-def publish_kafka(messages: DataFrame, bootstrap_servers: str, topic: str) -> None:
-    """Publish keyed messages to Kafka, acknowledged by all replicas with retries."""
-    (
-        messages.select(F.col("key").cast("binary"), F.col("value").cast("binary"))
-        .write.format("kafka")
-        .option("kafka.bootstrap.servers", bootstrap_servers)
-        .option("topic", topic)
-        .option("kafka.acks", "all")
-        .option("kafka.retries", "3")
-        .save()
-    )
+@dataclass(frozen=True)
+class KafkaTopic:
+    """A Kafka topic with the reading and publishing of ``ParquetTopicLog``.
+
+    Needs Spark's Kafka connector on the session's class path (``spark.jars.packages``).
+    """
+
+    spark: SparkSession
+    servers: str
+    topic: str
+
+    def read(self, starting_offsets: str = "earliest") -> DataFrame:
+        """The topic as one bounded batch."""
+        reader = self.spark.read.format("kafka").options(**self._source(starting_offsets), endingOffsets="latest")
+        return reader.load().select(*RECORD_COLUMNS)
+
+    def stream(self, max_offsets_per_trigger: int | None = None) -> DataFrame:
+        """The topic as a stream; the checkpoint of the query that reads it keeps the consumed offsets.
+
+        Messages that the broker drops before they are read fail the query, so none is lost unseen.
+        """
+        reader = self.spark.readStream.format("kafka").options(**self._source("earliest"), failOnDataLoss="true")
+        if max_offsets_per_trigger:
+            reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
+        return reader.load().select(*RECORD_COLUMNS)
+
+    def publish(self, messages: DataFrame, publish_ts=None) -> None:
+        """Publish keyed messages, acknowledged by all replicas with retries; the broker sets their times."""
+        rows = messages.select(F.col("key").cast("binary"), F.col("value").cast("binary"))
+        target = {"kafka.bootstrap.servers": self.servers, "topic": self.topic, "kafka.acks": "all", "kafka.retries": "3"}
+        rows.write.format("kafka").options(**target).save()
+
+    def _source(self, starting_offsets: str) -> dict[str, str]:
+        return {"kafka.bootstrap.servers": self.servers, "subscribe": self.topic, "startingOffsets": starting_offsets}

@@ -10,11 +10,13 @@ skipped.  Empty micro-batches write nothing.
 
 from __future__ import annotations
 
+import functools
 import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchday.functions.calendar import utc_date
 from matchday.operators.messages import decode_match_log, decode_standing_log
 from matchday.operators.quality import (
     invalid_rows,
@@ -34,9 +36,13 @@ from matchday.schemas import (
     TEAM_METRICS_TABLE_COLUMNS,
     TOPIC_LOG_DDL,
 )
+from matchday.sources.postgres import PostgresTable
 from matchday.sources.storage import VersionedTable, replace_partitions, write_once
 from matchday.sources.topics import RECORD_ID
 
+# As many as one of Spark's bitmaps has bits.
+OFFSETS_IN_A_BLOCK = 1 << 15
+
 
 def _is_folder(spark: SparkSession, path: str) -> bool:
     folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
@@ -74,22 +80,29 @@ def _run_stream(stream: DataFrame, handler, checkpoint: str, output_mode: str =
     query.awaitTermination()
 
 
+def _records(spark: SparkSession, log: str | DataFrame, max_files_per_trigger: int | None) -> DataFrame:
+    return read_log_stream(spark, log, max_files_per_trigger) if isinstance(log, str) else log
+
+
 def incremental_load(
     spark: SparkSession,
-    log_path: str,
-    matches: VersionedTable,
+    log: str | DataFrame,
+    matches: VersionedTable | PostgresTable,
     checkpoint: str,
     quarantine_path: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Bring the matches table up to date with the unread part of the matches topic."""
+    """Bring the matches table up to date with the unread part of the matches topic.
+
+    ``log`` is the path of a Parquet topic log or any stream of records, such as ``KafkaTopic.stream()``.
+    """
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         stream = stream_id(spark, checkpoint)
         if not matches.has_batch(stream, batch_id):
             load_matches(batch, matches, now_utc(), quarantine_path, stream=stream, batch_id=batch_id)
 
-    _run_stream(read_log_stream(spark, log_path, max_files_per_trigger), load_batch, checkpoint)
+    _run_stream(_records(spark, log, max_files_per_trigger), load_batch, checkpoint)
     return matches.read()
 
 
@@ -178,20 +191,33 @@ def streaming_violation_counts(
     return spark.read.parquet(out_path)
 
 
+def seen_offsets(records: DataFrame) -> DataFrame:
+    """The offsets seen per topic, partition and UTC publish day, as one bitmap for each block of offsets.
+
+    A copy of a record sets a bit that is set already, so it never counts twice, however late it comes.
+    """
+    block = F.floor(F.col("offset") / OFFSETS_IN_A_BLOCK).alias("block")
+    place = F.pmod("offset", F.lit(OFFSETS_IN_A_BLOCK))
+    keys = ["topic", "partition", utc_date(F.col("timestamp")).alias("day"), block]
+    return records.groupBy(*keys).agg(F.bitmap_construct_agg(place).alias("seen"))
+
+
+def count_seen(blocks: DataFrame) -> DataFrame:
+    return blocks.groupBy("topic", "partition", "day").agg(F.sum(F.bitmap_count("seen")).alias("records"))
+
+
 def streaming_message_counts(
-    spark: SparkSession, log_paths: list[str], out_path: str, checkpoint: str,
+    spark: SparkSession, logs: list[str | DataFrame], out_path: str, checkpoint: str,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Running records per topic, partition and UTC publish day over several topics."""
-    from matchday.functions.calendar import utc_date
-
-    streams = [read_log_stream(spark, p, max_files_per_trigger) for p in log_paths]
-    union = streams[0]
-    for s in streams[1:]:
-        union = union.unionByName(s)
-    records = _exact_once(union)
-    counts = records.groupBy("topic", "partition", utc_date(F.col("timestamp")).alias("day")).agg(
-        F.count(F.lit(1)).alias("records")
-    )
-    _run_stream(counts, _complete_to_table(out_path), checkpoint, "complete")
+    """Running records per topic, partition and UTC publish day over several topics.
+
+    The stream's state holds 4 KB for each block of offsets and day instead of an entry for each record.
+    """
+    records = functools.reduce(DataFrame.unionByName, (_records(spark, log, max_files_per_trigger) for log in logs))
+
+    def write(blocks: DataFrame, batch_id: int) -> None:
+        count_seen(blocks).write.mode("overwrite").parquet(out_path)
+
+    _run_stream(seen_offsets(records), write, checkpoint, "complete")
     return spark.read.parquet(out_path)

@@ -9,9 +9,9 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from matchday.operators import messages, responses
+from matchday.operators import messages, quality, responses
 from matchday.operators.quality import ValidationError
-from matchday.plans import catalog, loads
+from matchday.plans import catalog, history, loads
 from matchday.schemas import MATCHES_TABLE_DDL, STANDINGS_TABLE_DDL, TOPIC_LOG_DDL
 from matchday.sources.storage import VersionedTable, replace_partitions
 from matchday.streaming import loads as streams
@@ -150,3 +150,35 @@ def test_a_whole_table_is_split_by_its_first_batch(spark):
     assert len(whole.folders()) == 1
     loads.load_matches(log(spark, match(3, 2, score=4)), whole, RUN_TS)
     assert len(whole.folders()) == 4 and {r.match_id: r.home_score for r in whole.read().collect()} == {1: 0, 2: 4}
+
+
+def test_late_copies_count_once_and_state_grows_by_blocks(spark):
+    work = folder()
+
+    def arrive(*rows):
+        log(spark, *rows).coalesce(1).write.mode("append").parquet(f"{work}/log")
+        return [r.records for r in streams.streaming_message_counts(spark, [f"{work}/log"], f"{work}/out", f"{work}/state").collect()]
+
+    assert arrive(*[match(i) for i in range(300)], match(5)) == [300]
+    assert arrive(match(7), match(299), match(300), match(40_000)) == [302]
+    assert streams.seen_offsets(spark.read.parquet(f"{work}/log")).count() == 2
+
+
+def test_empty_tables_get_empty_snapshots(spark):
+    path = f"{folder()}/standings"
+    replace_partitions(spark.createDataFrame([], STANDINGS_TABLE_DDL), path)
+    assert loads.append_carried_snapshot(spark, path, RUN_TS).count() == 0
+    checked = quality.with_standing_violations(messages.decode_standing_log(log(spark)))
+    assert history.rebuild_snapshot_history(quality.valid_rows(checked), f"{folder()}/history", RUN_TS).count() == 0
+
+
+def test_an_empty_batch_has_the_usual_columns(spark, small_dir):
+    empty = catalog.skip_empty_batch(spark, small_dir)
+    assert empty.count() == 0 and len(empty.columns) == 18 and empty.columns == catalog.load_standings(spark, small_dir).columns
+
+
+def test_repeated_keys_keep_a_response_usable(spark):
+    body = '{"errors": {"a": "x"}, "errors": [], "response": [{"a": 1, "a": 2}]}'
+    ddl = "response_id long, endpoint string, league_id int, season int, http_status int, body string, fetched_at timestamp"
+    (row,) = responses.triage_responses(spark.createDataFrame([(1, "fixtures", 39, 2024, 200, body, RUN_TS)], ddl)).collect()
+    assert (row.outcome, row.usable) == ("ok", True)
