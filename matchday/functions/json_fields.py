@@ -112,6 +112,18 @@ def json_text(v: Column, path: str) -> Column:
     )
 
 
+def json_string(v: Column, path: str) -> Column:
+    """A JSON string at ``path``; null for any other value."""
+    sub = variant_at(v, path)
+    return F.when(F.schema_of_variant(sub) == "STRING", F.try_variant_get(sub, "$", "string"))
+
+
+def json_whole_number(v: Column, path: str) -> Column:
+    """A JSON integer of up to 64 bits at ``path``; null for any other value."""
+    sub = variant_at(v, path)
+    return F.when(F.schema_of_variant(sub).isin(*_VARIANT_INTEGER_TYPES), F.try_variant_get(sub, "$", "bigint"))
+
+
 def json_string_type_ok(v: Column, path: str) -> Column:
     """False when a non-null value at ``path`` is not a JSON string."""
     sub = variant_at(v, path)

@@ -15,13 +15,23 @@ from pyspark.sql import functions as F
 
 from matchday.config import FORM_GRID_K, MATCHES_TOPIC, STANDINGS_TOPIC
 from matchday.operators import messages as msg
-from matchday.operators import quality, reports, responses, results, snapshots, topic_stats
+from matchday.operators import (
+    form_check,
+    quality,
+    ratings,
+    reports,
+    responses,
+    results,
+    snapshots,
+    team_directory,
+    topic_stats,
+)
 from matchday.operators.matches import dedup_matches, merge_matches, staged_batch
 from matchday.operators.names import team_name_variants as name_variants
 from matchday.operators.standings import dedup_standings as dedup_standing_rows
 from matchday.operators.standings import stamp_snapshot as stamp
 from matchday.operators.standings import with_team_metrics
-from matchday.plans import daily, direct, history, ingest, loads, report
+from matchday.plans import daily, direct, history, ingest, loads, replay, report
 from matchday.plans.runs import CATALOG_RUN_TS
 from matchday.schemas import MATCHES_TABLE_DDL, STANDING_KEY
 from matchday.sources.storage import VersionedTable, new_run_dir, read_table, replace_partitions, table_path, write_once
@@ -331,6 +341,19 @@ def team_streaks(spark, tables_dir):
     return results.team_streaks(_t(spark, tables_dir, "matches"))
 
 
+def team_elo_ratings(spark, tables_dir):
+    return ratings.team_elo_ratings(_t(spark, tables_dir, "matches"))
+
+
+def standings_form_consistency(spark, tables_dir):
+    valid = valid_standing_messages(spark, tables_dir, distinct=False)
+    return form_check.standings_form_consistency(valid, _t(spark, tables_dir, "matches"))
+
+
+def build_team_directory(spark, tables_dir):
+    return team_directory.build_team_directory(_t(spark, tables_dir, "api_responses"))
+
+
 def reconcile_standings(spark, tables_dir):
     standings = _t(spark, tables_dir, "standings")
     clean = snapshots.clean_snapshot(standings)
@@ -357,6 +380,13 @@ def load_matches(spark, tables_dir, run_ts=CATALOG_RUN_TS):
     return result.rows
 
 
+def replay_quarantine(spark, tables_dir, run_ts=CATALOG_RUN_TS):
+    """What became of every invalid match message after its numbers were repaired."""
+    work = new_run_dir(spark, "replay")
+    table = _matches_table(spark, tables_dir, work)
+    return replay.replay_quarantine(_t(spark, tables_dir, "match_messages"), table, run_ts, f"{work}/quarantine")
+
+
 def load_standings(spark, tables_dir, run_ts=CATALOG_RUN_TS):
     """The dated standings and team_metrics snapshot loaded from the standings topic."""
     work = new_run_dir(spark, "load-standings")

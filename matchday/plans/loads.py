@@ -76,7 +76,7 @@ class LoadResult:
     quarantined: int
 
 
-def _run_id(run_ts) -> str:
+def run_id(run_ts) -> str:
     return run_ts.strftime("%Y%m%dT%H%M%S")
 
 
@@ -132,8 +132,8 @@ def load_matches(
     # Copies of a record are identical, so the newest-per-key step does not
     # need them removed; quarantine de-duplicates its own rows.
     checked = write_once(with_match_violations(decode_match_log(log, distinct=False)), "checked-matches")
-    run_id = _run_id(run_ts) if stream is None else f"{stream}-{batch_id}"
-    valid, quarantined = _validated(checked, on_invalid, quarantine_path, run_id, "matches batch")
+    run = run_id(run_ts) if stream is None else f"{stream}-{batch_id}"
+    valid, quarantined = _validated(checked, on_invalid, quarantine_path, run, "matches batch")
     upsert_matches(matches, positioned_batch(dedup_matches(valid), run_ts), run_ts, stream, batch_id)
     result = matches.read()
     return LoadResult(result, result.count(), quarantined)
@@ -173,7 +173,7 @@ def load_standings(
     if log.isEmpty():
         return LoadResult(_empty_standings(spark), 0, 0)
     checked = write_once(with_standing_violations(decode_standing_log(log, distinct=False)), "checked-standings")
-    valid, quarantined = _validated(checked, on_invalid, quarantine_path, _run_id(run_ts), "standings batch")
+    valid, quarantined = _validated(checked, on_invalid, quarantine_path, run_id(run_ts), "standings batch")
     snapshot = write_once(standings_batch(valid, run_ts), "standings-snapshot")
     replace_dates(snapshot.select(*STANDINGS_TABLE_COLUMNS), standings)
     replace_dates(snapshot.withColumn("created_at", F.col("ingested_at")).select(*TEAM_METRICS_TABLE_COLUMNS), metrics)
