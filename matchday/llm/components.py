@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchday.sources.storage import shared_dir
+from matchday.sources.storage import shared_dir, write_once
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -26,7 +26,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         )
         lower = labels.join(near, "node").select("node", "component", F.least("component", "near").alias("lower"))
         target = labels.select(F.col("node").alias("lower"), F.col("component").alias("jump"))
-        moved = lower.join(target, "lower").select("node", F.col("component").alias("before"), F.least("lower", "jump").alias("component")).checkpoint()
+        moved = lower.join(target, "lower").select("node", F.col("component").alias("before"), F.least("lower", "jump").alias("component"))
+        moved = write_once(moved, "components")
         labels = moved.select("node", "component")
         if moved.where("component <> before").isEmpty():
             return labels

@@ -24,7 +24,8 @@ from matchday.sources.storage import shared_dir
 
 # Lower-cases A-Z and turns all that is neither letter nor digit into blanks.
 NORMAL = bytes(int(b) if ALPHANUMERIC[b] else 0x20 for b in LOWER)
-BLOCK_BYTES = 1 << 25
+# An automaton takes about 45 times the bytes of its windows.
+BLOCK_BYTES = 1 << 23
 PASSAGES = "array<struct<item_id: long, first_word: int, last_word: int, start: int, end: int>>"
 
 
@@ -78,32 +79,32 @@ def _scanner(windows: dict[bytes, list[int | None]]):
         place = pa.struct([("item_id", pa.int64()), *((c, pa.int32()) for c in ("first_word", "last_word", "start", "end"))])
         for batch in batches:
             counts, found = [], []
-            for text in batch.column("text"):
+            for text in batch.column("row").field("text"):
                 text = text.as_py()
                 words = normal_words(text)
                 counts.append(len(words))
                 found.append(passages(text, words, automaton) if windows else [])
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(counts, pa.int64()), pa.array(found, pa.list_(place))],
-                names=[*batch.schema.names, "_words", "_found"],
+                names=[*batch.schema.names, "words", "found"],
             )
 
     return scan
 
 
-def benchmark_passages(docs: DataFrame, benchmark: DataFrame, words: int = 10) -> DataFrame:
-    """``docs`` with ``_n_words`` and ``_passages``: each benchmark window in it, by words and UTF-8 bytes."""
+def search_documents(docs: DataFrame, benchmark: DataFrame, words: int = 10) -> DataFrame:
+    """``row`` (all columns of a document), ``n_words`` and ``passages``: each benchmark window in it, by words and UTF-8 bytes."""
     windows = benchmark_windows(benchmark, words)
     size = windows.agg(F.sum(F.octet_length("window"))).first()[0] or 0
     blocks = size // BLOCK_BYTES + 1
-    out = docs.withColumns({"_n_words": F.lit(0).cast("long"), "_passages": F.expr(f"cast(array() as {PASSAGES})")})
+    # The caller's columns travel as one, so none clashes with those added here.
+    out = docs.select(F.struct(*docs.columns).alias("row"), F.lit(0).cast("long").alias("n_words"), F.expr(f"cast(array() as {PASSAGES})").alias("passages"))
     for block in range(blocks):
         part = windows.where(F.pmod(F.xxhash64("window"), F.lit(blocks)) == block)
         rows = part.groupBy("window").agg(F.collect_list(F.struct("item_id")).alias("items")).collect()
         scan = _scanner({bytes(r.window): [i.item_id for i in r.items] for r in rows})
-        found = out.mapInArrow(scan, f"{_ddl(out)}, _words long, _found {PASSAGES}")
-        both = {"_n_words": F.col("_words"), "_passages": F.concat("_passages", "_found")}
-        out = found.withColumns(both).drop("_words", "_found")
+        found = out.mapInArrow(scan, f"{_ddl(out)}, words long, found {PASSAGES}")
+        out = found.select("row", F.col("words").alias("n_words"), F.concat("passages", "found").alias("passages"))
         if blocks > 1:  # one automaton in memory at a time
             shared_dir(docs.sparkSession)
             out = out.checkpoint()
@@ -116,23 +117,23 @@ def _ddl(df: DataFrame) -> str:
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame, words: int = 10) -> DataFrame:
     """Per document: its words, those inside benchmark passages, the items found and a digest of them."""
-    found = benchmark_passages(docs.select("doc_id", "text"), benchmark, words).drop("text")
-    inside = F.flatten(F.transform("_passages", lambda p: F.sequence(p.first_word, p.last_word)))
-    items = F.array_compact(F.array_distinct(F.transform("_passages", lambda p: p.item_id.cast("string"))))
+    found = search_documents(docs.select("doc_id", "text"), benchmark, words)
+    inside = F.flatten(F.transform("passages", lambda p: F.sequence(p.first_word, p.last_word)))
+    items = F.array_compact(F.array_distinct(F.transform("passages", lambda p: p.item_id.cast("string"))))
     return found.select(
-        "doc_id",
-        F.col("_n_words").alias("n_words"),
+        "row.doc_id",
+        "n_words",
         F.size(F.array_distinct(inside)).cast("long").alias("n_hit"),
         F.size(items).cast("long").alias("n_items"),
         F.sha2(F.concat_ws(",", F.array_sort(items)), 256).alias("items_sha256"),
-        (F.size("_passages") > 0).alias("contaminated"),
-        F.col("_passages").alias("passages"),
+        (F.size("passages") > 0).alias("contaminated"),
+        "passages",
     )
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, words: int = 10) -> DataFrame:
     """The documents that hold no benchmark passage, with all their columns."""
-    return benchmark_passages(docs, benchmark, words).where(F.size("_passages") == 0).select(docs.columns)
+    return search_documents(docs, benchmark, words).where(F.size("passages") == 0).select("row.*")
 
 
 def document_contamination(spark: SparkSession, folder: str) -> DataFrame:

@@ -64,26 +64,28 @@ def poisson_table(rates: DataFrame) -> DataFrame:
 def mix_sources(docs: DataFrame, weights: DataFrame, seed: int = 0) -> DataFrame:
     """The mix: the columns of ``docs`` and ``_copy``, from 1, dealt out in an order hashed from ``seed``.
 
-    ``weights`` has ``source`` and ``weight`` in any unit.
+    ``weights`` has ``source`` and ``weight`` in any unit.  A column ``_copy`` of ``docs`` is replaced.
     """
     shared_dir(docs.sparkSession)
     table = poisson_table(repetition_rates(docs, weights)).select(F.col("source").alias("_source"), "draws", "sums")
     table = table.checkpoint()
     if table.count() <= BROADCAST_SOURCES:
         table = F.broadcast(table)
-    key = F.xxhash64(F.lit(seed), "doc_id", "text")
+    # The caller's columns travel as one, so none clashes with those added here.
+    rows = docs.select(F.struct(*docs.columns).alias("_row"), F.xxhash64(F.lit(seed), "doc_id", "text").alias("_key"))
 
     def draw(count: Column, turn: Column) -> Column:
         number = hashed_share(F.col("_key"), turn)
         return count + F.size(F.filter("sums", lambda below: below <= number))
 
     counts = F.aggregate(F.sequence(F.lit(1), F.col("draws")), F.lit(0), draw)
-    found = docs.withColumn("_key", key).join(table, F.col("source").eqNullSafe(F.col("_source")))
+    found = rows.join(table, F.col("_row.source").eqNullSafe(F.col("_source")))
     copies = found.withColumn("_count", counts).where("_count > 0").select(
-        *docs.columns, "_key", F.explode(F.sequence(F.lit(1), F.col("_count"))).alias("_copy")
+        "_row", "_key", F.explode(F.sequence(F.lit(1), F.col("_count"))).alias("_copy")
     )
     place = [F.xxhash64(F.col("_key"), F.col("_copy"), F.lit(part)) for part in ("task", "row")]
-    return copies.repartition(place[0]).sortWithinPartitions(place[1]).drop("_key")
+    dealt = copies.repartition(place[0]).sortWithinPartitions(place[1])
+    return dealt.select(*(F.col("_row").getField(c).alias(c) for c in docs.columns if c != "_copy"), "_copy")
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,8 +14,9 @@ Lookups run over time slices of each passage and conversations are followed by d
 so neither a much quoted passage nor a long conversation has to fit into one task.
 
 Defined results: a null text has no passages; messages without id or time stand alone; repeated
-rows stay and get equal results; equal texts at one time are told apart by ``message_id``; an
-empty table gives an empty result; other columns are ignored.
+rows stay and get equal results; rows that share an id are one message, sent at the earliest of
+their times; of messages sent at one time only the one of greater ``message_id`` can answer the
+other; an empty table gives an empty result; other columns are ignored.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from matchday.sources.storage import shared_dir, write_once
 
 QUOTE = r"^(?:[ \t]*>)+"
 INTRODUCTION = r"^\s*On .{1,200} wrote:\s*$"
-DAY = 2 * 24 * 60 * 60 * 1_000_000  # in steps of half a microsecond
+DAY = 24 * 60 * 60 * 1_000_000
 
 
 def own_text(body: Column) -> Column:
@@ -58,39 +59,34 @@ def passages(messages: DataFrame) -> DataFrame:
 
 
 def latest_writers(said: DataFrame) -> DataFrame:
-    """``message_id, sent_at, passage, source`` for each quoted passage, twice if its message wrote it too.
+    """``message_id, passage, source`` for each quoted passage.
 
     ``said`` has ``message_id``, ``sent_at`` and the passages ``own`` and ``quoted``.  The source is
-    the latest other message (``sent_at, message_id``) that wrote the passage no later, or null.
+    the latest earlier message, by ``(sent_at, message_id)``, that wrote the passage, or null.
     """
-    # A quote looks back from the end of its instant.  If its message writes the passage too, it also
-    # looks back from just before that, as its own copy would hide all earlier ones.
-    before, writes, after = 0, 1, 2
-
-    def placed(passages: Column, place: int) -> Column:
-        return F.transform(passages, lambda p: F.struct(p.alias("passage"), F.lit(place).alias("place")))
-
-    hidden = F.array_intersect("own", "quoted")
-    looks = F.concat(placed(hidden, before), placed(F.col("own"), writes), placed(F.col("quoted"), after))
-    rows = said.select("message_id", "sent_at", F.inline(looks)).withColumns({
-        "written": F.when(F.col("place") == writes, F.struct("sent_at", "message_id")),
-        "step": F.unix_micros("sent_at") * 2 + (F.col("place") == after).cast("int"),
+    # A message looks back before it writes, so its own copy of a passage hides no earlier one.
+    looks, writes = 0, 1
+
+    def placed(column: str, place: int) -> Column:
+        return F.transform(column, lambda p: F.struct(p.alias("passage"), F.lit(place).alias("place")))
+
+    rows = said.select("message_id", "sent_at", F.inline(F.concat(placed("quoted", looks), placed("own", writes))))
+    rows = rows.withColumns({
+        "written": F.when(F.col("place") == writes, F.struct("sent_at", "message_id")), "step": F.unix_micros("sent_at"),
     })
     found = chunked_running_max(rows, ["passage"], "step", "written", "source", chunk=DAY, ties=("message_id", "place"))
-    other = F.when(F.col("source.message_id") != F.col("message_id"), F.col("source"))
-    return found.where(F.col("place") != writes).withColumn("source", other).drop("place", "written", "step")
+    return found.where(F.col("place") == looks).select("message_id", "passage", "source")
 
 
 def link_quotations(messages: DataFrame) -> DataFrame:
     """``message_id, level, passage, origin, origin_sent_at`` for each quoted passage; no origin is null."""
     found = passages(messages.where("message_id is not null and sent_at is not null"))
     quoted = F.when(F.col("level") > 0, F.col("passage"))
-    said = found.groupBy("message_id", "sent_at").agg(
-        F.collect_set(F.when(F.col("level") == 0, F.col("passage"))).alias("own"), F.collect_set(quoted).alias("quoted")
+    said = found.groupBy("message_id").agg(
+        F.min("sent_at").alias("sent_at"),
+        F.collect_set(F.when(F.col("level") == 0, F.col("passage"))).alias("own"), F.collect_set(quoted).alias("quoted"),
     )
-    keys = ["message_id", "sent_at", "passage"]
-    sources = latest_writers(said).groupBy(*keys).agg(F.max("source").alias("source"))
-    return found.where("level > 0").join(sources, keys).select(
+    return found.where("level > 0").join(latest_writers(said), ["message_id", "passage"]).select(
         "message_id", "level", "passage", F.col("source.message_id").alias("origin"), F.col("source.sent_at").alias("origin_sent_at")
     )
 
@@ -108,10 +104,11 @@ def find_parents(messages: DataFrame) -> DataFrame:
 
     def in_order(level: int) -> Column:
         at_level = F.when(F.col("level") == level, F.struct("run", "passage"))
-        return F.transform(F.sort_array(F.collect_list(at_level)), lambda x: x.passage)
+        return F.transform(F.sort_array(F.collect_set(at_level)), lambda x: x.passage)
 
     found = passages(messages.where("message_id is not null and sent_at is not null")).where("level <= 1")
-    said = write_once(found.groupBy("message_id", "sent_at").agg(in_order(0).alias("own"), in_order(1).alias("quoted")), "quotes")
+    said = found.groupBy("message_id").agg(F.min("sent_at").alias("sent_at"), in_order(0).alias("own"), in_order(1).alias("quoted"))
+    said = write_once(said, "quotes")
     keys = said.select("message_id", "sent_at", _with_sequences(F.col("own")).alias("own"), _with_sequences(F.col("quoted")).alias("quoted"))
     sources = latest_writers(keys).where("source is not null").groupBy("message_id").agg(F.collect_set("source").alias("sources"))
     sources = sources.checkpoint()
@@ -144,7 +141,7 @@ def build_conversations(messages: DataFrame) -> DataFrame:
     steps = parents.select("message_id", F.col("parent_id").alias("top"), F.lit(1).alias("depth"))
     while True:
         onward = steps.select(F.col("message_id").alias("top"), F.col("top").alias("next"), F.col("depth").alias("more"))
-        joined = steps.join(onward, "top", "left").checkpoint()
+        joined = write_once(steps.join(onward, "top", "left"), "ancestors")
         steps = joined.select(
             "message_id", F.coalesce("next", "top").alias("top"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth")
         )

@@ -53,7 +53,7 @@ def longest_repeats(words: np.ndarray, row: np.ndarray) -> np.ndarray:
     order = np.lexsort((words, row))
     fresh = np.ones(n, bool)
     fresh[1:] = (words[order[1:]] != words[order[:-1]]) | (row[order[1:]] != row[order[:-1]])
-    rank = np.empty(n, np.int64)
+    rank = np.empty(n, np.int32)  # a copy is kept for every doubling
     rank[order] = np.maximum.accumulate(np.where(fresh, np.arange(n), 0))
     levels = []
     size = 1

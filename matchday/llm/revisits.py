@@ -7,8 +7,8 @@ response's body and headers are taken, with those headers renewed that a 304 ans
 The lookup runs over daily slices of each URL, so a page captured very often is shared out.
 
 Defined results: records without URL or time are never matched; a response of the same instant
-counts as earlier; among equal times the greatest ``record_id`` wins; repeated rows get equal
-results; an empty table gives an empty result; other columns are ignored.
+counts as earlier; among equal times the greatest ``record_id`` wins; repeated revisits get
+equal results, and a response that is stored twice counts once; an empty table gives an empty result; other columns are ignored.
 """
 
 from __future__ import annotations
@@ -44,6 +44,11 @@ def lower_keys(headers: Column) -> Column:
     return F.map_from_arrays(names, F.transform(names, value))
 
 
+def strong(validator: Column) -> Column:
+    """A validator without the mark of a weak one, which a 304 answer may add or leave out."""
+    return F.regexp_replace(validator, "^W/", "")
+
+
 def resolve_revisits(captures: DataFrame) -> DataFrame:
     """One row per revisit: ``outcome``, the response it refers to, merged ``headers`` and ``body``.
 
@@ -63,7 +68,7 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
 
     revisits = rows.where(revisit).join(found, "record_id", "left")
     differs = [F.col("digest") != F.col("found.digest")] + [
-        F.element_at("headers", name) != F.col(f"found.{name.replace('-', '_')}") for name in VALIDATORS
+        strong(F.element_at("headers", name)) != strong(F.col(f"found.{name.replace('-', '_')}")) for name in VALIDATORS
     ]
     changed = F.array_contains(F.array(*[F.coalesce(d, F.lit(False)) for d in differs]), True)
     judged = revisits.select(
@@ -71,7 +76,8 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
         F.when(F.col("found").isNull(), "missing").when(changed, "changed").otherwise("resolved").alias("outcome"),
         F.col("found.record_id").alias("response_id"),
     )
-    stored = captures.where("kind = 'response'").select(
+    responses = captures.where("kind = 'response'").dropDuplicates(["record_id"])
+    stored = responses.select(
         F.col("record_id").alias("stored_id"), lower_keys(F.col("headers")).alias("headers"), "body"
     )
     joined = judged.join(stored, (F.col("response_id") == F.col("stored_id")) & (F.col("outcome") == "resolved"), "left")

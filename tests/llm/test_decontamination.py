@@ -3,8 +3,10 @@
 import hashlib
 import re
 
+from pyspark.sql import functions as F
+
 from matchday.llm import decontamination
-from matchday.llm.decontamination import benchmark_passages, contamination_report, drop_contaminated
+from matchday.llm.decontamination import contamination_report, drop_contaminated, search_documents
 
 ITEM = "The quick brown fox jumps over the lazy dog while seven wizards mix potions"
 ITEMS = [(1, ITEM), (10, "Tiny item"), (2, "tiny ITEM!"), (3, None), (4, " .. "), (5, "Ünïcode wörds"), (1, ITEM), (None, "no id here")]
@@ -42,12 +44,13 @@ def test_report_matches_a_plain_search(spark, documents, monkeypatch):
 
 def test_passages_point_into_the_text(spark, documents):
     docs = documents((1, "Été. Tiny--item, ok"))
-    (row,) = benchmark_passages(docs, spark.createDataFrame(ITEMS, "item_id long, text string")).collect()
-    assert {docs.first().text.encode()[p.start : p.end] for p in row._passages} == {b"Tiny--item"}
+    (row,) = search_documents(docs, spark.createDataFrame(ITEMS, "item_id long, text string")).collect()
+    assert {docs.first().text.encode()[p.start : p.end] for p in row.passages} == {b"Tiny--item"}
 
 
 def test_clean_documents_stay(spark, documents):
-    docs = documents(*enumerate(TEXTS)).withColumnRenamed("lang", "item_id")
+    clashing = {"lang": "item_id", "n_chars": "words", "source": "passages"}
+    docs = documents(*enumerate(TEXTS)).withColumnsRenamed(clashing).withColumn("_words", F.lit(1))
     benchmark = spark.createDataFrame(ITEMS, "item_id long, text string")
     kept = drop_contaminated(docs, benchmark)
     assert kept.columns == docs.columns

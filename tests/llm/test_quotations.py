@@ -67,3 +67,14 @@ def test_repeating_a_quote_does_not_hide_its_origin(spark):
     rows = [(1, 1, "ann", "Same words"), (2, 1, "bob", "Same words\n> Same words"), (3, 2, "cat", "> Same words\nSame words")]
     assert {r.message_id: r.parent_id for r in build_conversations(table(spark, rows)).collect()} == {1: None, 2: 1, 3: 2}
     assert {(r.message_id, r.origin) for r in link_quotations(table(spark, rows)).collect()} == {(2, 1), (3, 2)}
+
+
+def test_mutual_quotes_at_one_instant_end(spark):
+    rows = [(1, 1, "ann", "Thanks\n> Thanks"), (2, 1, "bob", "Thanks\n> Thanks"), (3, 1, "cat", "> Thanks")]
+    assert {r.message_id: r.parent_id for r in build_conversations(table(spark, rows)).collect()} == {1: None, 2: 1, 3: 2}
+
+
+def test_an_id_with_two_times_counts_from_the_earlier(spark):
+    rows = [(1, 1, "ann", "First\n> Second"), (2, 2, "bob", "Second\n> First"), (1, 3, "ann", "First\n> Second")]
+    got = [(r.message_id, r.parent_id) for r in build_conversations(table(spark, rows)).collect()]
+    assert sorted(got, key=str) == [(1, None), (1, None), (2, 1)]

@@ -48,3 +48,10 @@ def test_repeated_rows_and_empty_tables(spark):
     captures = spark.createDataFrame([row, row], SCHEMA)
     assert resolve_revisits(captures).count() == 2
     assert resolve_revisits(captures.limit(0)).count() == 0
+
+
+def test_a_response_stored_twice_and_a_weak_validator(spark):
+    full = (1, "a.org", START, "response", {"ETag": '"v1"'}, None, "page", 0)
+    revisit = (2, "a.org", START + dt.timedelta(1), "revisit", {"ETag": 'W/"v1"'}, None, None, 0)
+    (row,) = resolve_revisits(spark.createDataFrame([full, full, revisit], SCHEMA)).collect()
+    assert (row.outcome, row.response_id, row.body) == ("resolved", 1, "page")

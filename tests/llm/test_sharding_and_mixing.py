@@ -37,8 +37,9 @@ def test_empty_tables_and_clashing_names(documents):
     docs = documents((1, "a"), (1, "a")).withColumnRenamed("lang", "shard").withColumnRenamed("n_chars", "weight")
     assert assign_shards(docs.limit(0), 8).count() == 0
     assert with_shards(docs, 8).columns == docs.columns
+    docs = docs.withColumnRenamed("shard", "sums").withColumn("draws", F.lit(1)).withColumn("_count", F.lit(1))
     mixed = mix_sources(docs, smoothed_weights(docs))
-    assert mixed.columns == [*docs.columns, "_copy"]
+    assert mixed.columns == [*docs.columns, "_copy"] and mixed.count() >= 0
     assert mix_sources(docs.limit(0), smoothed_weights(docs)).count() == 0
 
 
