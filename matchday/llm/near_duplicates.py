@@ -279,10 +279,13 @@ def _placed(members: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """One document of each group, the one with the smallest id; rows without an id all stay."""
+    """One document of each group, the one with the smallest id; rows without an id all stay.
+
+    Different texts that share the kept id all stay, as nothing tells which of them the group holds.
+    """
     groups = near_duplicate_groups(docs, words, percent)
     keep = groups.where("doc_id = component_id").select("doc_id").distinct()
-    ordered = Window.partitionBy("doc_id").orderBy(F.lit(0))
+    ordered = Window.partitionBy("doc_id", F.xxhash64("text")).orderBy(F.lit(0))
     place = "_place"
     while place in docs.columns:
         place += "_"

@@ -93,3 +93,8 @@ def test_crowded_nodes_are_searched_in_parts(spark):
         (a[1], b[1]) for a in rows for b in rows
         if a[1] < b[1] and a[0] == b[0] and a[3] != b[3] and 100 * min(a[2], b[2]) >= 80 * max(a[2], b[2])
     }
+
+
+def test_different_texts_under_one_id_stay(documents):
+    kept = drop_near_duplicates(documents((1, "one text of its own"), (1, "quite another text"), (1, "one text of its own")))
+    assert sorted(r.text for r in kept.collect()) == ["one text of its own", "quite another text"]
