@@ -137,16 +137,19 @@ def build_conversations(messages: DataFrame) -> DataFrame:
     """
     shared_dir(messages.sparkSession)
     parents = find_parents(messages).checkpoint()
-    # ``top`` is the farthest ancestor found so far; each step doubles the distance.
-    steps = parents.select("message_id", F.col("parent_id").alias("top"), F.lit(1).alias("depth"))
+    # ``top`` is the farthest ancestor found so far; each step doubles the distance for those not yet at the opening.
+    going = parents.select("message_id", F.col("parent_id").alias("top"), F.lit(1).alias("depth"))
+    arrived = going.limit(0)
     while True:
+        steps = arrived.union(going)
         onward = steps.select(F.col("message_id").alias("top"), F.col("top").alias("next"), F.col("depth").alias("more"))
-        joined = write_once(steps.join(onward, "top", "left"), "ancestors")
-        steps = joined.select(
-            "message_id", F.coalesce("next", "top").alias("top"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth")
-        )
-        if joined.where("next is not null").isEmpty():
+        joined = write_once(going.join(onward, "top", "left"), "ancestors")
+        arrived = arrived.union(joined.where("next is null").select("message_id", "top", "depth"))
+        going = joined.where("next is not null").select("message_id", F.col("next").alias("top"), F.col("depth") + F.col("more"))
+        going = going.toDF("message_id", "top", "depth")
+        if going.isEmpty():
             break
+    steps = arrived
     placed = messages.select("message_id", "sent_at", "author", own_text(F.col("body")).alias("text"))
     placed = placed.join(parents, "message_id", "left").join(steps, "message_id", "left").select(
         F.coalesce("top", "message_id").alias("conversation_id"), "message_id", "parent_id",
