@@ -21,8 +21,8 @@ from matchday.operators.responses import (
     validate_match_records,
 )
 from matchday.schemas import MATCH_FIELDS
-from matchday.sources.storage import replace_partitions
-from matchday.sources.topics import ParquetTopicLog
+from matchday.sources.storage import replace_partitions, write_once
+from matchday.sources.topics import KafkaTopic, ParquetTopicLog
 
 MESSAGE_COLUMNS = ["response_id", "position", "topic", "key", "value"]
 
@@ -33,11 +33,12 @@ def fixture_records_checked(responses: DataFrame, leagues=CONFIGURED_LEAGUES, se
 
 
 def match_messages_from_records(records: DataFrame) -> DataFrame:
-    valid = records.where(F.size("violations") == 0)
+    """A message for each valid record; an invalid one has its ``violations`` and no key or value."""
+    valid = F.size("violations") == 0
     value = F.to_json(F.struct(*[F.col(n) for n, _ in MATCH_FIELDS]), {"ignoreNullFields": "false"})
-    return valid.select(
+    return records.select(
         "response_id", "position", F.lit(MATCHES_TOPIC).alias("topic"),
-        F.col("match_id").cast("string").alias("key"), value.alias("value"),
+        F.when(valid, F.col("match_id").cast("string")).alias("key"), F.when(valid, value).alias("value"), "violations",
     )
 
 
@@ -47,32 +48,32 @@ def standing_messages(responses: DataFrame, leagues=CONFIGURED_LEAGUES, season=C
     return enc.select("response_id", "position", F.lit(STANDINGS_TOPIC).alias("topic"), "key", "value")
 
 
-def ingest_messages(responses: DataFrame, leagues=CONFIGURED_LEAGUES, season=CONFIGURED_SEASON):
-    """``(messages, quarantined)``: the messages to publish and the rejected records."""
-    records = fixture_records_checked(responses, leagues, season)
-    matches = match_messages_from_records(records)
-    quarantined = records.where(F.size("violations") > 0).select(
-        "response_id", "position", "violations"
-    )
-    return matches.unionByName(standing_messages(responses, leagues, season)), quarantined
+def ingest_messages(responses: DataFrame, leagues=CONFIGURED_LEAGUES, season=CONFIGURED_SEASON) -> DataFrame:
+    """The messages of both topics, with the rejected records among them told by their ``violations``."""
+    matches = match_messages_from_records(fixture_records_checked(responses, leagues, season))
+    standings = standing_messages(responses, leagues, season).withColumn("violations", F.expr("cast(array() as array<string>)"))
+    return matches.unionByName(standings)
 
 
 def ingest_responses(
     responses: DataFrame,
-    matches_log: ParquetTopicLog,
-    standings_log: ParquetTopicLog,
+    matches_log: ParquetTopicLog | KafkaTopic,
+    standings_log: ParquetTopicLog | KafkaTopic,
     run_ts,
     quarantine_path: str | None = None,
     leagues=CONFIGURED_LEAGUES,
     season=CONFIGURED_SEASON,
 ) -> DataFrame:
-    """Publish the messages of the landed responses to both topic logs.
+    """Publish the messages of the landed responses to both topics.
 
     Returns the produced messages (``response_id, position, topic, key,
     value``).
     """
-    messages, quarantined = ingest_messages(responses, leagues, season)
+    # Written once, so that no body is parsed again for the other topic, the quarantine or the result.
+    checked = write_once(ingest_messages(responses, leagues, season), "ingested-messages")
+    messages = checked.where(F.size("violations") == 0)
     if quarantine_path is not None:
+        quarantined = checked.where(F.size("violations") > 0).select("response_id", "position", "violations")
         run_id = run_ts.strftime("%Y%m%dT%H%M%S")
         replace_partitions(quarantined.withColumn("run_id", F.lit(run_id)), quarantine_path, "run_id")
     for log in (matches_log, standings_log):
