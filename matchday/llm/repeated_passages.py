@@ -1,17 +1,17 @@
-"""Remove passages that an earlier document already holds, by distributed prefix doubling.
+"""Remove passages that an earlier document already holds, by fingerprints of their halves.
 
-Every stretch of ``LENGTH`` bytes is named by the pair of its halves' ranks; Spark groups equal
-names and finds the first document of each.  Sorting all byte positions at every doubling would
-shuffle many times the corpus, so positions leave as early as possible:
+Every stretch of ``LENGTH`` bytes is named by the pair of its halves' fingerprints, which are doubled
+once; Spark groups equal names and finds the first document of each.  Sorting all byte positions at
+every doubling would shuffle many times the corpus, so positions leave as early as possible:
 
-1.  Ranks of half a passage are compared first, only at anchors: the half with the smallest
-    rank within each passage.  Equal passages have equal anchors.  Unique ones leave.
+1.  Half passages are compared first, only at anchors: the half with the smallest fingerprint
+    within each passage.  Equal passages have equal anchors.  Unique ones leave.
 2.  All passages that share an anchor are named together by the longer stretch they cover.
     For each different stretch, the half and the bytes to one side of it are compared next, and
     only where those repeat is each of its passages named too.
 3.  Names whose first document has a smaller ``doc_id`` mark the bytes to remove.
 
-Ranks are 64-bit fingerprints, so no global sort order has to be agreed on.
+Fingerprints have 64 bits; the code calls them ranks, as only their order and equality are used.
 
 Defined results: a null text is empty; texts shorter than a passage stay whole; rows without
 ``doc_id`` stay whole and take nothing from others; rows that repeat a ``doc_id`` are taken as
