@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from matchday.config import FORM_GRID_K, MATCHES_TOPIC, STANDINGS_TOPIC
 from matchday.operators import messages as msg
 from matchday.operators import (
+    backfill,
     form_check,
     quality,
     ratings,
@@ -31,7 +32,7 @@ from matchday.operators.names import team_name_variants as name_variants
 from matchday.operators.standings import dedup_standings as dedup_standing_rows
 from matchday.operators.standings import stamp_snapshot as stamp
 from matchday.operators.standings import with_team_metrics
-from matchday.plans import daily, direct, history, ingest, loads, replay, report
+from matchday.plans import changes, daily, direct, history, ingest, loads, replay, report
 from matchday.plans.runs import CATALOG_RUN_TS
 from matchday.schemas import MATCHES_TABLE_DDL, STANDING_KEY
 from matchday.sources.storage import VersionedTable, new_run_dir, read_table, replace_partitions, table_path, write_once
@@ -354,6 +355,10 @@ def build_team_directory(spark, tables_dir):
     return team_directory.build_team_directory(_t(spark, tables_dir, "api_responses"))
 
 
+def plan_backfill(spark, tables_dir):
+    return backfill.plan_backfill(_t(spark, tables_dir, "api_responses"))
+
+
 def reconcile_standings(spark, tables_dir):
     standings = _t(spark, tables_dir, "standings")
     clean = snapshots.clean_snapshot(standings)
@@ -380,6 +385,15 @@ def load_matches(spark, tables_dir, run_ts=CATALOG_RUN_TS):
     return result.rows
 
 
+def publish_match_changes(spark, tables_dir, run_ts=CATALOG_RUN_TS):
+    """The matches that a load of the matches topic adds or changes, each sent as a message."""
+    work = new_run_dir(spark, "match-changes")
+    table = _matches_table(spark, tables_dir, work)
+    before = table.read()
+    after = loads.load_matches(_t(spark, tables_dir, "match_messages"), table, run_ts, f"{work}/quarantine").rows
+    return changes.publish_match_changes(before, after, ParquetTopicLog(spark, f"{work}/changes", "match-changes"), run_ts)
+
+
 def replay_quarantine(spark, tables_dir, run_ts=CATALOG_RUN_TS):
     """What became of every invalid match message after its numbers were repaired."""
     work = new_run_dir(spark, "replay")

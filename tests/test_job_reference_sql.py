@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from matchday.plans import catalog, direct, history, loads
+from matchday.plans import catalog, changes, direct, history, loads
 from tests.conftest import assert_same_rows, duck_for
 
 CASES = {
@@ -14,6 +14,7 @@ CASES = {
     "load_standings": (catalog.load_standings, loads.LOAD_STANDINGS_SQL),
     "skip_empty_batch": (catalog.skip_empty_batch, loads.SKIP_EMPTY_BATCH_SQL),
     "append_table": (catalog.append_table, loads.APPEND_TABLE_SQL),
+    "publish_match_changes": (catalog.publish_match_changes, changes.PUBLISH_MATCH_CHANGES_SQL),
     "count_rows": (catalog.count_rows, loads.COUNT_ROWS_SQL),
     "rebuild_snapshot_history": (catalog.rebuild_snapshot_history, history.REBUILD_SNAPSHOT_HISTORY_SQL),
     "responses_to_matches": (catalog.responses_to_matches, direct.RESPONSES_TO_MATCHES_SQL),

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from matchday.operators import messages, quality, responses
 from matchday.operators.quality import ValidationError
-from matchday.plans import catalog, history, loads
+from matchday.plans import catalog, changes, history, loads
 from matchday.schemas import MATCHES_TABLE_DDL, STANDINGS_TABLE_DDL, TOPIC_LOG_DDL
 from matchday.sources.storage import VersionedTable, replace_partitions
+from matchday.sources.topics import ParquetTopicLog
 from matchday.streaming import loads as streams
 
 RUN_TS = dt.datetime(2025, 7, 1, tzinfo=dt.timezone.utc)
@@ -182,3 +183,19 @@ def test_repeated_keys_keep_a_response_usable(spark):
     ddl = "response_id long, endpoint string, league_id int, season int, http_status int, body string, fetched_at timestamp"
     (row,) = responses.triage_responses(spark.createDataFrame([(1, "fixtures", 39, 2024, 200, body, RUN_TS)], ddl)).collect()
     assert (row.outcome, row.usable) == ("ok", True)
+
+
+def test_a_repeated_load_publishes_no_change(spark):
+    work = folder()
+    table = VersionedTable(spark, f"{work}/matches", MATCHES_TABLE_DDL, "match_id")
+    topic = ParquetTopicLog(spark, f"{work}/changes", "match-changes")
+
+    def load(*rows):
+        before = table.read()
+        after = loads.load_matches(log(spark, *rows), table, RUN_TS).rows
+        return {r.match_id: (r.change, r.prev_home_score, r.home_score) for r in changes.publish_match_changes(before, after, topic, RUN_TS).collect()}
+
+    assert load(match(1), match(2, 2)) == {1: ("insert", None, 0), 2: ("insert", None, 0)}
+    assert load(match(1), match(2, 2)) == {}
+    assert load(match(3, score=1), match(4, score=2)) == {1: ("update", 0, 2)}
+    assert [r.key for r in topic.read().collect()].count(b"1") == 2
