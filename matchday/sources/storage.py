@@ -97,7 +97,7 @@ class VersionedTable:
 
     COMMIT_DDL = "version bigint, path string, stream string, batch_id bigint, folders array<string>"
 
-    def __init__(self, spark: SparkSession, root: str, ddl: str, key: str | None = None, parts: int = 64):
+    def __init__(self, spark: SparkSession, root: str, ddl: str, key: str | None = None, parts: int = 16):
         self.spark = spark
         self.root = root.rstrip("/")
         self.ddl = ddl
