@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,8 +17,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     shared_dir(links.sparkSession)
     ends = [F.struct(F.col(x).alias("a"), F.col(y).alias("b")) for x, y in ("ab", "ba")]
-    edges = links.select(F.inline(F.array(*ends))).checkpoint()
-    labels = edges.groupBy(F.col("a").alias("node")).agg(F.least(F.col("node"), F.min("b")).alias("component")).checkpoint()
+    edges = write_once(links.select(F.inline(F.array(*ends))), "links")
+    labels = edges.groupBy(F.col("a").alias("node")).agg(F.least(F.col("node"), F.min("b")).alias("component"))
+    labels = write_once(labels, "components")
     while True:
         near = (
             edges.join(labels, edges.b == labels.node)
@@ -31,3 +33,25 @@ def connected_components(links: DataFrame) -> DataFrame:
         labels = moved.select("node", "component")
         if moved.where("component <> before").isEmpty():
             return labels
+
+
+class Joins:
+    """Which of a task's numbered components have been joined."""
+
+    def __init__(self, count: int):
+        self.above = np.arange(count)
+
+    def top(self, one: int) -> int:
+        while self.above[one] != one:
+            one = self.above[one]
+        return one
+
+    def apart(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Whether the components of each pair are still apart."""
+        while (self.above != (higher := self.above[self.above])).any():
+            self.above = higher
+        return self.above[a] != self.above[b]
+
+    def join(self, a: int, b: int) -> None:
+        """Join two components, each given by its ``top``."""
+        self.above[max(a, b)] = min(a, b)

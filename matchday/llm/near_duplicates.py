@@ -3,11 +3,13 @@
 1.  Shingles found in many documents are put last in a common order of all shingles.
 2.  Documents with equal sets become one.  Each set is sent to a node for every shingle among
     its first few in that order: sets that are similar enough always meet in one of them.
-3.  In each node a tree over count vectors (``count_tree``) finds the pairs whose overlap can
-    reach the threshold.  Finer vectors thin them out, and the texts of those left are compared.
-4.  Linked documents form components.  A large group of near copies would yield all its pairs,
+3.  Linked documents form components.  A large group of near copies would yield all its pairs,
     so sets are first compared with one set of each node, twice; after that only pairs of
     different components are looked for.  No link between components is lost.
+4.  In each node a tree over count vectors (``count_tree``) finds the pairs whose overlap can
+    reach the threshold, and joins their components into clusters.  Every set then goes once to
+    its cluster, where the same search compares the shingles themselves.  Both searches hand on
+    only what joins two components, so their results grow with the sets and not with the pairs.
 
 Defined results: a document without text or words has no shingles and is linked with nothing;
 rows that repeat an id or a text get the same component; a row without ``doc_id`` takes the
@@ -25,18 +27,20 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from matchday.llm.components import connected_components
+from matchday.llm.components import Joins, connected_components
 from matchday.llm.count_tree import CountTree, count_vectors, pairs_may_link, read_vectors
-from matchday.llm.shingles import shingle_sets
+from matchday.llm.shingles import SharedCounts, shingle_sets
 from matchday.llm.text_arrays import slices
-from matchday.llm.thinning import possible_members
+from matchday.llm.thinning import freed_shuffles, possible_members
 from matchday.sources.storage import shared_dir, write_once
 
 # At most this many shingles count as frequent, whatever the size of the corpus.
 FREQUENT = 1 << 16
 COUNTED_AT_ONCE = 1 << 20
-# Nodes with more sets than this are searched in parts of about as many.
-PART_ROWS = 1 << 12
+# Nodes whose sets hold more shingles than this are searched in parts of about as many.
+PART_LOAD = 1 << 21
+# What a set weighs in a search besides its shingles.
+SET_LOAD = 64
 
 
 def frequent_shingles(docs: DataFrame, words: int) -> np.ndarray:
@@ -60,7 +64,7 @@ def frequent_shingles(docs: DataFrame, words: int) -> np.ndarray:
                 held = []
 
     counts = docs.select("text").mapInArrow(repeats, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-    counts = counts.checkpoint()
+    counts = write_once(counts, "shingle-counts")
     total = counts.agg(F.sum("n")).first()[0] or 0
     common = counts.where(F.col("n") > total / FREQUENT).select("shingle").toArrow()
     return np.sort(common.column("shingle").to_numpy().view(np.uint64))
@@ -131,21 +135,35 @@ def nearest_centres(links: DataFrame) -> DataFrame:
     return near.groupBy("node").agg(F.min_by("other", F.xxhash64("other")).alias("component"))
 
 
-def search_groups(members: DataFrame, percent: int, part_rows: int = PART_ROWS) -> DataFrame:
+def mixed_nodes(placed: DataFrame) -> DataFrame:
+    """The sets of nodes that hold several components, with ``n``, the load of the node.
+
+    Long texts that share a passage meet in many nodes; of nodes with the same sets one is enough.
+    """
+    nodes = placed.groupBy("node").agg(
+        F.sum("load").alias("n"), F.min("component").alias("least"), F.max("component").alias("most"),
+        F.bit_xor(F.xxhash64("id", "size")).alias("print1"), F.bit_xor(F.xxhash64("size", "id")).alias("print2"),
+    )
+    nodes = nodes.where("least < most").groupBy("n", "print1", "print2").agg(F.min("node").alias("node"))
+    return placed.join(nodes.select("node", "n"), "node")
+
+
+def search_groups(members: DataFrame, percent: int, part_load: int = PART_LOAD) -> DataFrame:
     """``members`` with ``group`` and ``side``: what one tree search has to hold.
 
-    A node of up to ``part_rows`` sets is one group.  A larger one is cut into parts of similar
+    A node with a load of up to ``part_load`` is one group.  A larger one is cut into parts of similar
     sizes, where a large component has parts of its own.  Each two parts that can hold a pair of
     different components form a group with two sides; a part with several components also is one.
     """
     columns = ["id", "size", "component"]
-    usual = members.where(F.col("n") <= part_rows).select(F.col("node").alias("group"), F.lit(0).alias("side"), *columns)
+    usual = members.where(F.col("n") <= part_load).select(F.col("node").alias("group"), F.lit(0).alias("side"), *columns)
     # Similar sets lie in one band of sizes or in neighbouring ones; the margin covers rounding.
     width = math.log(100 / min(percent, 99) * 1.001)
-    crowded = members.where(F.col("n") > part_rows).withColumn("band", F.floor(F.log("size") / width)).checkpoint()
-    held = crowded.groupBy("node", "band", "component").agg(F.count(F.lit(1)).alias("rows"))
-    held = held.withColumn("alone", F.when(F.col("rows") > part_rows // 2, F.col("component")))
-    pools = held.groupBy("node", "band", "alone").agg(F.ceil(F.sum("rows") / part_rows).alias("parts"))
+    crowded = members.where(F.col("n") > part_load).withColumn("band", F.floor(F.log("size") / width))
+    crowded = write_once(crowded, "crowded-nodes")
+    held = crowded.groupBy("node", "band", "component").agg(F.sum("load").alias("load"))
+    held = held.withColumn("alone", F.when(F.col("load") > part_load // 2, F.col("component")))
+    pools = held.groupBy("node", "band", "alone").agg(F.ceil(F.sum("load") / part_load).alias("parts"))
     alone = held.where("alone is not null").select("node", "band", "component", "alone")
     placed = crowded.join(alone, ["node", "band", "component"], "left").withColumn("pool", F.xxhash64("node", "band", "alone"))
     pools = pools.withColumn("pool", F.xxhash64("node", "band", "alone"))
@@ -163,30 +181,47 @@ def search_groups(members: DataFrame, percent: int, part_rows: int = PART_ROWS)
     return usual.unionByName(placed.join(pairs, "part").select("group", "side", *columns))
 
 
-def tree_pairs(members: DataFrame, percent: int) -> DataFrame:
-    """Pairs of different components that share a group and may be similar enough.
+def joining_links(members: DataFrame, percent: int, whole: bool = False) -> DataFrame:
+    """Pairs ``a, b`` of components that hold similar sets in one group; a chain of pairs stands for the rest.
 
-    ``members`` has group, side, id, size, counts and component.  A task reads its groups in order
-    and builds the trees of all complete groups at hand together.
+    ``members`` has group, side, id, size, component and ``points``.  These are count vectors, which
+    only tell that sets may be similar enough, or with ``whole`` the shingles, which settle it.
+    Components that are joined already are not compared again, so a group yields fewer pairs than
+    it has components.  A task reads its groups in order and builds the trees of all complete
+    groups at hand together.
     """
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def found(table: pa.Table) -> Iterator[pa.RecordBatch]:
-            table = table.combine_chunks()
-            group, side, size, ids, component = (table.column(c).to_numpy() for c in ("group", "side", "size", "id", "component"))
-            vectors = table.column("counts").to_pylist()
-            fresh = np.ones(len(group), bool)
-            fresh[1:] = (group[1:] != group[:-1]) | (side[1:] != side[:-1])
-            roots = group[fresh]
-            # The first side is searched against the second, or against itself if it is the only one.
-            a = np.flatnonzero(np.append(True, roots[1:] != roots[:-1]))
-            b = np.append(a[1:], len(roots)) - 1
-            for x, y in CountTree(np.cumsum(fresh), size, read_vectors(vectors), component).pairs(percent, a, b):
-                fits = pairs_may_link(size[x], size[y], [vectors[i] for i in x], [vectors[i] for i in y], percent)
-                x, y = ids[x[fits]], ids[y[fits]]
-                both = np.unique(np.stack([np.minimum(x, y), np.maximum(x, y)], axis=1), axis=0)
-                yield pa.RecordBatch.from_arrays([pa.array(both[:, 0]), pa.array(both[:, 1])], names=["a", "b"])
+    def joined(table: pa.Table) -> pa.RecordBatch:
+        table = table.combine_chunks()
+        group, side, size, component = (table.column(c).to_numpy() for c in ("group", "side", "size", "component"))
+        vectors = table.column("points").to_pylist()
+        if whole:
+            shingles = np.frombuffer(b"".join(vectors), np.uint64)
+            first = np.append(0, np.cumsum(size))
+            vectors = count_vectors(shingles, first)
+            sets = SharedCounts(shingles, first)
+        fresh = np.ones(len(group), bool)
+        fresh[1:] = (group[1:] != group[:-1]) | (side[1:] != side[:-1])
+        roots = group[fresh]
+        # The first side is searched against the second, or against itself if it is the only one.
+        a = np.flatnonzero(np.append(True, roots[1:] != roots[:-1]))
+        b = np.append(a[1:], len(roots)) - 1
+        names, own = np.unique(component, return_inverse=True)
+        joins = Joins(len(names))
+        out: list[tuple[int, int]] = []
+        for x, y in CountTree(np.cumsum(fresh), size, read_vectors(vectors), component).pairs(percent, a, b):
+            apart = joins.apart(own[x], own[y])
+            x, y = x[apart], y[apart]
+            fits = pairs_may_link(size[x], size[y], [vectors[i] for i in x], [vectors[i] for i in y], percent)
+            for i, j in zip(x[fits].tolist(), y[fits].tolist(), strict=True):
+                ends = joins.top(own[i]), joins.top(own[j])
+                if ends[0] != ends[1] and (not whole or sets.similar(i, j, percent)):
+                    joins.join(*ends)
+                    out.append((own[i], own[j]))
+        pairs = names[np.array(out, np.int64).reshape(-1, 2)]
+        return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
 
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
         for batch in batches:
             if not batch.num_rows:
@@ -194,18 +229,34 @@ def tree_pairs(members: DataFrame, percent: int) -> DataFrame:
             group = batch.column("group").to_numpy()
             begins = int(np.searchsorted(group, group[-1]))
             if held and (begins or held[-1].column("group")[-1].as_py() != group[0]):
-                yield from found(pa.Table.from_batches([*held, batch.slice(0, begins)]))
+                yield joined(pa.Table.from_batches([*held, batch.slice(0, begins)]))
                 held = []
             elif begins:
-                yield from found(pa.Table.from_batches([batch.slice(0, begins)]))
+                yield joined(pa.Table.from_batches([batch.slice(0, begins)]))
             held.append(batch.slice(begins))
         if held:
-            yield from found(pa.Table.from_batches(held))
+            yield joined(pa.Table.from_batches(held))
 
-    ordered = members.repartition("group").sortWithinPartitions("group", "side", "size")
+    columns = ["group", "side", "id", "size", "component", "points"]
+    ordered = members.select(columns).repartition("group").sortWithinPartitions("group", "side", "size")
     return ordered.mapInArrow(search, "a long, b long").distinct()
 
 
+def whole_sets(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
+    """``id, size, points``: all shingles of the documents in ``ids``, eight bytes each."""
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, "text"):
+            sets = shingle_sets(part.column("text"), words)
+            points = [sets.values[a:b].tobytes() for a, b in itertools.pairwise(sets.first)]
+            yield pa.RecordBatch.from_arrays(
+                [part.column("id"), pa.array(sets.sizes), pa.array(points, pa.binary())], names=["id", "size", "points"]
+            )
+
+    texts = possible_members(docs.select(F.col("doc_id").cast("long").alias("id"), "text"), ids, "id")
+    return texts.join(ids, "id", "left_semi").mapInArrow(gather, "id long, size long, points binary")
+
+
 def similar_pairs(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs whose shingle sets really are similar enough, compared by their texts."""
 
@@ -220,7 +271,7 @@ def similar_pairs(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -
             linked = 100 * shared >= percent * (a.sizes + b.sizes - shared)
             yield part.select(["a", "b"]).filter(pa.array(linked))
 
-    pairs = pairs.checkpoint()
+    pairs = write_once(pairs, "near-pairs")
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
     texts = possible_members(docs.select(F.col("doc_id").cast("long"), "text"), ids, "doc_id")
     a = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("a_text"))
@@ -235,41 +286,46 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     ``percent`` / 100 or more; a component's id is the smallest ``doc_id`` in it.
     """
     shared_dir(docs.sparkSession)
-    described = write_once(describe_sets(docs, words, percent, frequent_shingles(docs, words)), "shingle-sets")
-    equal = ["n_shingles", "print1", "print2"]
-    firsts = described.where("n_shingles > 0").groupBy(*equal).agg(
-        F.min_by(F.struct("doc_id", "counts", "nodes"), "doc_id").alias("first")
-    )
-    sets = firsts.select(F.col("first.doc_id").alias("id"), F.col("n_shingles").alias("size"), "first.counts", "first.nodes")
-    node = Window.partitionBy("node")
-    members = (
-        sets.where("id is not null")
-        .select("id", "size", F.explode("nodes").alias("node"))
-        .withColumn("n", F.count(F.lit(1)).over(node))
-        .where("n > 1")
-        .checkpoint()
+    with freed_shuffles(docs.sparkSession):
+        described = write_once(describe_sets(docs, words, percent, frequent_shingles(docs, words)), "shingle-sets")
+        equal = ["n_shingles", "print1", "print2"]
+        groups, merged = _components(docs, described, equal, words, percent)
+
+    firsts = described.where("n_shingles > 0").groupBy(*equal).agg(F.min("doc_id").alias("id"))
+    reps = _placed(firsts, groups).select(*equal, F.col("component").alias("id"))
+    reps = _placed(reps, merged).select(*equal, F.col("component").alias("component_id"))
+    return described.select("doc_id", *equal).join(reps, equal, "left").select(
+        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
     )
+
+
+def _components(docs: DataFrame, described: DataFrame, equal: list[str], words: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Components of the distinct sets, and components of these components."""
+    firsts = described.where("n_shingles > 0").groupBy(*equal).agg(F.min_by(F.struct("doc_id", "nodes"), "doc_id").alias("first"))
+    sets = firsts.select(F.col("first.doc_id").alias("id"), F.col("n_shingles").alias("size"), "first.nodes")
+    members = sets.where("id is not null").select("id", "size", F.explode("nodes").alias("node"))
+    members = members.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("node"))).where("n > 1").drop("n")
+    members = write_once(members.withColumn("load", F.col("size") + SET_LOAD), "set-nodes")
     points = described.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("size"), "counts")
-    points = points.join(members.select("id").distinct(), "id", "left_semi").checkpoint()
+    points = write_once(points.join(members.select("id").distinct(), "id", "left_semi"), "set-points")
 
     # First one set is the centre of all nodes it is in; then each node has a centre of its own.
     pairs = centre_pairs(members.withColumn("component", F.col("id")), F.xxhash64("id"))
-    links = similar_pairs(bounded_pairs(pairs, points, percent), docs, words, percent).checkpoint()
+    links = write_once(similar_pairs(bounded_pairs(pairs, points, percent), docs, words, percent), "near-links")
     pairs = centre_pairs(_placed(members, nearest_centres(links)), F.xxhash64("id", "node"))
     links = links.union(similar_pairs(bounded_pairs(pairs, points, percent), docs, words, percent))
     groups = connected_components(links)
 
-    placed = _placed(members, groups)
-    split = placed.withColumn("mixed", F.min("component").over(node) < F.max("component").over(node)).where("mixed")
-    links = similar_pairs(tree_pairs(search_groups(split, percent).join(points.drop("size"), "id"), percent), docs, words, percent)
-    # A group's links to its smallest id stand for all links inside it.
-    components = connected_components(links.union(groups.where("node <> component")))
-
-    reps = firsts.select(*equal, F.col("first.doc_id").alias("node")).join(components, "node", "left")
-    reps = reps.select(*equal, F.coalesce("component", "node").alias("component_id"))
-    return described.join(reps, equal, "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
-    )
+    split = write_once(mixed_nodes(_placed(members, groups)), "mixed-nodes")
+    points = points.withColumnRenamed("counts", "points")
+    clusters = connected_components(joining_links(search_groups(split, percent).join(points, ["id", "size"]), percent))
+    # Each set goes once to the cluster of its component.
+    sets = split.select("id", "size", "load", "component").distinct()
+    sets = sets.join(clusters.toDF("component", "cluster"), "component").withColumnRenamed("cluster", "node")
+    sets = write_once(mixed_nodes(sets), "near-clusters")
+    whole = whole_sets(docs, sets.select("id").distinct(), words)
+    links = joining_links(search_groups(sets, percent).join(whole, ["id", "size"]), percent, whole=True)
+    return groups, connected_components(links)
 
 
 def _placed(members: DataFrame, groups: DataFrame) -> DataFrame:

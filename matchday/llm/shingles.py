@@ -46,3 +46,27 @@ def shingle_sets(texts: pa.Array, words: int) -> ShingleSets:
     fresh[1:] = (values[1:] != values[:-1]) | (row[1:] != row[:-1])
     values, row = values[fresh], row[fresh]
     return ShingleSets(values, row, np.searchsorted(row, np.arange(len(texts) + 1)))
+
+
+class SharedCounts:
+    """Exact comparisons of sets held by one task; row ``r`` owns values[first[r] : first[r + 1]]."""
+
+    def __init__(self, values: np.ndarray, first: np.ndarray):
+        distinct, self.number = np.unique(values, return_inverse=True)
+        self.first = first
+        self.marked = np.zeros(len(distinct), bool)
+        self.row = 0
+        self._mark(True)
+
+    def similar(self, a: int, b: int, percent: int) -> bool:
+        """Whether the Jaccard similarity of rows ``a`` and ``b`` reaches ``percent`` / 100."""
+        if a != self.row:
+            self._mark(False)
+            self.row = a
+            self._mark(True)
+        other = self.number[self.first[b] : self.first[b + 1]]
+        shared = int(np.count_nonzero(self.marked[other]))
+        return 100 * shared >= percent * (int(self.first[a + 1] - self.first[a]) + len(other) - shared)
+
+    def _mark(self, held: bool) -> None:
+        self.marked[self.number[self.first[self.row] : self.first[self.row + 1]]] = held

@@ -4,9 +4,15 @@ import random
 
 import numpy as np
 
-from matchday.llm.components import connected_components
+from matchday.llm.components import Joins, connected_components
 from matchday.llm.count_tree import GROUPS, CountTree, count_vectors
-from matchday.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups, search_groups, tree_pairs
+from matchday.llm.near_duplicates import (
+    drop_near_duplicates,
+    joining_links,
+    mixed_nodes,
+    near_duplicate_groups,
+    search_groups,
+)
 
 
 def shingles(text):
@@ -77,22 +83,49 @@ def test_long_chains_become_one_component(spark):
     assert {tuple(r) for r in connected_components(links).collect()} == {(i, 1) for i in range(1, 41)} | {(50, 50), (60, 50)}
 
 
+def joined(pairs):
+    """The components that pairs of numbers below 400 leave."""
+    joins = Joins(400)
+    for a, b in pairs:
+        joins.join(joins.top(a), joins.top(b))
+    return [joins.top(i) for i in range(400)]
+
+
 def test_crowded_nodes_are_searched_in_parts(spark):
     rng = np.random.default_rng(3)
     sizes = rng.integers(20, 60, 400)
     tokens = [np.sort(np.arange(1, n + 1, dtype=np.uint64) << np.uint64(57)) for n in sizes]
     vectors = count_vectors(np.concatenate(tokens), np.append(0, np.cumsum(sizes)))
     # Most sets of the first node are settled copies in one component; the second node is small.
-    rows = [(5 if i < 380 else 6, i, int(n), 0 if i < 300 else i, 380 if i < 380 else 20) for i, n in enumerate(sizes)]
-    members = spark.createDataFrame(rows, "node long, id long, size long, component long, n long")
-    groups = search_groups(members, 80, part_rows=40)
+    rows = [(5 if i < 380 else 6, i, int(n), 0 if i < 300 else i, 380 if i < 380 else 20, 1) for i, n in enumerate(sizes)]
+    members = spark.createDataFrame(rows, "node long, id long, size long, component long, n long, load long")
+    groups = search_groups(members, 80, part_load=40)
     assert max(r["count"] for r in groups.groupBy("group").count().collect()) < 160
-    counts = spark.createDataFrame([(i, bytearray(v)) for i, v in enumerate(vectors)], "id long, counts binary")
-    got = {tuple(r) for r in tree_pairs(groups.join(counts, "id"), 80).collect()}
-    assert got == {
-        (a[1], b[1]) for a in rows for b in rows
+    links = {
+        (a[3], b[3]) for a in rows for b in rows
         if a[1] < b[1] and a[0] == b[0] and a[3] != b[3] and 100 * min(a[2], b[2]) >= 80 * max(a[2], b[2])
     }
+    for whole, points in ((False, vectors), (True, [t.tobytes() for t in tokens])):
+        points = spark.createDataFrame([(i, bytearray(v)) for i, v in enumerate(points)], "id long, points binary")
+        got = {tuple(r) for r in joining_links(groups.join(points, "id"), 80, whole).collect()}
+        assert {tuple(sorted(pair)) for pair in got} <= links
+        assert joined(got) == joined(links)
+
+
+def test_copies_of_one_group_yield_few_links(spark):
+    tokens = np.arange(1, 101, dtype=np.uint64) << np.uint64(56)
+    rows = [(7, 0, i, 99, i, np.delete(tokens, i % 100).tobytes()) for i in range(300)]
+    members = spark.createDataFrame(rows, "group long, side int, id long, size long, component long, points binary")
+    assert joining_links(members, 80, whole=True).count() == 299
+    assert joining_links(members, 99, whole=True).count() == 200
+
+
+def test_nodes_with_the_same_sets_are_searched_once(spark):
+    rows = [(node, i, 9, i, 1) for node in (1, 2, 3) for i in range(3)] + [(4, 0, 9, 0, 1), (4, 1, 9, 1, 1), (5, 0, 9, 0, 1)]
+    placed = spark.createDataFrame(rows, "node long, id long, size long, component long, load long")
+    assert sorted((r.node, r.id, r.n) for r in mixed_nodes(placed).collect()) == [
+        (1, 0, 3), (1, 1, 3), (1, 2, 3), (4, 0, 2), (4, 1, 2)
+    ]
 
 
 def test_different_texts_under_one_id_stay(documents):
