@@ -97,10 +97,20 @@ def piece_counts(tokenizer: str) -> PieceCounts:
     return PieceCounts(tokenizer)
 
 
+def require_byte_level(tokenizer: str) -> None:
+    """Raise an error for files whose texts are changed or cut in another way before merging."""
+    told = json.loads(tokenizer)
+    cut = told.get("pre_tokenizer") or {}
+    plain = cut.get("type") == "ByteLevel" and cut.get("use_regex", True) and not cut.get("add_prefix_space")
+    if told["model"].get("type") != "BPE" or told.get("normalizer") or not plain:
+        raise ValueError("only byte-level BPE without a normalizer or prefix space can be counted")
+
+
 def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 1024) -> DataFrame:
     """``doc_id, n_bytes, n_tokens, over_limit`` for each document."""
     with open(tokenizer_path, encoding="utf-8") as file:
         tokenizer = file.read()
+    require_byte_level(tokenizer)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = piece_counts(tokenizer)

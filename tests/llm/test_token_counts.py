@@ -30,3 +30,9 @@ def test_counts_match_the_library(documents, path):
 
 def test_empty_table(documents, path):
     assert count_tokens(documents((1, "a")).withColumnRenamed("lang", "n_tokens").limit(0), path).count() == 0
+
+
+def test_other_kinds_of_tokenizers_are_refused(documents):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    with pytest.raises(ValueError, match="byte-level"):
+        count_tokens(documents((1, "a")), path)
