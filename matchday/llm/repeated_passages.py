@@ -1,27 +1,34 @@
 """Remove passages that an earlier document already holds, by fingerprints of their halves.
 
-Every stretch of ``LENGTH`` bytes is named by the pair of its halves' fingerprints, which are doubled
-once; Spark groups equal names and finds the first document of each.  Sorting all byte positions at
-every doubling would shuffle many times the corpus, so positions leave as early as possible:
+Every stretch of ``LENGTH`` bytes is named by the pair of its halves' fingerprints, and documents
+that hold an equal name are found.  Naming all byte positions would shuffle many times the corpus,
+so positions leave as early as possible:
 
 1.  Half passages are compared first, only at anchors: the half with the smallest fingerprint
     within each passage.  Equal passages have equal anchors.  Unique ones leave.
-2.  All passages that share an anchor are named together by the longer stretch they cover.
-    For each different stretch, the half and the bytes to one side of it are compared next, and
-    only where those repeat is each of its passages named too.
-3.  Names whose first document has a smaller ``doc_id`` mark the bytes to remove.
+2.  All passages that share an anchor are named together by the longer stretch they cover.  Where
+    an earlier document holds the same stretch, all of them are removed.
+3.  In the first document of each different stretch, the half and the bytes to one side of it are
+    compared.  Unique ones leave.
+4.  The passages that are left are named one by one.
 
-Fingerprints have 64 bits; the code calls them ranks, as only their order and equality are used.
+Documents are dealt into chunks of a few megabytes.  In each step a chunk sends every different name
+once, packed with others, to the part of the cluster that compares this range of names, and gets one
+bit back for each.  So what is shuffled at once grows as the texts do, and no task gets a very
+frequent passage more than once from each chunk.
+
+Names that decide what is removed have 128 bits, the others 64.  The code calls fingerprints ranks,
+as only their order and equality are used.
 
 Defined results: a null text is empty; texts shorter than a passage stay whole; rows without
 ``doc_id`` stay whole and take nothing from others; rows that repeat a ``doc_id`` are taken as
-copies of one document; an empty table gives an empty result; other columns are ignored.
+copies of one document; an empty table gives an empty result; other columns are ignored.  The
+documents are read once for every step and must be the same each time.
 """
 
 from __future__ import annotations
 
-import itertools
-from collections.abc import Iterator
+from collections.abc import Callable, Generator
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,8 +36,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchday.llm.text_arrays import SpanHasher, covered, mix, slices, utf8
-from matchday.llm.thinning import freed_shuffles, key_bitmap, marked, read_bitmap
+from matchday.llm.text_arrays import SpanHasher, covered, mix, per_row, slices, utf8
+from matchday.llm.thinning import freed_shuffles
 from matchday.sources.storage import shared_dir
 
 LENGTH = 50
@@ -38,10 +45,11 @@ HALF = LENGTH // 2
 REACH = (HALF + 1) // 2
 # Slices of this many bytes keep the arrays of a scan within a core's cache.
 SCANNED_AT_ONCE = 1 << 18
-# Ranks are first compared by this many bytes; a chance match only costs a second look.
-PACKED = 6
-PACKED_AT_ONCE = 1 << 20
-BYTES_A_GROUP = 1 << 22
+# Bytes of text whose names are held at once: by a task that asks, and by one that answers.
+BYTES_A_CHUNK = 1 << 22
+BYTES_A_RANGE = 1 << 24
+# For each step, whether its names come with their first document.
+STEPS = (False, True, False, True)
 
 
 @dataclass
@@ -60,8 +68,9 @@ class Anchors:
         return self.ranks[self.at]
 
     @property
-    def around(self) -> np.ndarray:
-        return mix(self.hasher(self.low, self.high + LENGTH) + (self.at - self.low).astype(np.uint64))
+    def around(self) -> tuple[np.ndarray, np.ndarray]:
+        """Names of the stretch up to the half's end and of the one from its start."""
+        return self.hasher(self.low, self.at + HALF), self.hasher(self.at, self.high + LENGTH)
 
     def take(self, chosen: np.ndarray) -> Anchors:
         return Anchors(self.low[chosen], self.high[chosen], self.at[chosen], self.row[chosen], self.ranks, self.hasher)
@@ -80,17 +89,23 @@ class Anchors:
         )
         return Anchors(low, high, at, row, self.ranks, self.hasher), np.concatenate(names)
 
-    def passages(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Start, row and name of every single passage; a name is the pair of both halves' ranks."""
+    def passages(self) -> Anchors:
+        """Every single passage as a run of its own, held by its first half."""
         sizes = self.high - self.low + 1
         start = np.repeat(self.low - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-        names = mix(self.ranks[start] * np.uint64(3) + mix(self.ranks[start + HALF]))
-        return start, np.repeat(self.row, sizes), names
+        return Anchors(start, start, start, np.repeat(self.row, sizes), self.ranks, self.hasher)
+
+    @property
+    def halves(self) -> tuple[np.ndarray, np.ndarray]:
+        return self.ranks[self.low], self.ranks[self.low + HALF]
 
 
 def find_anchors(data: np.ndarray, bounds: np.ndarray) -> Anchors:
     """Anchors of all passages that lie within one row."""
     hasher = SpanHasher(data)
+    if len(data) < LENGTH:
+        none = np.zeros(0, np.int64)
+        return Anchors(none, none, none, none, none.view(np.uint64), hasher)
     ranks = hasher.windows(HALF)
     # The leading half of a rank and then the place decide, so the leftmost of equal halves wins.
     least = ranks & np.uint64(0xFFFFFFFF00000000) | np.arange(len(ranks), dtype=np.uint64)
@@ -109,148 +124,195 @@ def find_anchors(data: np.ndarray, bounds: np.ndarray) -> Anchors:
     return Anchors(low, high, anchor[low], np.searchsorted(bounds, low, "right") - 1, ranks, hasher)
 
 
-def _signed(values: np.ndarray) -> pa.Array:
-    return pa.array(values.view(np.int64))
+@dataclass
+class Slice:
+    """Some documents of a chunk, and those of their passages that are still compared."""
 
+    ids: np.ndarray
+    data: np.ndarray
+    bounds: np.ndarray
+    found: Anchors
 
-def _named(part: pa.RecordBatch, row: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
-    arrays = [part.column("doc_id").take(pa.array(row)), *map(pa.array, columns.values())]
-    return pa.RecordBatch.from_arrays(arrays, names=["doc_id", *columns])
+    @property
+    def owners(self) -> np.ndarray:
+        return self.ids[self.found.row]
 
 
-def _anchored(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, Anchors]]:
-    for part in slices(batches, "text", SCANNED_AT_ONCE):
-        data, bounds = utf8(part.column("text"))
-        if len(data) >= LENGTH:
-            yield part, bounds, find_anchors(data, bounds)
+def equal_runs(names: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """An order that brings equal names together, and where in it each different one starts."""
+    order = np.argsort(names[0])
+    same = [np.diff(column[order]) == 0 for column in names]
+    if (same[0] & ~same[-1]).any():
+        order = np.lexsort(names[::-1])
+        same = [np.diff(column[order]) == 0 for column in names]
+    return order, np.flatnonzero(np.append(True, ~np.logical_and.reduce(same)))[: len(order)]
 
 
-def repeated_halves(texts: DataFrame) -> DataFrame:
-    """``half``: the lower ``PACKED`` bytes of the anchors' ranks found more than once.
+def firsts(owners: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    return np.minimum.reduceat(owners, starts) if len(starts) else owners[:0]
 
-    Almost all ranks are unique, so they travel packed, many to a row. Rows are grouped by the
-    leading bits of the ranks, into as many groups as keep each one small at any corpus size.
-    """
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    groups = size // BYTES_A_GROUP + 1
-
-    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[np.ndarray] = []
-        for half in itertools.chain((found.half for _, _, found in _anchored(batches)), [None]):
-            if half is not None:
-                held.append(half)
-            if held and (half is None or sum(map(len, held)) >= PACKED_AT_ONCE):
-                ranks, counts = np.unique(np.concatenate(held), return_counts=True)
-                ranks = np.repeat(ranks, np.minimum(counts, 2))
-                group = ((ranks >> np.uint64(32)) * np.uint64(groups) >> np.uint64(32)).astype(np.int64)
-                first = np.flatnonzero(np.diff(group, prepend=-1))
-                data = ranks.view(np.uint8).reshape(-1, 8)[:, :PACKED].tobytes()
-                ends = np.append(first, len(ranks)) * PACKED
-                rows = [data[a:b] for a, b in zip(ends[:-1], ends[1:], strict=True)]
-                yield pa.RecordBatch.from_arrays([pa.array(group[first]), pa.array(rows, pa.binary())], names=["group", "halves"])
-                held = []
-
-    def repeats(table: pa.Table) -> pa.Table:
-        data = np.frombuffer(b"".join(table.column("halves").to_pylist()), np.uint8).reshape(-1, PACKED)
-        ranks = np.zeros((len(data), 8), np.uint8)
-        ranks[:, :PACKED] = data
-        ranks = np.sort(ranks.view(np.int64).reshape(-1))
-        return pa.table({"half": np.unique(ranks[1:][ranks[1:] == ranks[:-1]])})
-
-    return texts.mapInArrow(packed, "group long, halves binary").groupBy("group").applyInArrow(repeats, "half long")
-
-
-def repeated_spans(docs: DataFrame) -> DataFrame:
-    """``doc_id, span``: passages that start in a document with a smaller id.
-
-    A span is the place of its first byte, shifted by 32 bits, and its length.
+
+class Names:
+    """The different names of a chunk, in order.
+
+    Without ``owners`` the question is which names occur more than once, with them which ones
+    an earlier document has.
     """
-    shared_dir(docs.sparkSession)
-    texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
-    owners = [F.min("doc_id").alias("first"), F.max("doc_id").alias("last")]
-
-    with freed_shuffles(docs.sparkSession):
-        repeated = read_bitmap(key_bitmap(repeated_halves(texts), F.col("half")))
-
-    def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, _, found in _anchored(batches):
-            found = found.take(marked(repeated, found.half))
-            yield _named(part, found.row, name=found.around.view(np.int64))
-
-    with freed_shuffles(docs.sparkSession):
-        contexts = texts.mapInArrow(surroundings, "doc_id long, name long").groupBy("name").agg(*owners).checkpoint()
-        # Equal surroundings need no second look: only their first document's passages are named one by one.
-        lookups = read_bitmap(key_bitmap(contexts, F.col("name").bitwiseXOR(F.col("first"))))
-
-    def unsettled(part: pa.RecordBatch, found: Anchors) -> tuple[Anchors, np.ndarray]:
-        found = found.take(marked(repeated, found.half))
-        ids = part.column("doc_id").to_numpy().view(np.uint64)[found.row]
-        return found.take(marked(lookups, found.around ^ ids)).sides()
-
-    def sides(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, _, found in _anchored(batches):
-            found, names = unsettled(part, found)
-            yield _named(part, found.row, name=names.view(np.int64))
-
-    with freed_shuffles(docs.sparkSession):
-        longer = texts.mapInArrow(sides, "doc_id long, name long").groupBy("name").agg(*owners)
-        longer = read_bitmap(key_bitmap(longer.where("first < last"), F.col("name")))
-
-    def singles(part: pa.RecordBatch, found: Anchors) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        found, names = unsettled(part, found)
-        return found.take(marked(longer, names)).passages()
-
-    def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, _, found in _anchored(batches):
-            _, row, names = singles(part, found)
-            yield _named(part, row, name=names.view(np.int64))
-
-    with freed_shuffles(docs.sparkSession):
-        single = texts.mapInArrow(passages, "doc_id long, name long").groupBy("name").agg(*owners)
-        shared = contexts.union(single).where("first < last").select("name", "first").checkpoint()
-        known = read_bitmap(key_bitmap(shared, F.col("name")))
-
-    def spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, bounds, found in _anchored(batches):
-            whole = found.take(marked(repeated, found.half))
-            start, row, names = singles(part, found)
-            length = np.append(whole.high - whole.low + LENGTH, np.full(len(start), LENGTH))
-            start, row, names = np.append(whole.low, start), np.append(whole.row, row), np.append(whole.around, names)
-            at = marked(known, names)
-            place = (start - bounds[row])[at]
-            yield _named(part, row[at], name=names[at].view(np.int64), span=place << 32 | length[at])
-
-    found = texts.mapInArrow(spans, "doc_id long, name long, span long")
-    return found.join(shared, "name").where("doc_id > first").select("doc_id", "span")
+
+    def __init__(self, names: list[np.ndarray], owners: np.ndarray | None = None):
+        order, starts = equal_runs(names)
+        sizes = np.diff(starts, append=len(order))
+        self.place = np.empty(len(order), np.int64)
+        self.place[order] = np.repeat(np.arange(len(starts)), sizes)
+        self.columns = [column[order[starts]] for column in names]
+        if owners is None:
+            self.known = (sizes > 1)[self.place]
+        else:
+            first = firsts(owners[order], starts)
+            self.known = owners > first[self.place]
+            self.columns.append(first.view(np.uint64))
+
+    def ranges(self, count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Which of ``count`` ranges the names lie in, where each of these starts and its size."""
+        lies_in = ((self.columns[0] >> np.uint64(32)) * np.uint64(count) >> np.uint64(32)).astype(np.int64)
+        first = np.flatnonzero(np.diff(lies_in, prepend=-1))
+        return lies_in[first], first, np.diff(first, append=len(lies_in))
+
+    def packed(self, chunk: int, count: int) -> pa.Table:
+        """The names of each range as one row."""
+        lies_in, first, sizes = self.ranges(count)
+        data, width = np.stack(self.columns, 1).tobytes(), 8 * len(self.columns)
+        rows = [data[a:b] for a, b in zip(first * width, (first + sizes) * width, strict=True)]
+        return pa.table({"chunk": np.full(len(rows), chunk), "range": lies_in, "names": pa.array(rows, pa.binary())})
+
+    def found(self, bits: bytes, count: int) -> np.ndarray:
+        """The answer for every name that was given, from the bits of all ranges in order."""
+        _, first, sizes = self.ranges(count)
+        whole = (sizes + 7) // 8 * 8
+        at = np.arange(len(self.columns[0])) + np.repeat(np.cumsum(whole) - whole - first, sizes)
+        return self.known | np.unpackbits(np.frombuffer(bits, np.uint8)).astype(bool)[at][self.place]
+
+
+def compared(table: pa.Table) -> pa.Table:
+    """One bit for each name of a range: whether another chunk has it, or has it in an earlier document."""
+    rows = table.column("names").to_pylist()
+    width = 3 if STEPS[table.column("step")[0].as_py()] else 1
+    names = np.frombuffer(b"".join(rows), np.uint64).reshape(-1, width)
+    order, starts = equal_runs([names[:, i] for i in range(min(width, 2))])
+    sizes = np.diff(starts, append=len(order))
+    found = np.empty(len(order), bool)
+    if width == 1:
+        found[order] = np.repeat(sizes > 1, sizes)
+    else:
+        owners = names[order, 2].view(np.int64)
+        found[order] = owners > np.repeat(firsts(owners, starts), sizes)
+    ends = np.cumsum([len(row) // (8 * width) for row in rows])
+    bits = [np.packbits(part).tobytes() for part in np.split(found, ends[:-1])]
+    return table.select(["chunk", "step", "range"]).append_column("found", pa.array(bits, pa.binary()))
+
+
+def steps(parts: list[Slice]) -> Generator[Names | list[np.ndarray], np.ndarray, None]:
+    """Yields the names of each step and is sent which of them were found; at last, the removed bytes of each slice."""
+    gone = [([], []) for _ in parts]
+
+    def dealt(found: np.ndarray, each: list[np.ndarray]) -> list[np.ndarray]:
+        return np.split(found, np.cumsum([len(x) for x in each])[:-1])
+
+    def pairs(halves: list[tuple[np.ndarray, np.ndarray]]) -> Names:
+        one, other = map(np.concatenate, zip(*halves, strict=True))
+        return Names([mix(one * np.uint64(3) + mix(other)), one], np.concatenate([part.owners for part in parts]))
+
+    def settle(found: np.ndarray) -> None:
+        """Remove the passages that an earlier document has; the others are looked at further."""
+        for part, (start, end), earlier in zip(parts, gone, dealt(found, [p.found.low for p in parts]), strict=True):
+            start.append(part.found.low[earlier])
+            end.append(part.found.high[earlier] + LENGTH)
+            part.found = part.found.take(~earlier)
+
+    # Anchors have small ranks, so these are scrambled to fill all ranges alike.
+    halves = [mix(part.found.half) for part in parts]
+    found = yield Names([np.concatenate(halves)])
+    for part, repeated in zip(parts, dealt(found, halves), strict=True):
+        part.found = part.found.take(repeated)
+
+    settle((yield pairs([part.found.around for part in parts])))
+
+    names = []
+    for part in parts:
+        part.found, name = part.found.sides()
+        names.append(name)
+    found = yield Names([np.concatenate(names)])
+    for part, repeated in zip(parts, dealt(found, names), strict=True):
+        part.found = part.found.take(repeated).passages()
+
+    settle((yield pairs([part.found.halves for part in parts])))
+    yield [covered(np.concatenate(a), np.concatenate(b), len(p.data)) for p, (a, b) in zip(parts, gone, strict=True)]
+
+
+def resumed(texts: pa.Table, answers: pa.Table, step: int, ranges: int) -> tuple[list[Slice], Names | list[np.ndarray]]:
+    """A chunk's slices and what ``steps`` yields after the answers to the first ``step`` questions."""
+    parts = []
+    for part in slices(texts.to_batches(), "text", SCANNED_AT_ONCE):
+        data, bounds = utf8(part.column("text"))
+        parts.append(Slice(part.column("doc_id").to_numpy(), data, bounds, find_anchors(data, bounds)))
+    answers = answers.sort_by("range")
+    bits: list[list[bytes]] = [[] for _ in range(step)]
+    for at, found in zip(answers.column("step").to_pylist(), answers.column("found").to_pylist(), strict=True):
+        bits[at].append(found)
+    asking = steps(parts)
+    asked = next(asking)
+    for found in bits:
+        asked = asking.send(asked.found(b"".join(found), ranges))
+    return parts, asked
+
+
+def what_is_left(part: Slice, gone: np.ndarray) -> pa.RecordBatch:
+    opens = gone.copy()
+    opens[1:] &= ~gone[:-1]
+    heads = part.bounds[:-1][np.diff(part.bounds) > 0]
+    opens[heads] = gone[heads]
+    removed = per_row(gone, part.bounds)
+    ends = np.append(0, np.cumsum(np.diff(part.bounds) - removed))
+    kept = pa.Array.from_buffers(pa.large_binary(), len(removed), [None, pa.py_buffer(ends), pa.py_buffer(part.data[~gone])])
+    columns = [pa.array(part.ids), kept.cast(pa.binary()), pa.array(removed), pa.array(per_row(opens, part.bounds))]
+    return pa.RecordBatch.from_arrays(columns, names=["doc_id", "kept", "n_removed", "n_spans"])
 
 
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     """Per document: ``doc_id``, the bytes ``kept`` and how many were removed in how many runs."""
-    found = repeated_spans(docs)
-    with freed_shuffles(docs.sparkSession):
-        # Written out before the texts are shuffled, so that both never take disk together.
-        spans = found.groupBy(F.col("doc_id").alias("_id")).agg(F.collect_list("span").alias("spans")).checkpoint()
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text"):
-            kept, removed, runs = [], [], []
-            for text, spans in zip(part.column("text"), part.column("spans"), strict=True):
-                data = np.frombuffer((text.as_py() or "").encode(), np.uint8)
-                gone = np.zeros(len(data), bool)
-                if spans.is_valid:
-                    packed = spans.values.to_numpy()
-                    start = packed >> 32
-                    gone = covered(start, start + (packed & 0xFFFFFFFF), len(data))
-                kept.append(data[~gone].tobytes())
-                removed.append(int(gone.sum()))
-                runs.append(int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum()))
-            yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array(kept, pa.binary()), pa.array(removed, pa.int64()), pa.array(runs, pa.int64())],
-                names=["doc_id", "kept", "n_removed", "n_spans"],
-            )
-
-    rows = docs.select(F.col("doc_id").cast("long"), "text").join(spans, F.col("doc_id") == F.col("_id"), "left")
-    return rows.select("doc_id", "text", "spans").mapInArrow(cut, "doc_id long, kept binary, n_removed long, n_spans long")
+    spark = docs.sparkSession
+    shared_dir(spark)
+    rows = docs.select(F.col("doc_id").cast("long"), "text")
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    ranges = size // BYTES_A_RANGE + 1
+    chunk = F.pmod(F.xxhash64("doc_id"), F.lit(size // BYTES_A_CHUNK + 1))
+    texts = rows.where("doc_id is not null").withColumn("chunk", chunk)
+    answers = spark.createDataFrame([], "chunk long, step int, range long, found binary")
+
+    def by_chunk(work: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
+        return texts.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(work, schema)
+
+    def asking(step: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+        def ask(texts: pa.Table, answers: pa.Table) -> pa.Table:
+            _, names = resumed(texts, answers, step, ranges)
+            return names.packed(texts.column("chunk")[0].as_py(), ranges)
+
+        return ask
+
+    for step in range(len(STEPS)):
+        with freed_shuffles(spark):
+            asked = by_chunk(asking(step), "chunk long, range long, names binary").withColumn("step", F.lit(step))
+            found = asked.groupBy("range").applyInArrow(compared, answers.schema)
+            answers = answers.union(found.checkpoint())
+
+    def cut(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        parts, gone = resumed(texts, answers, len(STEPS), ranges)
+        return pa.Table.from_batches(map(what_is_left, parts, gone))
+
+    left = by_chunk(cut, "doc_id long, kept binary, n_removed long, n_spans long")
+    whole = F.coalesce("text", F.lit("")).cast("binary").alias("kept")
+    nothing = F.lit(0).cast("long")
+    return left.union(rows.where("doc_id is null").select("doc_id", whole, nothing.alias("n_removed"), nothing.alias("n_spans")))
 
 
 def document_passages(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,7 +2,10 @@
 
 import random
 
-from matchday.llm.repeated_passages import LENGTH, remove_repeated_passages
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from matchday.llm.repeated_passages import LENGTH, STEPS, compared, remove_repeated_passages, resumed
 
 
 def expected(texts):
@@ -35,3 +38,39 @@ def test_repeated_rows_and_empty_tables(documents):
     docs = documents((1, text), (1, text), (2, text)).withColumnRenamed("lang", "spans")
     assert sorted((r.doc_id, r.n_removed) for r in remove_repeated_passages(docs).collect()) == [(1, 0), (1, 0), (2, len(text))]
     assert remove_repeated_passages(docs.limit(0)).count() == 0
+    alone = documents((1, text), (2, text[::-1]))
+    assert sorted((r.doc_id, bytes(r.kept).decode()) for r in remove_repeated_passages(alone).collect()) == [(1, text), (2, text[::-1])]
+
+
+def names_sent(chunks, ranges):
+    """How many names all chunks send in each step."""
+    answers = pa.schema({"chunk": pa.int64(), "step": pa.int32(), "range": pa.int64(), "found": pa.binary()}).empty_table()
+    sent = []
+    for step, with_owners in enumerate(STEPS):
+        asked = []
+        for chunk, texts in enumerate(chunks):
+            own = answers.filter(pc.equal(answers["chunk"], chunk))
+            asked.append(resumed(texts, own, step, ranges)[1].packed(chunk, ranges))
+        asked = pa.concat_tables(asked)
+        asked = asked.append_column("step", pa.array([step] * len(asked), pa.int32()))
+        sent.append(sum(map(len, asked["names"].to_pylist())) // (24 if with_owners else 8))
+        for at in set(asked["range"].to_pylist()):
+            found = compared(asked.filter(pc.equal(asked["range"], at)))
+            answers = pa.concat_tables([answers, found.cast(answers.schema)])
+    return sent
+
+
+def test_only_names_that_repeat_are_sent_again():
+    rng = random.Random(5)
+
+    def chunks(count, shared):
+        texts = [["".join(rng.choices("abcdefgh ", k=2000)) + shared for _ in range(5)] for _ in range(count)]
+        return [pa.table({"doc_id": range(i * 5, i * 5 + 5), "text": own}) for i, own in enumerate(texts)]
+
+    first, *later = names_sent(chunks(12, ""), 7)
+    assert 0 < first < 12 * 5 * 2000 / 10 and later == [0, 0, 0]
+    passage = "".join(rng.choices("abcdefgh ", k=400))
+    few, many = names_sent(chunks(4, passage), 3), names_sent(chunks(16, passage), 9)
+    assert all(0 < b <= 5 * a for a, b in zip(few[:2], many[:2], strict=True))
+    # A passage that every document holds is sent once by each chunk, not once by each document.
+    assert many[1] < 16 * 2 * 400 / 10 + 16 * 5 * 4
